@@ -104,26 +104,27 @@ def expire_before(df: DataFrame, time: str, cutoff: Column) -> DataFrame:
 
 
 def cascade_delete(parents: list[tuple[str, DataFrame, str]], links: list[tuple[str, DataFrame, str, str, str]],
-                   doomed: DataFrame, root_key: str) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Delete parents and, level by level, their descendants.
+                   doomed: DataFrame, root_key: str) -> dict[str, DataFrame]:
+    """Delete parents and, level by level, their descendants; returns each table with a ``deleted`` flag.
 
     ``parents`` is [(table name, table, key column)] for the root table;
     ``links`` is [(table name, table, foreign key, parent table name, parent key)]
     in dependency order. ``doomed`` holds the root keys to delete (column
-    ``root_key``). Each level's deleted keys are a semi join of the table on
-    the parent level's deleted keys; the kept rows are the anti join (rows
-    with a NULL key never match, so they are kept). Returns
-    {table: (kept rows, deleted rows)}.
+    ``root_key``). Each table is left-joined once to the distinct deleted keys
+    of its parent level; rows with a NULL key never match, so they are kept.
+    Kept rows are ``filter(~deleted)``, removed rows ``filter(deleted)``.
     """
-    out: dict[str, tuple[DataFrame, DataFrame]] = {}
-    deleted_keys: dict[str, DataFrame] = {}
+    out: dict[str, DataFrame] = {}
     for name, table, key in parents:
         keys = doomed.select(F.col(root_key).alias(key)).filter(F.col(key).isNotNull()).distinct()
-        out[name] = (table.join(keys, key, "left_anti"), table.join(keys, key, "left_semi"))
-        deleted_keys[name] = keys
+        out[name] = _flag(table, keys, key)
     for name, table, fk, parent, pk in links:
-        keys = deleted_keys[parent].select(F.col(pk).alias(fk))
-        removed = table.join(keys, fk, "left_semi")
-        out[name] = (table.join(keys, fk, "left_anti"), removed)
-        deleted_keys[name] = removed
+        keys = out[parent].filter("deleted").select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull()).distinct()
+        out[name] = _flag(table, keys, fk)
     return out
+
+
+def _flag(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    marked = keys.withColumn("__hit", F.lit(True))
+    joined = table.join(marked, key, "left")
+    return joined.select(*table.columns, F.coalesce(F.col("__hit"), F.lit(False)).alias("deleted"))

@@ -64,6 +64,19 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) ->
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+def first_per_key(df: DataFrame, key: str | list[str], order: Column) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` value (a struct sorts field by field).
+
+    This is a ``min`` aggregate over (order, row), so Spark combines rows
+    map-side before the shuffle and a key with many rows never gathers them
+    in one task, unlike a ranking window.
+    """
+    keys = [key] if isinstance(key, str) else key
+    row = F.struct(*[F.col(c) for c in df.columns]).alias("__row")
+    picked = df.groupBy(*keys).agg(F.min(F.struct(order.alias("__o"), row)).alias("__m"))
+    return picked.select("__m.__row.*")
+
+
 def dedup_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One arbitrary row per key, with map-side partial aggregation."""
     keys = [key] if isinstance(key, str) else key

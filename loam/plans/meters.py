@@ -210,3 +210,6 @@ SELECT category,
                       '[^a-z0-9]', '_', 'g') AS cleaned
 FROM (SELECT DISTINCT category FROM categories WHERE category IS NOT NULL)
 """
+
+
+COMPACT_READINGS_SQL = "SELECT id, ts, value FROM readings"
