@@ -330,3 +330,14 @@ def metric_alerts(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+METRIC_COMBINE_SQL = f"""
+WITH {_pairs_sql("metric IN ('http_request_duration_seconds_sum', 'http_request_duration_seconds_count')")},
+r AS (SELECT step, metric, labels, sum(CASE WHEN value < pv THEN value ELSE value - pv END)
+                                   / (epoch_us(max(ts)) - epoch_us(min(pts))) * 1e6 AS rate
+      FROM j GROUP BY step, metric, labels)
+SELECT a.step, a.labels, a.rate / b.rate AS mean_seconds
+FROM r a JOIN r b ON a.step = b.step AND a.labels = b.labels
+WHERE a.metric = 'http_request_duration_seconds_sum' AND b.metric = 'http_request_duration_seconds_count' AND b.rate <> 0
+"""

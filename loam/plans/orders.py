@@ -523,3 +523,6 @@ SELECT u.order_id, u.total_amount, coalesce(p.paid, 0.0) AS paid,
 FROM u LEFT JOIN p ON u.order_id = p.order_id
 """
 
+
+
+CLUSTER_ORDERS_LAYOUT_SQL = "SELECT * FROM purchase_orders"
