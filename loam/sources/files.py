@@ -56,8 +56,9 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: b
               corrupt_column: str = "_corrupt_record") -> DataFrame:
     """JSON documents or JSON lines under a schema, malformed input kept in a corrupt-record column.
 
-    The result is cached before callers split good from bad rows: Spark does
-    not allow queries that touch only the corrupt column of a raw scan.
+    Use :func:`split_corrupt` to separate good from bad rows: Spark refuses
+    queries over a raw scan that reference only the corrupt-record column, so
+    both sides keep every column.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType(), True)])
     df = (
@@ -68,7 +69,13 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: b
         .json(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
-    return df.cache()
+    return df
+
+
+def split_corrupt(df: DataFrame, corrupt_column: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
+    """(good rows without the corrupt column, bad rows with every column)."""
+    bad = F.col(corrupt_column).isNotNull()
+    return df.filter(~bad).drop(corrupt_column), df.filter(bad)
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
