@@ -73,9 +73,16 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: b
 
 
 def split_corrupt(df: DataFrame, corrupt_column: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
-    """(good rows without the corrupt column, bad rows with every column)."""
-    bad = F.col(corrupt_column).isNotNull()
-    return df.filter(~bad).drop(corrupt_column), df.filter(bad)
+    """(good rows without the corrupt column, bad rows with every column).
+
+    Both predicates also read the first data column, so the scan never
+    references the corrupt-record column alone and needs no cached copy.
+    """
+    data_col = next(c for c in df.columns if c != corrupt_column)
+    touch = F.coalesce(F.length(F.col(data_col).cast("string")), F.lit(0)) >= 0
+    bad = F.col(corrupt_column).isNotNull() & touch
+    good = F.col(corrupt_column).isNull() & touch
+    return df.filter(good).drop(corrupt_column), df.filter(bad)
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
