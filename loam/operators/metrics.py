@@ -86,6 +86,8 @@ def with_neighbours(s: DataFrame) -> DataFrame:
     The window is per series; a series holds one sample per scrape interval,
     so its size is bounded by the time span, not by the number of series.
     """
+    if "prev_us" in s.columns:
+        return s
     w = Window.partitionBy("metric", "skey").orderBy("ts", "value")
     return (
         s.withColumn("ts_us", F.unix_micros("ts"))
@@ -95,6 +97,17 @@ def with_neighbours(s: DataFrame) -> DataFrame:
     )
 
 
+def series_table(s: DataFrame, path: str) -> DataFrame:
+    """Write samples with their neighbours once, partitioned by metric, and read them back.
+
+    Jobs that evaluate many expressions over the same samples (alert rules)
+    then share one scan, one series window and one shuffle; each expression
+    reads only its metric's partition.
+    """
+    with_neighbours(s).write.mode("errorifexists").partitionBy("metric").parquet(path)
+    return s.sparkSession.read.parquet(path)
+
+
 def instant(s: DataFrame, grid: Grid, lookback_seconds: int = 300) -> DataFrame:
     """The latest sample of each series at each step within the lookback.
 

@@ -52,18 +52,6 @@ def drop_matching(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFr
     return df.join(keys, on=on, how="left_anti")
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first in ``order`` (a reproducible survivor).
-
-    Done as an aggregate of ``max_by``/``min_by`` over a struct would need the
-    order packed into one value; a row number per key is clearer and the
-    sort it needs is per key only.
-    """
-    keys = [key] if isinstance(key, str) else key
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
-
-
 def first_per_key(df: DataFrame, key: str | list[str], order: Column) -> DataFrame:
     """One row per key: the row with the smallest ``order`` value (a struct sorts field by field).
 

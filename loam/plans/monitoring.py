@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loam.functions.numeric import format_bytes, threshold_band
 from loam.operators import metrics as mx
+from loam.session import fresh_path
 from loam.sources.tables import read_table
 
 START = dt.datetime(2024, 3, 10, 0, 0, 0)
@@ -236,13 +237,19 @@ def format_filesystem_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return s.withColumn("size_text", format_bytes("value"))
 
 
-def cpu_busy(spark: SparkSession, folder: str) -> DataFrame:
+def cpu_busy_from(prepared: DataFrame) -> DataFrame:
     """Per instance and step: 100 minus 100 times the mean idle-CPU irate."""
-    ir = mx.irate(idle_cpu(spark, folder), GRID, RANGE)
+    idle = prepared.filter((F.col("metric") == "node_cpu_seconds_total") & (F.col("labels")["mode"] == "idle"))
+    ir = mx.irate(idle, GRID, RANGE)
     agg = mx.by_labels(ir, "irate", ["instance"], "avg")
     return agg.select("step", "labels", (100 - 100 * F.col("value")).alias("value"))
 
 
+def cpu_busy(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU busy percentage per instance and step."""
+    return cpu_busy_from(idle_cpu(spark, folder))
+
+
 def cpu_busy_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """CPU-busy alert states per instance: pending above 85%, firing after two minutes."""
     states = mx.alert_states(cpu_busy(spark, folder), F.col("value") > 85, GRID, 120, "HighCPUUsage", "critical")
@@ -250,59 +257,71 @@ def cpu_busy_alerts(spark: SparkSession, folder: str) -> DataFrame:
                          "state", "severity")
 
 
-def _instant_of(spark, folder, metric, where=None):
-    return mx.instant(mx.samples(_samples(spark, folder), [metric], where), GRID, RANGE)
-
-
 def _ratio(a: DataFrame, b: DataFrame, av: str, bv: str) -> DataFrame:
     return mx.combine(a, b, av, bv, "/").select("step", "labels", "value")
 
 
+# Metrics read by the alert rules.
+ALERT_METRICS = [
+    "node_cpu_seconds_total", "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes",
+    "node_filesystem_avail_bytes", "node_filesystem_size_bytes", "node_disk_io_time_seconds_total",
+    "node_network_receive_bytes_total", "node_network_transmit_bytes_total", "up", "node_load1",
+    "process_resident_memory_bytes", "http_request_duration_seconds_sum", "http_request_duration_seconds_count",
+    "http_requests_total", "db_query_duration_seconds_sum", "db_query_duration_seconds_count",
+    "cache_misses_total", "cache_requests_total", "queue_length", "kube_pod_container_status_restarts_total",
+]
+
+
 def alert_rules(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame, object, int, str]]:
     """The fourteen alert rules as (name, values per target and step, condition, hold seconds, severity).
 
+    The samples of every metric the rules read are prepared once (NaN and
+    repeats dropped, neighbours attached) into a table partitioned by metric.
     Binary operations match series on identical label sets. Where the two
     sides of a rule share no labels (error share, load per CPU), both sides
     are first aggregated per instance.
     """
+    src = mx.series_table(mx.samples(_samples(spark, folder), ALERT_METRICS), fresh_path(spark, "alert-series"))
+
+    def pick(metric, where=None):
+        out = src.filter(F.col("metric") == metric)
+        return out.filter(where) if where is not None else out
+
+    def inst(metric, where=None):
+        return mx.instant(pick(metric, where), GRID, RANGE)
+
+    def rate_of(metric, range_seconds=RANGE):
+        return mx.rate(pick(metric), GRID, range_seconds)
+
     v = F.col("value")
-    mem = _ratio(_instant_of(spark, folder, "node_memory_MemAvailable_bytes"),
-                 _instant_of(spark, folder, "node_memory_MemTotal_bytes"), "value", "value")
+    mem = _ratio(inst("node_memory_MemAvailable_bytes"), inst("node_memory_MemTotal_bytes"), "value", "value")
     root = F.col("labels")["mountpoint"] == "/"
-    disk = _ratio(_instant_of(spark, folder, "node_filesystem_avail_bytes", root),
-                  _instant_of(spark, folder, "node_filesystem_size_bytes", root), "value", "value")
-    io = _rates(spark, folder, "node_disk_io_time_seconds_total").select("step", "labels", F.col("rate").alias("value"))
-    net = mx.combine(_rates(spark, folder, "node_network_receive_bytes_total", 60),
-                     _rates(spark, folder, "node_network_transmit_bytes_total", 60), "rate", "rate", "+")
+    disk = _ratio(inst("node_filesystem_avail_bytes", root), inst("node_filesystem_size_bytes", root), "value", "value")
+    io = rate_of("node_disk_io_time_seconds_total").select("step", "labels", F.col("rate").alias("value"))
+    net = mx.combine(rate_of("node_network_receive_bytes_total", 60),
+                     rate_of("node_network_transmit_bytes_total", 60), "rate", "rate", "+")
     net = mx.by_labels(net, "value", ["instance"], "sum").select("step", "labels", "value")
-    up = _instant_of(spark, folder, "up").select("step", "labels", "value")
-    system_cpus = mx.by_labels(
-        _instant_of(spark, folder, "node_cpu_seconds_total", F.col("labels")["mode"] == "system"),
-        "value", ["instance"], "count",
-    ).select("step", "labels", (F.col("series") * 1.5).alias("value"))
-    load = mx.by_labels(_instant_of(spark, folder, "node_load1"), "value", ["instance"], "max").select(
-        "step", "labels", "value")
-    load_pair = mx.label_key(load).alias("l").join(
-        mx.label_key(system_cpus).alias("c"), ["step", "skey"]).select(
+    up = inst("up").select("step", "labels", "value")
+    system_cpus = mx.by_labels(inst("node_cpu_seconds_total", F.col("labels")["mode"] == "system"),
+                               "value", ["instance"], "count").select("step", "labels", (F.col("series") * 1.5).alias("value"))
+    load = mx.by_labels(inst("node_load1"), "value", ["instance"], "max").select("step", "labels", "value")
+    load_pair = mx.label_key(load).alias("l").join(mx.label_key(system_cpus).alias("c"), ["step", "skey"]).select(
         "step", F.col("l.labels").alias("labels"), F.col("l.value").alias("value"), F.col("c.value").alias("limit"))
-    app_mem = _instant_of(spark, folder, "process_resident_memory_bytes", F.col("labels")["job"] == "app").select(
-        "step", "labels", "value")
-    resp = _ratio(_rates(spark, folder, "http_request_duration_seconds_sum"),
-                  _rates(spark, folder, "http_request_duration_seconds_count"), "rate", "rate")
-    requests = mx.increase(mx.samples(_samples(spark, folder), ["http_requests_total"]), GRID, RANGE)
+    app_mem = inst("process_resident_memory_bytes", F.col("labels")["job"] == "app").select("step", "labels", "value")
+    resp = _ratio(rate_of("http_request_duration_seconds_sum"), rate_of("http_request_duration_seconds_count"),
+                  "rate", "rate")
+    requests = mx.increase(pick("http_requests_total"), GRID, RANGE)
     errors = mx.by_labels(requests.filter(F.col("labels")["status"].rlike("^(5..)$")), "increase", ["instance"], "sum")
     all_req = mx.by_labels(requests, "increase", ["instance"], "sum")
     err_share = _ratio(mx.label_key(errors), mx.label_key(all_req), "value", "value")
-    db = _ratio(_rates(spark, folder, "db_query_duration_seconds_sum"),
-                _rates(spark, folder, "db_query_duration_seconds_count"), "rate", "rate")
-    cache = _ratio(_rates(spark, folder, "cache_misses_total"), _rates(spark, folder, "cache_requests_total"),
-                   "rate", "rate")
-    queue = mx.by_labels(_instant_of(spark, folder, "queue_length", F.col("labels")["job"] == "queue"),
-                         "value", [], "sum").select("step", "labels", "value")
-    restarts = mx.increase(mx.samples(_samples(spark, folder), ["kube_pod_container_status_restarts_total"]),
-                           GRID, RANGE).select("step", "labels", F.col("increase").alias("value"))
+    db = _ratio(rate_of("db_query_duration_seconds_sum"), rate_of("db_query_duration_seconds_count"), "rate", "rate")
+    cache = _ratio(rate_of("cache_misses_total"), rate_of("cache_requests_total"), "rate", "rate")
+    queue = mx.by_labels(inst("queue_length", F.col("labels")["job"] == "queue"), "value", [], "sum").select(
+        "step", "labels", "value")
+    restarts = mx.increase(pick("kube_pod_container_status_restarts_total"), GRID, RANGE).select(
+        "step", "labels", F.col("increase").alias("value"))
     return [
-        ("HighCPUUsage", cpu_busy(spark, folder), v > 85, 120, "critical"),
+        ("HighCPUUsage", cpu_busy_from(src), v > 85, 120, "critical"),
         ("HighMemoryUsage", mem, v < 0.15, 300, "warning"),
         ("DiskSpaceLow", disk, v < 0.10, 600, "critical"),
         ("HighDiskIO", io, v > 0.80, 300, "warning"),

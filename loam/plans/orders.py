@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loam.functions.numeric import integer_mean, null_safe_sum
 from loam.operators import cleaning
 from loam.operators.relational import (
-    latest_per_key,
+    first_per_key,
     missing_cells,
     paginate,
     schema_roles,
@@ -361,10 +361,17 @@ WHERE user_id IN (SELECT user_id FROM accounts WHERE ends_with(email, '@post.exa
 
 
 def current_accounts(accounts: DataFrame) -> DataFrame:
-    """One row per user: the latest ``updated_at``; ties go to the smallest email (NULL last)."""
-    return latest_per_key(
-        accounts, "user_id", [F.col("updated_at").desc(), F.col("email").asc_nulls_last()]
+    """One row per user: the latest ``updated_at``; ties go to the smallest email (NULL last).
+
+    A partially aggregated ``min`` over (newest first, email) per user, so a
+    user with many stale copies is reduced before the shuffle.
+    """
+    order = F.struct(
+        (-F.unix_micros(F.col("updated_at"))).alias("newest"),
+        F.col("email").isNull().alias("no_email"),
+        F.col("email").alias("email"),
     )
+    return first_per_key(accounts, "user_id", order)
 
 
 def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,10 +501,16 @@ def convert_currency(orders: DataFrame, rates: DataFrame, amount: str = "total_a
 
 def payment_order_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.005) -> DataFrame:
     """Per order: total, sum of completed payments and whether they agree within half a cent."""
-    orders = _orders(spark, folder).distinct()
-    unique = orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("versions"), F.first("total_amount").alias("total_amount")
-    ).filter(F.col("versions") == 1)
+    cols = _orders(spark, folder).columns
+    row = F.struct(*[F.col(c) for c in cols])
+    # One pass per order id: its smallest and largest full row; they agree exactly when all copies are equal.
+    unique = (
+        _orders(spark, folder)
+        .groupBy("order_id")
+        .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+        .filter(F.col("lo").eqNullSafe(F.col("hi")))
+        .select("order_id", F.col("lo.total_amount").alias("total_amount"))
+    )
     pays = (
         read_table(spark, folder, "payments")
         .filter((F.col("payment_status") == "completed") & F.col("amount").isNotNull())
