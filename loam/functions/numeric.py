@@ -45,6 +45,19 @@ def value_band(c, high: float = 100.0, medium: float = 50.0) -> Column:
     )
 
 
+def age_group(c, bound: float = 30, at_or_above: str = "Senior", below: str = "Junior") -> Column:
+    """Inclusive two-way band: ``at_or_above`` from ``bound`` up, else ``below``; NULL stays NULL."""
+    col = _col(c)
+    return F.when(col.isNull(), F.lit(None).cast("string")).when(col >= bound, at_or_above).otherwise(below)
+
+
+def row_product(df, a: str, b: str) -> Column:
+    """``a * b`` when both columns exist in the frame, else the constant 0.0."""
+    if a in df.columns and b in df.columns:
+        return (F.col(a) * F.col(b)).cast("double")
+    return F.lit(0.0)
+
+
 def threshold_band(c, bands: list[tuple[float, str]], below: str) -> Column:
     """Colour band by ascending lower bounds: ``below`` under the first bound.
 

@@ -36,6 +36,12 @@ def parse_date(c, fmt: str = DATE_FORMAT, shape: str | None = DATE_SHAPE) -> Col
     return F.when(col.rlike(shape), parsed) if shape else parsed
 
 
+def date_parts(c) -> list[Column]:
+    """Year, month and day of a date or timestamp, as three named columns."""
+    col = _col(c)
+    return [F.year(col).alias("year"), F.month(col).alias("month"), F.dayofmonth(col).alias("day")]
+
+
 def as_timestamp(value) -> Column:
     """A literal UTC instant from a datetime or 'yyyy-MM-dd HH:mm:ss' text."""
     if isinstance(value, dt.datetime):

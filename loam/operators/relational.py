@@ -7,6 +7,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Keep the named columns (in that order) and/or drop others; unknown drops are ignored."""
+    out = df.select(*keep) if keep else df
+    return out.drop(*(drop or []))
+
+
+def evolve_schema(df: DataFrame, renames: dict[str, str]) -> DataFrame:
+    """Rename old columns to their new names; a mapping whose old column is absent does nothing."""
+    present = {old: new for old, new in renames.items() if old in df.columns}
+    return df.withColumnsRenamed(present) if present else df
+
+
+def join_inner(df: DataFrame, other: DataFrame, key: str | list[str]) -> DataFrame:
+    """Inner equi-join with the key columns first."""
+    return df.join(other, on=key, how="inner")
+
+
+def sort_rows(df: DataFrame, cols: list[str], descending: list[bool] | None = None) -> DataFrame:
+    """Multi-column sort, ascending with NULLs first unless a column is marked descending."""
+    descending = descending or [False] * len(cols)
+    return df.orderBy(*[F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first()
+                        for c, d in zip(cols, descending)])
+
+
+def agg_by_key(df: DataFrame, key: str | list[str], value: str, how: str, out: str) -> DataFrame:
+    """Grouped sum, mean, count, min or max of one column."""
+    fn = {"sum": F.sum, "avg": F.avg, "count": F.count, "min": F.min, "max": F.max}[how]
+    keys = [key] if isinstance(key, str) else key
+    return df.groupBy(*keys).agg(fn(value).alias(out))
+
+
+def filter_bound_and_region(df: DataFrame, column: str, bound: float, places: DataFrame, region: str,
+                            place_col: str = "country") -> DataFrame:
+    """Rows with ``column`` at or above ``bound`` whose place belongs to ``region``.
+
+    ``places`` maps places to regions; the membership test is a semi join,
+    so a place listed twice never multiplies rows.
+    """
+    members = places.filter(F.col("region") == F.lit(region)).select(place_col)
+    return df.filter(F.col(column) >= F.lit(bound)).join(members, place_col, "left_semi")
+
+
 def fill_nulls(df: DataFrame, values: dict[str, object]) -> DataFrame:
     """Replace NULLs per column; NaN in floating columns counts as NULL."""
     types = dict(df.dtypes)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loam.session import shared_dir
+from loam.session import partitions_for, shared_dir
 
 
 def running_sum(df: DataFrame, key: str, order: str, value: str, out: str = "running_sum") -> DataFrame:
@@ -75,7 +75,7 @@ def positions_within(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     sort_key = F.col("__order").asc_nulls_first()
     ranged = (
         df.withColumn("__order", order)

@@ -289,9 +289,14 @@ def write_with_totals(df: DataFrame, path: str, column: str) -> dict:
 
 
 def orders_as_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each order as one JSON object text; NULL fields are left out."""
+    """Each order as one JSON object text; NULL fields are left out.
+
+    Times are written as ISO-8601 UTC text with all six fractional digits, so
+    they read back as the same instant.
+    """
     o = _orders(spark, folder)
-    return o.select("order_id", F.to_json(F.struct(*o.columns)).alias("json"))
+    iso = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return o.select("order_id", F.to_json(F.struct(*o.columns), iso).alias("json"))
 
 
 def complete_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,3 +78,22 @@ def require_path(spark: SparkSession, path: str) -> None:
 def table_path(folder: str, name: str) -> str:
     """Location of a named Parquet table inside a dataset folder."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """A partition count that gives about ``target_bytes`` per partition.
+
+    The size is the optimizer's estimate for the plan (file sizes for a
+    scan), and the count never falls below the session's shuffle partitions,
+    so small inputs keep the configured parallelism and large ones are not
+    squeezed into a fixed number of huge partitions.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return floor
+    return max(floor, -(-size // target_bytes))

@@ -101,3 +101,39 @@ def scan_incremental(df: DataFrame, time_col: str, mark) -> tuple[DataFrame, obj
     fresh = df.filter(F.col(time_col) > as_timestamp(mark))
     row = fresh.agg(F.max(time_col).alias("m")).first()
     return fresh, (row["m"] if row and row["m"] is not None else mark)
+
+
+# Syllables of generated names; every field of a generated row comes from a hash of (seed, row number).
+NAME_SYLLABLES = ["ka", "lo", "mi", "ra", "ven", "tor", "sel", "an", "qu", "dax"]
+STREETS = ["Main St", "Oak Ave", "Pine Rd", "Lake Dr", "Hill Way"]
+
+
+def generate_records(spark: SparkSession, rows: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """Exactly ``rows`` synthetic person records, reproducible from the seed.
+
+    The rows come from ``spark.range`` spread over the cluster; every field is
+    an expression of a hash of (seed, id), so no driver loop produces data and
+    reruns give the same table.
+    """
+    base = spark.range(0, rows, 1, partitions) if partitions else spark.range(rows)
+    h = lambda salt: F.abs(F.xxhash64(F.lit(seed), F.lit(salt), F.col("id")))
+    syl = F.array(*[F.lit(x) for x in NAME_SYLLABLES])
+    street = F.array(*[F.lit(x) for x in STREETS])
+    pick = lambda arr, salt, n: F.element_at(arr, (h(salt) % n + 1).cast("int"))
+    first = F.initcap(F.concat(pick(syl, "f1", len(NAME_SYLLABLES)), pick(syl, "f2", len(NAME_SYLLABLES))))
+    last = F.initcap(F.concat(pick(syl, "l1", len(NAME_SYLLABLES)), pick(syl, "l2", len(NAME_SYLLABLES))))
+    created = F.timestamp_seconds(F.lit(1_577_836_800) + h("created") % (4 * 365 * 86400))
+    return base.select(
+        F.substring(F.sha2(F.concat_ws("-", F.lit(str(seed)), F.col("id").cast("string")), 256), 1, 32).alias("id"),
+        F.concat_ws(" ", first, last).alias("name"),
+        F.lower(F.concat(first, F.lit("."), last, F.lit("@mail.example"))).alias("email"),
+        F.format_string("+00 %03d %04d", h("p1") % 1000, h("p2") % 10000).alias("phone_number"),
+        F.format_string("%d %s", h("a") % 999 + 1, pick(street, "s", len(STREETS))).alias("address"),
+        F.date_format(F.date_sub(F.lit("2005-01-01").cast("date"), (h("dob") % 20000).cast("int")), "yyyy-MM-dd")
+        .alias("date_of_birth"),
+        F.date_format(created, "yyyy-MM-dd HH:mm:ss").alias("created_at"),
+        F.date_format(created + F.make_interval(days=(h("upd") % 365).cast("int")), "yyyy-MM-dd HH:mm:ss")
+        .alias("updated_at"),
+        F.when(h("st") % 2 == 0, "active").otherwise("inactive").alias("status"),
+        (F.lit(10.50) + (h("amt") % 99050) / 100.0).alias("transaction_amount"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loam.session import require_path
+from loam.session import partitions_for, require_path
 
 
 def write_parquet(
@@ -84,7 +84,7 @@ def write_clustered(df: DataFrame, cols: list[str], path: str, files: int | None
     Parquet keeps min/max statistics per file and row group, so a scan
     filtered on these columns skips everything outside its range.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or partitions_for(df)
     order = [F.col(c).asc_nulls_first() for c in cols]
     (
         df.repartitionByRange(n, order[0])

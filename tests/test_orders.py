@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -44,10 +45,14 @@ def test_orders_as_json_round_trip(spark, odd):
     src = od.read_table(spark, odd, "purchase_orders")
     rows = od.orders_as_json(spark, odd).collect()
     assert len(rows) == src.count()
+    dates = {r.order_id: r.order_date for r in src.collect()}
     for r in rows[:200]:
         doc = json.loads(r.json)
         assert doc.get("order_id") == r.order_id
         assert all(v is not None for v in doc.values())
+        if "order_date" in doc:
+            back = dt.datetime.fromisoformat(doc["order_date"].replace("Z", "+00:00")).replace(tzinfo=None)
+            assert back == dates[r.order_id]
 
 
 def test_shards_are_a_function_of_the_key(spark, odd):
