@@ -6,9 +6,11 @@ objects, system records syslog lines without a year.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loam.operators.relational import top_k_per_group
+
 # Fields of an application log record.
 APP_RECORD = (
     "level string, service string, msg string, trace_id string, span_id string, parent_id string, "
@@ -145,11 +147,11 @@ def rate_limit_roots(roots: DataFrame, per_second: int) -> DataFrame:
 def admitted_traces(roots: DataFrame, per_second: int) -> DataFrame:
     """The trace ids admitted: the first ``per_second`` per (service, second) by trace id.
 
-    Each window holds the roots of one service and second only, so its size
-    is bounded by the arrival rate, not by the data volume.
+    The ranking runs in two salted rounds, so even a burst second does not
+    gather its roots in one task.
     """
     firsts = roots.groupBy("service", F.date_trunc("second", "ts").alias("second"), "trace_id").agg(
         F.min("ts").alias("ts")
     )
-    w = Window.partitionBy("service", "second").orderBy("trace_id")
-    return firsts.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= per_second).select("trace_id")
+    top = top_k_per_group(firsts, ["service", "second"], [F.col("trace_id")], per_second, salt_on="trace_id")
+    return top.select("trace_id")

@@ -107,6 +107,25 @@ def first_per_key(df: DataFrame, key: str | list[str], order: Column) -> DataFra
     return picked.select("__m.__row.*")
 
 
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, salt_on: str | None = None,
+                    buckets: int = 16) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``.
+
+    Two ranking rounds keep a crowded group from landing in one task: rows
+    are first ranked within (group, salt bucket), keeping k candidates per
+    bucket, and only those candidates are ranked per group. ``salt_on`` names
+    the column hashed into buckets (any column spreading the group's rows).
+    """
+    if salt_on is None:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= k).drop("__rank")
+    salted = df.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_on)), F.lit(buckets)))
+    first = Window.partitionBy(*group, "__salt").orderBy(*order)
+    candidates = salted.withColumn("__r", F.row_number().over(first)).filter(F.col("__r") <= k).drop("__r", "__salt")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn("__rank", F.row_number().over(final)).filter(F.col("__rank") <= k).drop("__rank")
+
+
 def dedup_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One arbitrary row per key, with map-side partial aggregation."""
     keys = [key] if isinstance(key, str) else key

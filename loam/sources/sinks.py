@@ -66,14 +66,18 @@ def write_text_lines(df: DataFrame, line: Column, path: str, mode: str = "overwr
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_sharded(df: DataFrame, key: str, path: str, shards: int = 100, mode: str = "errorifexists") -> DataFrame:
+def write_sharded(df: DataFrame, key: str, path: str, shards: int = 100, mode: str = "errorifexists",
+                  spread_per_shard: int = 8) -> DataFrame:
     """Spread rows over ``shards`` folders by a hash of ``key``; return the table with ``shard``.
 
     The shard is ``pmod(xxhash64(key), shards)``: a fixed function of the key
-    alone, so every row of a key lands in one folder on every run.
+    alone, so every row of a key lands in one folder on every run. Rows are
+    spread over (shard, spread) before writing, so a key with a great many
+    copies is written by several tasks instead of one.
     """
     out = df.withColumn("shard", F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).cast("int"))
-    out.repartition("shard").write.mode(mode).partitionBy("shard").parquet(path)
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(spread_per_shard))
+    out.repartition(partitions_for(df), F.col("shard"), spread).write.mode(mode).partitionBy("shard").parquet(path)
     return out
 
 
@@ -82,7 +86,9 @@ def write_clustered(df: DataFrame, cols: list[str], path: str, files: int | None
     """Sorted layout: files cover disjoint ranges of the first column, each sorted by ``cols``.
 
     Parquet keeps min/max statistics per file and row group, so a scan
-    filtered on these columns skips everything outside its range.
+    filtered on these columns skips everything outside its range. Disjoint
+    ranges mean all rows of one first-column value share a file, so a very
+    frequent value makes one large file.
     """
     n = files or partitions_for(df)
     order = [F.col(c).asc_nulls_first() for c in cols]
