@@ -43,10 +43,17 @@ def date_parts(c) -> list[Column]:
 
 
 def as_timestamp(value) -> Column:
-    """A literal UTC instant from a datetime or 'yyyy-MM-dd HH:mm:ss' text."""
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(str(value)))
+    """A literal instant from a datetime (naive values are read as UTC) or 'yyyy-MM-dd HH:mm:ss' UTC text."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
+def utc_from_micros(micros: int) -> dt.datetime:
+    """An aware UTC datetime from microseconds since the epoch."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def epoch_millis(c) -> Column:

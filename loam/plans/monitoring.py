@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.functions.numeric import format_bytes, threshold_band
+from loam.functions.times import as_timestamp
 from loam.operators import metrics as mx
 from loam.session import fresh_path
 from loam.sources.tables import read_table
@@ -215,7 +216,7 @@ def metric_panel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean CPU temperature per instance over the dashboard range, with its colour band."""
     s = mx.samples(
         _samples(spark, folder), ["node_thermal_zone_temp"],
-        (F.col("labels")["zone"] == "cpu") & F.col("ts").between(F.lit(START), F.lit(END)),
+        (F.col("labels")["zone"] == "cpu") & F.col("ts").between(as_timestamp(START), as_timestamp(END)),
     )
     per = s.groupBy(F.col("labels")["instance"].alias("instance")).agg(F.avg("value").alias("mean"))
     return per.withColumn("band", threshold_band("mean", TEMPERATURE_BANDS, "green"))

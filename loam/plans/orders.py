@@ -7,13 +7,12 @@ Inputs are ``purchase_orders`` (with repeats, NULLs and skewed buyers),
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loam.functions.numeric import integer_mean, null_safe_sum
+from loam.functions.times import as_timestamp, utc_from_micros
 from loam.operators import cleaning
 from loam.operators.relational import (
     first_per_key,
@@ -22,7 +21,7 @@ from loam.operators.relational import (
     schema_roles,
     table_totals,
 )
-from loam.session import fresh_path, local_path
+from loam.session import fresh_path
 from loam.sources.files import scan_incremental
 from loam.sources.sinks import write_clustered, write_sharded
 from loam.sources.tables import read_table
@@ -299,6 +298,11 @@ def orders_as_json(spark: SparkSession, folder: str) -> DataFrame:
     return o.select("order_id", F.to_json(F.struct(*o.columns), iso).alias("json"))
 
 
+def write_order_json(df: DataFrame, path: str) -> None:
+    """Write the rendered orders as JSON lines, one object per line."""
+    df.select(F.col("json").alias("value")).write.mode("errorifexists").text(path)
+
+
 def complete_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with no missing field (NaN amounts count as missing)."""
     o = _orders(spark, folder)
@@ -445,25 +449,27 @@ def run_incremental_load(spark: SparkSession, source: DataFrame, target: str, st
                          initial_mark=ORDER_MARK) -> dict:
     """Append rows newer than the stored mark to ``target``, then store the new mark.
 
-    The mark lives in a small JSON file under ``state``; it advances only
-    after the append succeeded, so a failed run is simply repeated.
+    The mark is a one-row table under ``state`` (any file system Spark can
+    write); it advances only after the append succeeded, so a failed run is
+    simply repeated.
     """
-    mark_file = os.path.join(local_path(state), "mark.json")
-    mark = initial_mark
-    if os.path.exists(mark_file):
-        with open(mark_file) as fh:
-            mark = dt.datetime.fromisoformat(json.load(fh)["mark"])
-    fresh, next_mark = scan_incremental(source, time_col, mark)
     from pyspark.sql import Observation
 
+    mark = initial_mark
+    try:
+        stored = spark.read.schema("mark_us long").json(state).first()
+        if stored is not None and stored["mark_us"] is not None:
+            mark = utc_from_micros(stored["mark_us"])
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+    fresh, next_mark = scan_incremental(source, time_col, mark)
     obs = Observation("incremental")
     fresh.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
     rows = obs.get["rows"]
-    if isinstance(next_mark, dt.datetime) and next_mark.tzinfo is not None:
-        next_mark = next_mark.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    os.makedirs(local_path(state), exist_ok=True)
-    with open(mark_file, "w") as fh:
-        json.dump({"mark": next_mark.isoformat()}, fh)
+    # The mark is kept as whole microseconds, since JSON timestamps would round to milliseconds.
+    marks = spark.range(1).select(F.unix_micros(as_timestamp(next_mark)).alias("mark_us"))
+    marks.coalesce(1).write.mode("overwrite").json(state)
     return {"rows": rows, "mark": next_mark}
 
 

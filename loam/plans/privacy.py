@@ -66,6 +66,13 @@ def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
     return retention_purge_frame(_consents(spark, folder))
 
 
+def run_retention_purge(spark: SparkSession, folder: str, target: str) -> int:
+    """Rewrite the consent store without the purged rows at a new path; returns the rows kept."""
+    kept = retention_purge(spark, folder)
+    kept.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).count()
+
+
 RETENTION_PURGE_SQL = """
 SELECT * FROM consents
 WHERE NOT coalesce(created_at < TIMESTAMPTZ '2024-01-02 00:00:00+00' AND consent = false, false)
@@ -125,6 +132,22 @@ def erasure_audit_events(users: DataFrame, as_of=RUN_AS_OF) -> DataFrame:
     )
 
 
+def run_erasure(spark: SparkSession, folder: str, out_dir: str, audit_path: str, as_of=RUN_AS_OF) -> dict[str, int]:
+    """Erase requesters from every user-keyed table and log each erasure as an audit digest.
+
+    Each reduced table goes to ``out_dir/<table>``; the audit log keeps only
+    the time and SHA-256 of each erasure event.
+    """
+    users = erasure_users(read_table(spark, folder, "privacy_requests"))
+    tables = {"consents": _consents(spark, folder)}
+    counts = {}
+    for name, kept in erase_everywhere(tables, users).items():
+        kept.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        counts[name] = spark.read.parquet(f"{out_dir}/{name}").count()
+    append_audit_log(audit_digest_frame(erasure_audit_events(users, as_of)), audit_path)
+    return counts
+
+
 SUBJECT_ERASURE_SQL = """
 SELECT * FROM consents
 WHERE user_id NOT IN (SELECT user_id FROM privacy_requests WHERE lower(trim(kind)) = 'erasure')

@@ -104,6 +104,15 @@ def yearly_category_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_report(clean_transactions(read_table(spark, folder, "txn_records")))
 
 
+def run_yearly_report(spark: SparkSession, source_csv: str, target: str) -> DataFrame:
+    """Read the extract from header CSV with every field as text, and write the report as Parquet."""
+    from loam.sources.files import scan_csv_strings
+
+    report = yearly_report(clean_transactions(scan_csv_strings(spark, source_csv)))
+    report.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 _GROUP_SQL = ("CASE WHEN category IN ('Electronics', 'Appliances') THEN 'Tech' "
               "WHEN category IN ('Books', 'Magazines') THEN 'Reading' "
               "WHEN category IN ('Clothes', 'Shoes') THEN 'Fashion' ELSE 'Others' END")

@@ -96,11 +96,11 @@ def scan_incremental(df: DataFrame, time_col: str, mark) -> tuple[DataFrame, obj
     The filter is a plain comparison, so it reaches the Parquet scan as a
     pushed filter and skips row groups older than the mark.
     """
-    from loam.functions.times import as_timestamp
+    from loam.functions.times import as_timestamp, utc_from_micros
 
     fresh = df.filter(F.col(time_col) > as_timestamp(mark))
-    row = fresh.agg(F.max(time_col).alias("m")).first()
-    return fresh, (row["m"] if row and row["m"] is not None else mark)
+    row = fresh.agg(F.unix_micros(F.max(time_col)).alias("m")).first()
+    return fresh, (utc_from_micros(row["m"]) if row and row["m"] is not None else mark)
 
 
 # Syllables of generated names; every field of a generated row comes from a hash of (seed, row number).

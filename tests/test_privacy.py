@@ -98,3 +98,17 @@ def test_retention_edges(spark):
             (3, None, cut - dt.timedelta(days=9)), (4, False, cut), (5, False, cut - dt.timedelta(microseconds=1))]
     df = spark.createDataFrame(rows, "user_id long, consent boolean, created_at timestamp")
     assert sorted(r.user_id for r in pv.retention_purge_frame(df).collect()) == [1, 3, 4]
+
+
+def test_store_key_is_hidden_from_plans(spark, odd):
+    out = pv.store_with_consent(spark, odd)
+    plan = out._jdf.queryExecution().toString().lower()
+    assert pv.DEMO_STORE_KEY.hex() not in plan
+
+
+def test_erasure_job_writes_tables_and_audit(spark, odd, tmp_path):
+    counts = pv.run_erasure(spark, odd, str(tmp_path / "out"), str(tmp_path / "audit"))
+    assert counts["consents"] == pv.subject_erasure(spark, odd).count()
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert set(audit.columns) == {"ts", "digest", "date"}
+    assert audit.count() == pv.erasure_users(pv.read_table(spark, odd, "privacy_requests")).count()
