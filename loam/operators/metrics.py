@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loam.operators.windows import neighbours_bucketed
+
 MICROS = 1_000_000
 
 
@@ -80,21 +82,16 @@ def samples(df: DataFrame, metrics: list[str] | None = None, where: Column | Non
     return out.dropDuplicates(["metric", "skey", "ts", "value"])
 
 
-def with_neighbours(s: DataFrame) -> DataFrame:
+def with_neighbours(s: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Adds the previous and next sample of the same series (by time) and microsecond times.
 
-    The window is per series; a series holds one sample per scrape interval,
-    so its size is bounded by the time span, not by the number of series.
+    Neighbours are found within (series, five-minute bucket) and stitched
+    across bucket edges, so no window ever holds a whole series.
     """
     if "prev_us" in s.columns:
         return s
-    w = Window.partitionBy("metric", "skey").orderBy("ts", "value")
-    return (
-        s.withColumn("ts_us", F.unix_micros("ts"))
-        .withColumn("prev_us", F.lag("ts_us").over(w))
-        .withColumn("prev_value", F.lag("value").over(w))
-        .withColumn("next_us", F.lead("ts_us").over(w))
-    )
+    out = neighbours_bucketed(s, ["metric", "skey"], "ts", ["value"], bucket_seconds, tiebreak=["value"])
+    return out.drop("next_value")
 
 
 def series_table(s: DataFrame, path: str) -> DataFrame:

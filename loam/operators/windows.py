@@ -96,3 +96,42 @@ def positions_within(
         .withColumn(out, (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("int"))
         .drop("__order", "__rowid", "__part", "__seq", "__first", "__offset")
     )
+
+
+def neighbours_bucketed(df: DataFrame, key: list[str], time: str, carry: list[str], bucket_seconds: int,
+                        tiebreak: list[str] | None = None) -> DataFrame:
+    """Adds the previous and next row of the same key in time order, without a per-key window.
+
+    Adds ``ts_us`` (the row's time in microseconds), ``prev_us``/``next_us``
+    and ``prev_<c>``/``next_<c>`` for each carried column. Rows are ranked
+    within (key, time bucket), so a window never holds more than one bucket of
+    one key, however large the key. The first and last row of each bucket get
+    their outside neighbours from a per-bucket table of edge rows (one row per
+    key and bucket), whose own window runs over buckets, not rows.
+    """
+    order = [F.col(time)] + [F.col(c) for c in (tiebreak or [])]
+    t_us = F.unix_micros(F.col(time))
+    b = F.floor(t_us / F.lit(float(bucket_seconds) * 1_000_000)).cast("long")
+    inner_w = Window.partitionBy(*key, "__b").orderBy(*order)
+    inner = df.withColumn("ts_us", t_us).withColumn("__b", b)
+    inner = inner.withColumn("prev_us", F.lag("ts_us").over(inner_w)).withColumn("next_us", F.lead("ts_us").over(inner_w))
+    for c in carry:
+        inner = inner.withColumn(f"prev_{c}", F.lag(c).over(inner_w)).withColumn(f"next_{c}", F.lead(c).over(inner_w))
+    point = F.struct(F.col("ts_us").alias("t"), *[F.col(c).alias(c) for c in (tiebreak or [])],
+                     *[F.col(c).alias(f"v_{c}") for c in carry])
+    edges = inner.groupBy(*key, "__b").agg(F.min(point).alias("__first"), F.max(point).alias("__last"))
+    ew = Window.partitionBy(*key).orderBy("__b")
+    edges = edges.select(*key, "__b", F.lag("__last").over(ew).alias("__before"),
+                         F.lead("__first").over(ew).alias("__after"))
+    joined = inner.join(edges, [*key, "__b"], "left")
+    first_in_bucket = F.col("prev_us").isNull()
+    last_in_bucket = F.col("next_us").isNull()
+    cols = [F.col(c) for c in df.columns] + [
+        F.col("ts_us"),
+        F.when(first_in_bucket, F.col("__before.t")).otherwise(F.col("prev_us")).alias("prev_us"),
+        F.when(last_in_bucket, F.col("__after.t")).otherwise(F.col("next_us")).alias("next_us"),
+    ]
+    for c in carry:
+        cols.append(F.when(first_in_bucket, F.col(f"__before.v_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}"))
+        cols.append(F.when(last_in_bucket, F.col(f"__after.v_{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}"))
+    return joined.select(*cols)
