@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,58 @@ def test_all_alert_rules_evaluate(spark, sf001):
     assert "HighCPUUsage" in rules or out.count() >= 0
     cpu = mo.cpu_busy_alerts(spark, sf001)
     assert set(r.state for r in cpu.select("state").distinct().collect()) <= {"pending", "firing"}
+
+
+def _py_states(rows, hold_steps):
+    """Brute-force alert states from (target, step index, value) rows where the condition holds."""
+    out = {}
+    by_target = {}
+    for target, k in rows:
+        by_target.setdefault(target, []).append(k)
+    for target, ks in by_target.items():
+        ks.sort()
+        start = None
+        prev = None
+        for k in ks:
+            start = k if prev is None or k != prev + 1 else start
+            out[(target, k)] = "firing" if k - start >= hold_steps else "pending"
+            prev = k
+    return out
+
+
+def test_cpu_busy_alerts_brute_force(spark, sf001):
+    ir = mo.metric_irate(spark, sf001).toPandas()
+    ir["instance"] = ir["labels"].apply(lambda m: dict(m)["instance"])
+    busy = ir.groupby(["instance", "step"])["irate"].mean().reset_index()
+    busy["busy"] = 100 - 100 * busy["irate"]
+    held = busy[busy["busy"] > 85]
+    start = pd.Timestamp("2024-03-10 00:00:00")
+    rows = [(r.instance, int((r.step - start).total_seconds()) // 15) for r in held.itertuples()]
+    want = _py_states(rows, 120 // 15)
+    got = {(r.instance, int((pd.Timestamp(r.step) - start).total_seconds()) // 15): r.state
+           for r in mo.cpu_busy_alerts(spark, sf001).collect()}
+    assert got == want
+
+
+def test_quantile_brute_force(spark, sf001):
+    rates = mo._rates(spark, sf001, "http_request_duration_seconds_bucket").toPandas()
+    rates["le"] = rates["labels"].apply(lambda m: dict(m)["le"])
+    per = rates.groupby(["step", "le"])["rate"].sum().reset_index()
+    want = {}
+    for step, g in per.groupby("step"):
+        g = g.assign(bound=g["le"].map(lambda x: float("inf") if x == "+Inf" else float(x))).sort_values("bound")
+        if "+Inf" not in set(g["le"]):
+            continue
+        total = float(g.loc[g["le"] == "+Inf", "rate"].iloc[0])
+        if total <= 0:
+            continue
+        target, prev_b, prev_v = 0.95 * total, 0.0, 0.0
+        finite = g[g["bound"] < float("inf")]["bound"].max()
+        for b, v in zip(g["bound"], g["rate"]):
+            if v >= target:
+                want[pd.Timestamp(step)] = finite if b == float("inf") else prev_b + (b - prev_b) * (target - prev_v) / (v - prev_v)
+                break
+            prev_b, prev_v = b, v
+    got = {pd.Timestamp(r.step): r.quantile for r in mo.metric_quantile(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 * max(1.0, abs(want[k])) for k in want)

@@ -93,3 +93,34 @@ def test_minmax_edge_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0), (None, 5.0)], "a double, b double")
     out = cleaning.scale_standard(df, ["a", "b"], "_z").collect()
     assert [(r.a_z, r.b_z) for r in out] == [(-1.0, 0.0), (1.0, 0.0), (None, 0.0)]
+
+
+def test_onehot_indicators_are_sorted_and_exclusive(spark, odd):
+    out = od.onehot_order_status(spark, odd)
+    status_cols = [c for c in out.columns if c.startswith("status_")]
+    assert [c.split("__")[0] for c in status_cols] == sorted(c.split("__")[0] for c in status_cols)
+    assert len({c.lower() for c in out.columns}) == len(out.columns)
+    src = od.read_table(spark, odd, "purchase_orders")
+    total = out.select(sum(F.col(c) for c in status_cols).alias("n"))
+    assert total.filter("n > 1").count() == 0
+    assert total.filter("n = 1").count() == src.filter(F.col("status").isNotNull()).count()
+
+
+def test_prune_sparse_row_sum(spark, odd):
+    out = od.prune_sparse_row_sum(spark, odd)
+    fractions = dict((r.column_name, r.missing_fraction) for r in od.sparse_columns_report(spark, odd).collect())
+    kept = [c for c in out.columns if c != "row_sum"]
+    assert "product_id" not in kept
+    assert all(fractions[c] <= 0.1 for c in kept)
+    bad = out.filter(F.abs(F.col("row_sum") - (F.coalesce(F.col("quantity").cast("double"), F.lit(0.0))
+                                                + F.coalesce("total_amount", F.lit(0.0)))) > 1e-9)
+    assert bad.count() == 0
+
+
+def test_full_etl_reports_both_reports(spark, odd):
+    from loam.plans import transactions as tx
+    out = tx.full_etl_reports(spark, odd)
+    kinds = {r.report for r in out.select("report").distinct().collect()}
+    assert kinds == {"yearly_transactions", "daily_category"}
+    complete = tx.clean_transactions(tx.read_table(spark, odd, "txn_records").na.drop("any")).count()
+    assert out.filter("report = 'yearly_transactions'").agg(F.sum("rows")).first()[0] == complete
