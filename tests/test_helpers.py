@@ -1,4 +1,4 @@
-"""Building blocks on the small fixtures of the original jobs' own tests, plus helpers."""
+"""Building blocks on small hand-made fixtures, plus helper operators."""
 
 from __future__ import annotations
 
