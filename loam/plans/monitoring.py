@@ -361,3 +361,55 @@ SELECT a.step, a.labels, a.rate / b.rate AS mean_seconds
 FROM r a JOIN r b ON a.step = b.step AND a.labels = b.labels
 WHERE a.metric = 'http_request_duration_seconds_sum' AND b.metric = 'http_request_duration_seconds_count' AND b.rate <> 0
 """
+
+
+FORMAT_FILESYSTEM_SIZES_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN isnan(value) THEN NULL
+                 WHEN abs(value) >= pow(1024, 5) THEN 5 WHEN abs(value) >= pow(1024, 4) THEN 4
+                 WHEN abs(value) >= pow(1024, 3) THEN 3 WHEN abs(value) >= pow(1024, 2) THEN 2
+                 WHEN abs(value) >= 1024 THEN 1 ELSE 0 END AS ex
+  FROM metric_samples WHERE metric IN ('node_filesystem_size_bytes', 'node_filesystem_avail_bytes')
+)
+SELECT metric, labels, ts, value,
+       CASE WHEN ex IS NULL THEN NULL
+            ELSE printf('%.2f', value / pow(1024, ex)) || ' ' || (['B', 'KB', 'MB', 'GB', 'TB', 'PB'])[ex + 1] END AS size_text
+FROM e
+"""
+
+
+METRIC_QUANTILE_SQL = f"""
+WITH {_pairs_sql("metric = 'http_request_duration_seconds_bucket'")},
+r AS (SELECT step, labels, sum(CASE WHEN value < pv THEN value ELSE value - pv END)
+                           / (epoch_us(max(ts)) - epoch_us(min(pts))) * 1e6 AS rate
+      FROM j GROUP BY step, labels),
+b AS (SELECT step, labels['le'] AS le,
+             CASE WHEN labels['le'] = '+Inf' THEN 'inf'::DOUBLE ELSE TRY_CAST(labels['le'] AS DOUBLE) END AS bound,
+             sum(rate) AS v
+      FROM r GROUP BY 1, 2, 3),
+t AS (SELECT step, max(v) FILTER (WHERE le = '+Inf') AS total,
+             max(bound) FILTER (WHERE bound < 'inf'::DOUBLE) AS max_finite FROM b WHERE bound IS NOT NULL GROUP BY step),
+o AS (SELECT b.step, b.bound, b.v, t.total, t.max_finite,
+             coalesce(lag(b.bound) OVER w, 0) AS pb, coalesce(lag(b.v) OVER w, 0) AS pv
+      FROM b JOIN t ON b.step = t.step WHERE b.bound IS NOT NULL
+      WINDOW w AS (PARTITION BY b.step ORDER BY b.bound)),
+f AS (SELECT *, row_number() OVER (PARTITION BY step ORDER BY bound) AS rn FROM o WHERE total > 0 AND v >= 0.95 * total)
+SELECT step, CASE WHEN bound = 'inf'::DOUBLE THEN max_finite
+                  ELSE pb + (bound - pb) * (0.95 * total - pv) / (v - pv) END AS quantile
+FROM f WHERE rn = 1
+"""
+
+
+CPU_BUSY_ALERTS_SQL = f"""
+WITH {_pairs_sql("metric = 'node_cpu_seconds_total' AND labels['mode'] = 'idle'")},
+l AS (SELECT *, row_number() OVER (PARTITION BY step, labels ORDER BY ts DESC) AS rn FROM j),
+r AS (SELECT step, labels, (CASE WHEN value < pv THEN value ELSE value - pv END)
+                           / (epoch_us(ts) - epoch_us(pts)) * 1e6 AS irate FROM l WHERE rn = 1),
+b AS (SELECT step, labels['instance'] AS instance, 100 - 100 * avg(irate) AS busy FROM r GROUP BY 1, 2),
+h AS (SELECT *, (epoch_us(step) - epoch_us(TIMESTAMPTZ '2024-03-10 00:00:00+00')) // 15000000 AS k FROM b WHERE busy > 85),
+isl AS (SELECT *, k - row_number() OVER (PARTITION BY instance ORDER BY k) AS grp FROM h),
+runs AS (SELECT *, min(k) OVER (PARTITION BY instance, grp) AS k0 FROM isl)
+SELECT step, instance, busy, CASE WHEN (k - k0) * 15 >= 120 THEN 'firing' ELSE 'pending' END AS state,
+       'critical' AS severity
+FROM runs
+"""

@@ -24,6 +24,9 @@ CASES = [
     (mo.metric_relabel, mo.METRIC_RELABEL_SQL),
     (mo.metric_label_values, mo.METRIC_LABEL_VALUES_SQL),
     (mo.metric_panel_summary, mo.METRIC_PANEL_SUMMARY_SQL),
+    (mo.format_filesystem_sizes, mo.FORMAT_FILESYSTEM_SIZES_SQL),
+    (mo.metric_quantile, mo.METRIC_QUANTILE_SQL),
+    (mo.cpu_busy_alerts, mo.CPU_BUSY_ALERTS_SQL),
 ]
 
 
