@@ -72,7 +72,7 @@ def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 TOP_WORDS_SQL = r"""
 WITH m AS (SELECT DISTINCT ON (topic, partition_id, msg_offset) value FROM messages WHERE topic = 'chat-lines'),
-b AS (SELECT regexp_replace(upper(value), ' +$', '') AS body FROM m WHERE value IS NOT NULL AND value <> ''),
+b AS (SELECT regexp_replace(replace(upper(value), 'ẞ', 'SS'), ' +$', '') AS body FROM m WHERE value IS NOT NULL AND value <> ''),
 t AS (SELECT unnest(string_split(body, ' ')) AS word FROM b WHERE body <> ''),
 c AS (SELECT word, count(*) AS count FROM t GROUP BY word HAVING count(*) > 1)
 SELECT word, count FROM c ORDER BY count DESC, word ASC LIMIT 10
