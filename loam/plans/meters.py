@@ -75,7 +75,7 @@ def write_daily_category_report(df: DataFrame, destinations: list[str]) -> int:
 DAILY_CATEGORY_METRICS_SQL = """
 WITH r AS (
   SELECT id,
-         coalesce(CASE WHEN isnan(value) THEN NULL ELSE value END, 0) AS value,
+         coalesce(CASE WHEN (lower(CAST(value AS VARCHAR)) = 'nan') THEN NULL ELSE value END, 0) AS value,
          coalesce(ts, 'unknown') AS ts
   FROM readings
 ), p AS (
@@ -120,7 +120,7 @@ def value_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 VALUE_BANDS_SQL = """
 SELECT id, value,
-       CASE WHEN value IS NULL OR isnan(value) THEN NULL
+       CASE WHEN value IS NULL OR (lower(CAST(value AS VARCHAR)) = 'nan') THEN NULL
             WHEN value > 100 THEN 'High' WHEN value > 50 THEN 'Medium' ELSE 'Low' END AS band
 FROM readings
 """
@@ -162,7 +162,7 @@ def describe_reading_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DESCRIBE_READING_VALUES_SQL = """
-WITH v AS (SELECT CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM readings)
+WITH v AS (SELECT CASE WHEN (lower(CAST(value AS VARCHAR)) = 'nan') THEN NULL ELSE value END AS value FROM readings)
 SELECT count(value) AS count, avg(value) AS mean, stddev_samp(value) AS stddev,
        min(value) AS min, max(value) AS max
 FROM v

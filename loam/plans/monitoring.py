@@ -365,7 +365,7 @@ WHERE a.metric = 'http_request_duration_seconds_sum' AND b.metric = 'http_reques
 
 FORMAT_FILESYSTEM_SIZES_SQL = """
 WITH e AS (
-  SELECT *, CASE WHEN isnan(value) THEN NULL
+  SELECT *, CASE WHEN (lower(CAST(value AS VARCHAR)) = 'nan') THEN NULL
                  WHEN abs(value) >= pow(1024, 5) THEN 5 WHEN abs(value) >= pow(1024, 4) THEN 4
                  WHEN abs(value) >= pow(1024, 3) THEN 3 WHEN abs(value) >= pow(1024, 2) THEN 2
                  WHEN abs(value) >= 1024 THEN 1 ELSE 0 END AS ex

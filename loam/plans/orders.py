@@ -53,7 +53,7 @@ FROM (
          count(*) FILTER (WHERE order_id IS NULL) AS order_id, count(*) FILTER (WHERE user_id IS NULL) AS user_id,
          count(*) FILTER (WHERE product_id IS NULL) AS product_id, count(*) FILTER (WHERE status IS NULL) AS status,
          count(*) FILTER (WHERE quantity IS NULL) AS quantity, count(*) FILTER (WHERE order_date IS NULL) AS order_date,
-         count(*) FILTER (WHERE total_amount IS NULL OR isnan(total_amount)) AS total_amount,
+         count(*) FILTER (WHERE total_amount IS NULL OR (lower(CAST(total_amount AS VARCHAR)) = 'nan')) AS total_amount,
          count(*) FILTER (WHERE currency IS NULL) AS currency
   FROM purchase_orders
 ) UNPIVOT (missing FOR column_name IN (order_id, user_id, product_id, status, quantity, order_date, total_amount, currency))
@@ -77,7 +77,7 @@ FROM (
          count(*) FILTER (WHERE order_id IS NULL) AS order_id, count(*) FILTER (WHERE user_id IS NULL) AS user_id,
          count(*) FILTER (WHERE product_id IS NULL) AS product_id, count(*) FILTER (WHERE status IS NULL) AS status,
          count(*) FILTER (WHERE quantity IS NULL) AS quantity, count(*) FILTER (WHERE order_date IS NULL) AS order_date,
-         count(*) FILTER (WHERE total_amount IS NULL OR isnan(total_amount)) AS total_amount,
+         count(*) FILTER (WHERE total_amount IS NULL OR (lower(CAST(total_amount AS VARCHAR)) = 'nan')) AS total_amount,
          count(*) FILTER (WHERE currency IS NULL) AS currency
   FROM purchase_orders
 ) UNPIVOT (missing FOR column_name IN (order_id, user_id, product_id, status, quantity, order_date, total_amount, currency))
@@ -312,7 +312,7 @@ def complete_orders(spark: SparkSession, folder: str) -> DataFrame:
 COMPLETE_ORDERS_SQL = """
 SELECT * FROM purchase_orders
 WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL AND status IS NOT NULL
-  AND quantity IS NOT NULL AND order_date IS NOT NULL AND total_amount IS NOT NULL AND NOT isnan(total_amount)
+  AND quantity IS NOT NULL AND order_date IS NOT NULL AND total_amount IS NOT NULL AND NOT (lower(CAST(total_amount AS VARCHAR)) = 'nan')
   AND currency IS NOT NULL
 """
 

@@ -100,9 +100,38 @@ def duck_rows(folder: str, sql: str) -> Counter:
     return Counter(tuple(_norm(x) for x in row) for row in rows)
 
 
+def _coarse(row):
+    return tuple(f"{float(v):.6g}" if isinstance(v, str) and _is_num(v) else v for v in row)
+
+
+def _is_num(v: str) -> bool:
+    try:
+        float(v)
+        return v not in ("NaN",) and any(ch.isdigit() for ch in v)
+    except ValueError:
+        return False
+
+
+def _close(a, b) -> bool:
+    for x, y in zip(a, b):
+        if x == y:
+            continue
+        if isinstance(x, str) and isinstance(y, str) and _is_num(x) and _is_num(y):
+            if math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-12):
+                continue
+        return False
+    return True
+
+
 def assert_same(df, folder: str, sql: str) -> None:
     got, want = spark_rows(df), duck_rows(folder, sql)
     missing, extra = want - got, got - want
+    if missing and extra and sum(missing.values()) == sum(extra.values()):
+        # Sums in a different order can differ in the last bits: pair the rest up with a relative tolerance.
+        left = sorted(missing.elements(), key=lambda r: repr(_coarse(r)))
+        right = sorted(extra.elements(), key=lambda r: repr(_coarse(r)))
+        if all(_close(a, b) for a, b in zip(left, right)):
+            return
     assert not missing and not extra, (
         f"rows differ: {sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}"
