@@ -55,6 +55,7 @@ def test_replay_equals_sequential_replay(spark, request, which):
 
 def test_replay_edge_cases(spark):
     t = lambda m: dt.datetime(2024, 1, 1, 0, m)
+    # Made-up change log for the test.
     rows = [
         Row(change_id=1, id="a", op="update", name="x", ts=t(0)),   # update before insert: ignored
         Row(change_id=2, id="a", op="INSERT ", name="b", ts=t(1)),
