@@ -21,7 +21,7 @@ from loam.operators.relational import (
     schema_roles,
     table_totals,
 )
-from loam.session import fresh_path
+from loam.session import fresh_path, shared_dir
 from loam.sources.files import scan_incremental
 from loam.sources.sinks import write_clustered, write_sharded
 from loam.sources.tables import read_table
@@ -213,11 +213,12 @@ def feature_prep_frame(orders: DataFrame, z_threshold: float = 3.0, corr_thresho
     filtered by z-score and standardized; categorical feature columns
     (status, currency) are imputed with their mode and one-hot encoded; the
     remaining columns pass through. Correlated numeric columns are dropped
-    last.
+    last. The deduplicated rows are checkpointed once, so the statistic
+    passes that follow read them instead of repeating the shuffle.
     """
     roles = schema_roles(orders.schema)
     numeric = [c for c in orders.columns if roles[c] == "numeric"]
-    df = orders.distinct()
+    df = orders.distinct().checkpoint(eager=True)
     df = cleaning.impute_mean(df, numeric)
     df = cleaning.impute_mode(df, CATEGORICAL)
     df = cleaning.zscore_filter(df, numeric, z_threshold)
@@ -228,6 +229,7 @@ def feature_prep_frame(orders: DataFrame, z_threshold: float = 3.0, corr_thresho
 
 def feature_prep(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared feature table of the order data."""
+    shared_dir(spark)
     return feature_prep_frame(_orders(spark, folder))
 
 
