@@ -37,15 +37,25 @@ def shared_dir(spark: SparkSession) -> str:
     fresh folder is created and registered so later calls agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not path and context is not None:
+        path = context.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="loam-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run's output."""
     base = shared_dir(spark).rstrip("/")
