@@ -413,3 +413,36 @@ SELECT step, instance, busy, CASE WHEN (k - k0) * 15 >= 120 THEN 'firing' ELSE '
        'critical' AS severity
 FROM runs
 """
+
+
+
+SCRAPE_INTERVAL = 15
+
+
+def scrape_gaps(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Missed scrapes: per up series, each pause between consecutive samples longer than twice the interval.
+
+    Samples are the ``up`` series (NaN and repeats dropped); a gap is reported
+    with its start (last sample before), end (first sample after) and the
+    number of scrapes missed. Neighbours come from the bucketed series
+    operator, so a long series is never gathered in one task.
+    """
+    s = mx.with_neighbours(mx.samples(_samples(spark, folder), ["up"]))
+    gap_us = F.col("ts_us") - F.col("prev_us")
+    gaps = s.filter(F.col("prev_us").isNotNull() & (gap_us > F.lit(factor * SCRAPE_INTERVAL * 1_000_000)))
+    return gaps.select(
+        F.col("labels")["instance"].alias("instance"),
+        F.timestamp_micros("prev_us").alias("gap_start"),
+        F.col("ts").alias("gap_end"),
+        (F.round(gap_us / F.lit(SCRAPE_INTERVAL * 1_000_000)) - 1).cast("long").alias("missed_scrapes"),
+    )
+
+
+SCRAPE_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM metric_samples
+           WHERE metric = 'up' AND lower(CAST(value AS VARCHAR)) <> 'nan'),
+p AS (SELECT labels, ts, lag(ts) OVER (PARTITION BY labels ORDER BY ts, value) AS pts FROM s)
+SELECT labels['instance'] AS instance, pts AS gap_start, ts AS gap_end,
+       CAST(round((epoch_us(ts) - epoch_us(pts)) / 15000000.0) - 1 AS BIGINT) AS missed_scrapes
+FROM p WHERE pts IS NOT NULL AND epoch_us(ts) - epoch_us(pts) > 30000000
+"""

@@ -27,6 +27,7 @@ CASES = [
     (ev.json_events_quarantine, ev.JSON_EVENTS_QUARANTINE_SQL),
     (ev.event_required_keys, ev.EVENT_REQUIRED_KEYS_SQL),
     (ev.query_by_example_events, ev.QUERY_BY_EXAMPLE_EVENTS_SQL),
+    (ev.event_lateness, ev.EVENT_LATENESS_SQL),
 ]
 
 

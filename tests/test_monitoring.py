@@ -27,6 +27,7 @@ CASES = [
     (mo.format_filesystem_sizes, mo.FORMAT_FILESYSTEM_SIZES_SQL),
     (mo.metric_quantile, mo.METRIC_QUANTILE_SQL),
     (mo.cpu_busy_alerts, mo.CPU_BUSY_ALERTS_SQL),
+    (mo.scrape_gaps, mo.SCRAPE_GAPS_SQL),
 ]
 
 
