@@ -52,7 +52,7 @@ def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df.select(*columns) if columns else df
 
 
-def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False,
+def scan_json(spark: SparkSession, path: str, schema: T.StructType | str, multiline: bool = False,
               corrupt_column: str = "_corrupt_record") -> DataFrame:
     """JSON documents or JSON lines under a schema, malformed input kept in a corrupt-record column.
 
@@ -60,6 +60,8 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType, multiline: b
     queries over a raw scan that reference only the corrupt-record column, so
     both sides keep every column.
     """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType(), True)])
     df = (
         spark.read.schema(full)
