@@ -16,7 +16,7 @@ from loam.sources.landing import file_checksums, ingest_new_files, scan_jdbc, si
 from loam.sources.sinks import write_files
 from loam.sources.tables import SCHEMAS
 from loam.streaming import jobs
-from loam.streaming.runner import file_stream
+from loam.streaming.runner import current_rows, file_stream
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
 
@@ -50,9 +50,8 @@ def test_sliding_counts_stream_equals_batch(spark, tmp_path):
     _land(df, str(tmp_path / "src"), [[0, 1], [2, 3, 4], [5, 6]])
     stream = file_stream(spark, str(tmp_path / "src") + "/*", SCHEMAS["messages"], max_files=1)
     jobs.run_sliding_word_counts(stream, str(tmp_path / "t"), str(tmp_path / "l"), str(tmp_path / "c"))
-    got = spark.read.parquet(str(tmp_path / "t"))
-    last = got.agg(F.max("batch")).first()[0]
-    got = {(r.window_start, r.word): r["count"] for r in got.filter(F.col("batch") == last).collect()}
+    got = current_rows(spark, str(tmp_path / "t"), ["window_start", "word"])
+    got = {(r.window_start, r.word): r["count"] for r in got.collect()}
     assert got[(T0, "HELLO")] == 3          # 00:00, 00:05 (late) and 00:12 in [00:00, 00:30)
     assert got[(T0, "")] == 1            # the double space of 'Hello  world '
     assert got[(T0 + dt.timedelta(seconds=40), "STRASSE")] == 1
@@ -100,9 +99,7 @@ def test_stream_replay_matches_batch_with_late_change(spark, tmp_path):
         df.filter(F.col("change_id").isin(ids)).coalesce(1).write.parquet(str(tmp_path / "src" / f"f{i}"))
     stream = file_stream(spark, str(tmp_path / "src") + "/*", SCHEMAS["row_changes"], max_files=1)
     jobs.run_apply_changes(stream, str(tmp_path / "t"), str(tmp_path / "c"))
-    out = spark.read.parquet(str(tmp_path / "t"))
-    last = out.agg(F.max("batch")).first()[0]
-    got = {r.id: r.name for r in out.filter(F.col("batch") == last).collect()}
+    got = {r.id: r.name for r in jobs.keyed_table(spark, str(tmp_path / "t")).collect()}
     assert got == {"a": "y"} == {r.id: r.name for r in replay_changes(df).collect()}
 
 
