@@ -101,5 +101,5 @@ def integer_mean(c) -> Column:
     """Aggregate: integer sum of non-NULL values divided by their count, truncated toward zero."""
     col = _col(c).cast("long")
     total, count = F.sum(col), F.count(col)
-    quotient = F.abs(total) / count
+    quotient = F.try_divide(F.abs(total), count)
     return F.when(count > 0, (F.signum(total) * F.floor(quotient)).cast("long"))

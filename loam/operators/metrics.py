@@ -101,8 +101,9 @@ def series_table(s: DataFrame, path: str) -> DataFrame:
     then share one scan, one series window and one shuffle; each expression
     reads only its metric's partition.
     """
-    with_neighbours(s).write.mode("errorifexists").partitionBy("metric").parquet(path)
-    return s.sparkSession.read.parquet(path)
+    prepared = with_neighbours(s)
+    prepared.write.mode("errorifexists").partitionBy("metric").parquet(path)
+    return s.sparkSession.read.schema(prepared.schema).parquet(path)
 
 
 def instant(s: DataFrame, grid: Grid, lookback_seconds: int = 300) -> DataFrame:

@@ -65,8 +65,8 @@ def sparse_columns_report(spark: SparkSession, folder: str, threshold: float = 0
     df = _orders(spark, folder)
     return missing_cells(df).select(
         "column_name",
-        (F.col("missing") / F.col("rows")).alias("missing_fraction"),
-        ((F.col("missing") / F.col("rows")) > F.lit(threshold)).alias("dropped"),
+        F.try_divide(F.col("missing"), F.col("rows")).alias("missing_fraction"),
+        (F.try_divide(F.col("missing"), F.col("rows")) > F.lit(threshold)).alias("dropped"),
     )
 
 
@@ -478,8 +478,8 @@ def run_incremental_load(spark: SparkSession, source: DataFrame, target: str, st
 def shard_orders_by_key(spark: SparkSession, folder: str, shards: int = 100) -> DataFrame:
     """Orders written into 100 hash shards of the order id, read back with their shard."""
     path = fresh_path(spark, "orders-sharded")
-    write_sharded(_orders(spark, folder), "order_id", path, shards)
-    return spark.read.parquet(path)
+    out = write_sharded(_orders(spark, folder), "order_id", path, shards)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def cluster_orders_layout(spark: SparkSession, folder: str) -> DataFrame:
