@@ -125,6 +125,9 @@ def cascade_delete(parents: list[tuple[str, DataFrame, str]], links: list[tuple[
 
 
 def _flag(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    # Rows without a key can never match; they bypass the join instead of all hashing to one task.
     marked = keys.withColumn("__hit", F.lit(True))
-    joined = table.join(marked, key, "left")
-    return joined.select(*table.columns, F.coalesce(F.col("__hit"), F.lit(False)).alias("deleted"))
+    keyed = table.filter(F.col(key).isNotNull()).join(marked, key, "left")
+    flagged = keyed.select(*table.columns, F.coalesce(F.col("__hit"), F.lit(False)).alias("deleted"))
+    unkeyed = table.filter(F.col(key).isNull()).select(*table.columns, F.lit(False).alias("deleted"))
+    return flagged.unionByName(unkeyed)

@@ -362,7 +362,7 @@ def orders_by_owner(spark: SparkSession, folder: str, domain: str = "@post.examp
         .select("user_id")
         .distinct()
     )
-    return o.join(principals, "user_id", "left_semi").select(*o.columns)
+    return o.filter(F.col("user_id").isNotNull()).join(principals, "user_id", "left_semi").select(*o.columns)
 
 
 ORDERS_BY_OWNER_SQL = """
