@@ -93,7 +93,7 @@ WITH r AS (
 )
 SELECT CAST(w.t AS DATE) AS window_date, c.category,
        avg(w.value) AS avg_value, max(w.running_sum) AS max_running_sum,
-       TIMESTAMP '2025-01-01 00:00:00' AS processing_time
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processing_time
 FROM w LEFT JOIN c ON w.id = c.id
 WHERE w.t IS NOT NULL
 GROUP BY 1, 2
@@ -141,11 +141,11 @@ PARSE_READING_TIMES_SQL = """
 WITH p AS (
   SELECT id, ts,
          CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(ts, '%Y-%m-%d %H:%M:%S') END AS event_time
+              THEN try_strptime(ts, '%Y-%m-%d %H:%M:%S') END AS t
   FROM readings
 )
-SELECT id, ts, event_time, CAST(year(event_time) AS INTEGER) AS year,
-       CAST(month(event_time) AS INTEGER) AS month, CAST(day(event_time) AS INTEGER) AS day
+SELECT id, ts, timezone('UTC', t) AS event_time, CAST(year(t) AS INTEGER) AS year,
+       CAST(month(t) AS INTEGER) AS month, CAST(day(t) AS INTEGER) AS day
 FROM p
 """
 

@@ -161,7 +161,7 @@ def batch_ingest_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BATCH_INGEST_VALID_SQL = """
-SELECT id, name, value, TIMESTAMP '2025-01-01 00:00:00' AS ingestion_timestamp
+SELECT id, name, value, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS ingestion_timestamp
 FROM txn_records WHERE is_valid
 """
 
