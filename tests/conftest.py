@@ -90,8 +90,15 @@ def _norm(v):
     return v
 
 
+def _local_to_utc(v):
+    # PySpark returns timestamps as naive datetimes in the process's local zone.
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc)
+    return v
+
+
 def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in row) for row in df.collect())
+    return Counter(tuple(_norm(_local_to_utc(x)) for x in row) for row in df.collect())
 
 
 def duck_rows(folder: str, sql: str) -> Counter:
