@@ -107,3 +107,36 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     except Exception:
         return floor
     return max(floor, -(-size // target_bytes))
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files under a folder (a metadata call to the file system)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def scale_settings(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, expansion: float = 3.0) -> dict[str, str]:
+    """Settings that keep scan and shuffle partitions near ``target_bytes`` for an input size.
+
+    Compressed Parquet grows when decoded, so the shuffle partition count
+    allows for ``expansion``; adaptive execution then coalesces small
+    partitions and splits skewed ones at run time.
+    """
+    partitions = max(200, -(-int(input_bytes * expansion) // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": UTC,
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set session options (runtime SQL settings only)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

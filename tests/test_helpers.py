@@ -139,3 +139,11 @@ def test_jdbc_batch_sink_is_replay_safe(spark):
     sink(batch, 1)
     out = spark.read.format("jdbc").options(url=url, dbtable="INGESTION_DATA", **props).load()
     assert sorted(r.batch_id for r in out.collect()) == [0, 1]
+
+
+def test_scale_settings_follow_input_size(spark, sf001):
+    from loam.session import folder_bytes, scale_settings
+    small = scale_settings(folder_bytes(spark, sf001))
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_settings(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 * 3 // (128 * 1024 ** 2)
