@@ -80,8 +80,13 @@ def test_event_ingest_replaces_processed_at_and_dead_letters(spark, tmp_path):
     df = _messages(spark, rows)
     _land(df, str(tmp_path / "src"), [[0], [1, 2]])
     stream = file_stream(spark, str(tmp_path / "src") + "/*", SCHEMAS["messages"], max_files=1)
+    url = "jdbc:derby:memory:loam_ingest;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     jobs.run_event_ingest(stream, str(tmp_path / "t"), str(tmp_path / "dead"), str(tmp_path / "topic"),
-                          str(tmp_path / "c"), dt.datetime(2025, 1, 1))
+                          str(tmp_path / "c"), dt.datetime(2025, 1, 1),
+                          database=jobs.jdbc_batch_sink(url, "INGESTION_DATA", props))
+    rows = spark.read.format("jdbc").options(url=url, dbtable="INGESTION_DATA", **props).load().collect()
+    assert len(rows) == 1 and json.loads(rows[0].data)["processed_at"] == "2025-01-01T00:00:00"
     stored = spark.read.parquet(str(tmp_path / "t")).collect()
     assert len(stored) == 1
     assert json.loads(stored[0].data) == {"event_id": 1, "action": "buy", "processed_at": "2025-01-01T00:00:00",
