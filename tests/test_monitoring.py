@@ -83,11 +83,15 @@ def test_filesystem_sizes(spark, sf001):
 
 
 def test_all_alert_rules_evaluate(spark, sf001):
+    rules = mo.alert_rules(spark, sf001)
+    assert len(rules) == 14 and len({r[0] for r in rules}) == 14
+    for name, values, cond, hold, severity in rules:
+        assert values.count() > 0, name
+        assert severity in ("critical", "warning") and hold > 0
     out = mo.metric_alerts(spark, sf001)
-    rules = {r.rule for r in out.select("rule").distinct().collect()}
-    assert "HighCPUUsage" in rules or out.count() >= 0
-    cpu = mo.cpu_busy_alerts(spark, sf001)
-    assert set(r.state for r in cpu.select("state").distinct().collect()) <= {"pending", "firing"}
+    assert set(r.state for r in out.select("state").distinct().collect()) <= {"pending", "firing"}
+    held = out.groupBy("rule").count().collect()
+    assert len(held) >= 5
 
 
 def _py_states(rows, hold_steps):
