@@ -68,3 +68,14 @@ def test_first_per_key_and_salted_top_k(spark):
     plain = top_k_per_group(df, ["k"], [F.col("v").desc(), F.col("ts")], 3).toPandas()
     key = lambda f: sorted(map(tuple, f[["k", "ts", "v"]].astype(str).values.tolist()))
     assert key(top) == key(plain)
+
+
+def test_exact_ranks_with_a_dominant_value(spark):
+    from loam.operators.cleaning import exact_ranks
+    rnd = random.Random(11)
+    values = [5.0] * 400 + [float(rnd.randint(0, 50)) for _ in range(800)] + [None] * 30
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    ordered = sorted(v for v in values if v is not None)
+    ranks = [1, 17, 300, 600, 601, 1199, 1200]
+    got = exact_ranks(df, "x", ranks)
+    assert got == {k: ordered[k - 1] for k in ranks}
