@@ -18,6 +18,7 @@ CASES = [
     (lp.log_parse_syslog, lp.LOG_PARSE_SYSLOG_SQL),
     (lp.log_route, lp.LOG_ROUTE_SQL),
     (lp.trace_rate_limit, lp.TRACE_RATE_LIMIT_SQL),
+    (lp.rate_limited_records, lp.RATE_LIMITED_RECORDS_SQL),
     (lp.error_rate_by_service, lp.ERROR_RATE_BY_SERVICE_SQL),
     (lp.metric_histogram, lp.METRIC_HISTOGRAM_SQL),
     (lp.composite_key_count, lp.COMPOSITE_KEY_COUNT_SQL),
