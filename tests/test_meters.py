@@ -54,8 +54,13 @@ def test_positions_are_dense_and_ordered(spark, odd):
     assert out.count() == spark.read.parquet(f"{odd}/readings.parquet").count()
 
 
-def test_compacted_readings_round_trip(spark, odd):
+def test_compacted_readings_round_trip(spark, odd, tmp_path):
     out = meters.compact_readings(spark, odd)
+    path = str(tmp_path / "compact")
+    meters.compact_table(meters.read_table(spark, odd, "readings"), path, files=1)
+    import os
+    parts = [n for n in os.listdir(path) if n.endswith(".parquet")]
+    assert len(parts) == 1 and parts[0].endswith(".gz.parquet")
     src = spark.read.parquet(f"{odd}/readings.parquet")
     assert out.schema == meters.read_table(spark, odd, "readings").schema
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
