@@ -192,3 +192,31 @@ def test_json_corrupt_rows_are_kept(spark, tmp_path):
     df = fs.scan_json(spark, str(tmp_path / "j"), T.StructType([T.StructField("a", T.LongType())]))
     good, bad = fs.split_corrupt(df)
     assert sorted(r.a for r in good.collect()) == [1, 3] and bad.count() == 1
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
+def test_scan_files_round_trips_formats(spark, tmp_path, fmt):
+    df = spark.createDataFrame([(1, "a", 2.5), (2, None, None)], "id int, name string, value double")
+    path = str(tmp_path / fmt)
+    writer = df.write.format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
+    back = fs.scan_files(spark, path, fmt, schema=df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_incremental_scan_keeps_mark_without_new_rows(spark):
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "id int, t timestamp")
+    mark = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    fresh, nxt = fs.scan_incremental(df, "t", mark)
+    assert fresh.count() == 0 and nxt == mark
+    fresh, nxt = fs.scan_incremental(df, "t", dt.datetime(2023, 1, 1))
+    assert fresh.count() == 1 and nxt == dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def test_text_scan_and_lines(spark, tmp_path):
+    from loam.sources.sinks import write_text_lines
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "w string, n int")
+    write_text_lines(df, F.concat_ws("\t", "w", F.col("n").cast("string")), str(tmp_path / "t"))
+    assert sorted(r.value for r in fs.scan_text(spark, str(tmp_path / "t")).collect()) == ["a\t1", "b\t2"]
