@@ -220,3 +220,18 @@ def test_text_scan_and_lines(spark, tmp_path):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "w string, n int")
     write_text_lines(df, F.concat_ws("\t", "w", F.col("n").cast("string")), str(tmp_path / "t"))
     assert sorted(r.value for r in fs.scan_text(spark, str(tmp_path / "t")).collect()) == ["a\t1", "b\t2"]
+
+
+def test_timed_trigger_processes_landed_files(spark, tmp_path):
+    from loam.streaming.runner import start_every
+    df = _chat(spark)
+    _land(df, str(tmp_path / "src"), [[0, 1], [5, 6]])
+    seen = []
+    stream = file_stream(spark, str(tmp_path / "src") + "/*", SCHEMAS["messages"], max_files=1)
+    query = start_every(jobs.running_word_counts(stream), str(tmp_path / "c"), "1 second", "update",
+                        batch=lambda b, i: seen.extend(r.word for r in b.collect()))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert "hello" in seen and "caf" in seen
