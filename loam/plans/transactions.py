@@ -20,7 +20,7 @@ from loam.functions.times import as_timestamp, parse_date
 from loam.operators import cleaning
 from loam.operators.quality import conform_schema, count_violations
 from loam.operators.relational import quality_intersect
-from loam.plans.sqlbits import decimal_sql, strict_date_sql
+from loam.plans.sqlbits import decimal_sql, strict_date_sql, strict_ts_sql
 from loam.sources.files import scan_files
 from loam.sources.sinks import write_files
 from loam.sources.tables import read_table
@@ -409,3 +409,37 @@ def run_full_etl(spark: SparkSession, folder: str, out_dir: str) -> dict[str, in
         counts[name] = write_files(frame, f"{out_dir}/{name}", "parquet")
     return counts
 
+
+
+FULL_ETL_REPORTS_SQL = f"""
+WITH txn AS (
+  SELECT * FROM txn_records
+  WHERE id IS NOT NULL AND name IS NOT NULL AND amount IS NOT NULL AND date IS NOT NULL AND category IS NOT NULL
+    AND status IS NOT NULL AND country IS NOT NULL AND value IS NOT NULL AND lower(CAST(value AS VARCHAR)) <> 'nan'
+    AND is_valid IS NOT NULL
+), t AS (
+  SELECT category, {strict_date_sql('date')} AS d, {decimal_sql('amount')} AS amount_value
+  FROM txn WHERE status IN ('valid', 'verified')
+), yearly AS (
+  SELECT 'yearly_transactions' AS report, CAST(CAST(year(d) AS INTEGER) AS VARCHAR) AS period,
+         {_GROUP_SQL} AS group_name, count(*) AS rows, sum(amount_value) AS total,
+         avg(amount_value) AS average, CAST(NULL AS DOUBLE) AS peak
+  FROM t GROUP BY 2, 3
+), r AS (
+  SELECT id, value, ts FROM readings
+  WHERE id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL AND lower(CAST(value AS VARCHAR)) <> 'nan'
+), c AS (SELECT id, category FROM categories WHERE id IS NOT NULL AND category IS NOT NULL),
+p AS (
+  SELECT id, value, {strict_ts_sql('ts')} AS t FROM r WHERE value > 0
+), w AS (
+  SELECT id, value, t, sum(value) OVER (PARTITION BY id ORDER BY t ASC NULLS FIRST
+                                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_sum
+  FROM p
+), daily AS (
+  SELECT 'daily_category' AS report, CAST(CAST(w.t AS DATE) AS VARCHAR) AS period, c.category AS group_name,
+         CAST(NULL AS BIGINT) AS rows, CAST(NULL AS DOUBLE) AS total, avg(w.value) AS average,
+         max(w.running_sum) AS peak
+  FROM w LEFT JOIN c ON w.id = c.id WHERE w.t IS NOT NULL GROUP BY 2, 3
+)
+SELECT * FROM yearly UNION ALL SELECT * FROM daily
+"""

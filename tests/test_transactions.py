@@ -22,6 +22,7 @@ CASES = [
     (tx.quality_intersect_transactions, tx.QUALITY_INTERSECT_TRANSACTIONS_SQL),
     (tx.search_transactions, tx.SEARCH_TRANSACTIONS_SQL),
     (tx.enrich_country_region, tx.ENRICH_COUNTRY_REGION_SQL),
+    (tx.full_etl_reports, tx.FULL_ETL_REPORTS_SQL),
 ]
 
 
