@@ -235,3 +235,15 @@ def test_timed_trigger_processes_landed_files(spark, tmp_path):
     finally:
         query.stop()
     assert "hello" in seen and "caf" in seen
+
+
+def test_every_increment_of_running_counts(spark, tmp_path):
+    df = _chat(spark)
+    _land(df, str(tmp_path / "src"), [[0, 1], [5, 6]])
+    stream = file_stream(spark, str(tmp_path / "src") + "/*", SCHEMAS["messages"], max_files=1)
+    rows = []
+    jobs.run_available(jobs.running_count_increments(stream), str(tmp_path / "c"), "append",
+                       batch=lambda b, i: rows.extend((r.word, r["count"]) for r in b.collect()))
+    hello = sorted(c for w, c in rows if w == "hello")
+    assert hello == [1, 2, 3]
+    assert sorted(c for w, c in rows if w == "world") == [1, 2]
