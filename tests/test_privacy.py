@@ -112,3 +112,13 @@ def test_erasure_job_writes_tables_and_audit(spark, odd, tmp_path):
     audit = spark.read.parquet(str(tmp_path / "audit"))
     assert set(audit.columns) == {"ts", "digest", "date"}
     assert audit.count() == pv.erasure_users(pv.read_table(spark, odd, "privacy_requests")).count()
+
+
+def test_derived_key_is_hidden_from_plans(spark):
+    import base64 as b64
+    # Made-up payload and password for the test.
+    df = spark.createDataFrame([(1, "secret payload")], "user_id long, data string")
+    enc = pv.encrypt_frame(df, "data", "pw", salt=b"0123456789abcdef")
+    key = pv.crypto.derive_key("pw", b"0123456789abcdef")
+    plan = enc._jdf.queryExecution().toString().lower()
+    assert key.hex() not in plan and b64.b64encode(key).decode().lower() not in plan
