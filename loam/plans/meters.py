@@ -55,7 +55,7 @@ def daily_category_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return daily_category_frame(read_table(spark, folder, "readings"), read_table(spark, folder, "categories"))
 
 
-def write_daily_category_report(df: DataFrame, destinations: list[str]) -> int:
+def write_daily_category_report(df: DataFrame, destinations: list[str], mode: str = "errorifexists") -> int:
     """Write the report, partitioned by ``window_date``, to every destination.
 
     The result is persisted once so the second write does not recompute it,
@@ -65,7 +65,7 @@ def write_daily_category_report(df: DataFrame, destinations: list[str]) -> int:
     try:
         rows = df.count()
         for path in destinations:
-            write_parquet(df, path, mode="overwrite", partition_by=["window_date"])
+            write_parquet(df, path, mode=mode, partition_by=["window_date"])
             require_path(df.sparkSession, path)
         return rows
     finally:
@@ -171,7 +171,7 @@ FROM v
 
 def save_statistics_csv(stats: DataFrame, path: str) -> None:
     """Save a one-row statistics frame as a header CSV in a single file."""
-    stats.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    stats.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
 
 
 def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -451,17 +451,18 @@ def run_incremental_load(spark: SparkSession, source: DataFrame, target: str, st
                          initial_mark=ORDER_MARK) -> dict:
     """Append rows newer than the stored mark to ``target``, then store the new mark.
 
-    The mark is a one-row table under ``state`` (any file system Spark can
-    write); it advances only after the append succeeded, so a failed run is
-    simply repeated.
+    Each run adds its mark as a new one-row file under ``state`` (any file
+    system Spark can write) and the largest stored mark is the current one;
+    nothing is rewritten, and a mark is added only after the append succeeded,
+    so a failed run is simply repeated.
     """
     from pyspark.sql import Observation
 
     mark = initial_mark
     try:
-        stored = spark.read.schema("mark_us long").json(state).first()
-        if stored is not None and stored["mark_us"] is not None:
-            mark = utc_from_micros(stored["mark_us"])
+        stored = spark.read.schema("mark_us long").json(state).agg(F.max("mark_us")).first()
+        if stored is not None and stored[0] is not None:
+            mark = utc_from_micros(stored[0])
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -471,7 +472,7 @@ def run_incremental_load(spark: SparkSession, source: DataFrame, target: str, st
     rows = obs.get["rows"]
     # The mark is kept as whole microseconds, since JSON timestamps would round to milliseconds.
     marks = spark.range(1).select(F.unix_micros(as_timestamp(next_mark)).alias("mark_us"))
-    marks.coalesce(1).write.mode("overwrite").json(state)
+    marks.coalesce(1).write.mode("append").json(state)
     return {"rows": rows, "mark": next_mark}
 
 

@@ -142,16 +142,17 @@ def quarantined_rows(df: DataFrame) -> DataFrame:
 
 
 def run_batch_ingest(spark: SparkSession, source: str, fmt: str, target: str, quarantine: str,
-                     files: int = 4, as_of=RUN_AS_OF) -> dict:
+                     files: int = 4, as_of=RUN_AS_OF, mode: str = "errorifexists") -> dict:
     """Load a source in its named format, write valid rows and quarantine the rest.
 
-    Valid rows replace earlier output at ``target`` in ``files`` files; the
-    rest go to ``quarantine`` as JSON lines. Fails if the target is missing
-    afterwards. Returns the counts written to each side.
+    Valid rows go to ``target`` in ``files`` files; the rest go to
+    ``quarantine`` as JSON lines. ``mode='overwrite'`` replaces earlier output
+    at both paths (the default refuses existing paths). Fails if the target is
+    missing afterwards. Returns the counts written to each side.
     """
     df = scan_files(spark, source, fmt)
-    written = write_files(ingest_valid_rows(df, as_of), target, "parquet", files=files)
-    quarantined = write_files(quarantined_rows(df), quarantine, "json")
+    written = write_files(ingest_valid_rows(df, as_of), target, "parquet", files=files, mode=mode)
+    quarantined = write_files(quarantined_rows(df), quarantine, "json", mode=mode)
     return {"written": written, "quarantined": quarantined}
 
 

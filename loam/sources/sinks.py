@@ -1,7 +1,8 @@
 """Sinks: Parquet, CSV, JSON lines and text, plus layouts that help later scans.
 
 Every writer takes the destination as an argument and never writes over the
-table it reads; callers pick a fresh path for each run.
+table it reads. Writers refuse an existing destination unless the caller
+asks for another mode (``overwrite`` replaces what is there, ``append`` adds).
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def write_parquet(
     writer.parquet(path)
 
 
-def write_files(df: DataFrame, path: str, fmt: str, files: int | None = None, mode: str = "overwrite") -> int:
+def write_files(df: DataFrame, path: str, fmt: str, files: int | None = None, mode: str = "errorifexists") -> int:
     """Write in a named format, in a set number of files, then verify and count.
 
     The row count comes from an ``Observation`` filled while the data is
@@ -49,19 +50,19 @@ def write_files(df: DataFrame, path: str, fmt: str, files: int | None = None, mo
     return int(obs.get["rows"])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Header CSV; one file only when asked, since that funnels all rows through one task."""
     if single_file:
         df = df.coalesce(1)
     df.write.mode(mode).option("header", True).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON lines, one object per row, NULL fields left out."""
     df.write.mode(mode).json(path)
 
 
-def write_text_lines(df: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
     """One text line per row from a string expression."""
     df.select(line.alias("value")).write.mode(mode).text(path)
 
