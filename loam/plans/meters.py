@@ -51,7 +51,7 @@ def daily_category_frame(readings: DataFrame, categories: DataFrame, as_of=RUN_A
 
 
 def daily_category_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch-analysis flagship report over a dataset folder."""
+    """Per UTC day and meter category: the mean positive reading and the highest running total of any meter."""
     return daily_category_frame(read_table(spark, folder, "readings"), read_table(spark, folder, "categories"))
 
 
