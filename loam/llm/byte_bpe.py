@@ -11,6 +11,7 @@ recomputes it from the change on, until it agrees with the old list again.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loam.llm.corpus import read_table, tokenizer_file
 
@@ -129,21 +131,24 @@ def _loaded(rank_lines: bytes) -> _Pieces:
     return _Pieces(PrefixEncoder({base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_lines.splitlines()) }))
 
 
-def token_ids(text: Column, rank_lines: bytes) -> Column:
-    """``array<int>`` of BPE token ids of a text column; NULL and empty texts give an empty array.
+def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
+    """Add ``ids array<int>``, the BPE token ids of ``text``, to documents.
 
-    ``rank_lines`` is the content of a rank file: a base64 token and its rank per line.
+    ``rank_lines`` is the content of a rank file: a base64 token and its rank per
+    line. NULL and empty texts get an empty array. Other columns and repeated rows
+    stay as they are; a column already called ``ids`` is replaced.
     """
-    split = SPLIT_PATTERN
+    docs = docs.drop("ids")
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        pieces, find = _loaded(rank_lines), regex.compile(split).findall
-        packed = [b"".join(map(pieces.__getitem__, find(t.as_py() or ""))) for t in texts]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype="i4")
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, find = _loaded(rank_lines), regex.compile(SPLIT_PATTERN).findall
+        for batch in batches:
+            packed = [b"".join(map(pieces.__getitem__, find(t.as_py() or ""))) for t in batch.column("text")]
+            offsets = pa.array(np.cumsum([0, *(len(p) // 4 for p in packed)], dtype="i4"))
+            ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
 
-    return encode(text)
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def token_bytes(ids: Column, rank_lines: bytes) -> Column:
@@ -157,11 +162,6 @@ def token_bytes(ids: Column, rank_lines: bytes) -> Column:
     return decode(ids)
 
 
-def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
-    """Add ``ids``, the token ids of ``text``, to documents. Other columns stay as they are."""
-    return docs.withColumn("ids", token_ids(F.col("text"), rank_lines))
-
-
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its token ids and of the text decoded from them.
 
