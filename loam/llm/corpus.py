@@ -44,3 +44,17 @@ def lower_ascii(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of a text, split at blanks, tabs and line breaks; none for NULL."""
     return F.coalesce(F.array_remove(F.split(text, "[ \\t-\\r]+"), ""), F.array().cast("array<string>"))
+
+
+def row_key(docs: DataFrame) -> DataFrame:
+    """Add ``id_key`` and ``text_key``, 64-bit hashes that together name a document row and are never NULL.
+
+    Rows that share both hold the same text under the same id, so whatever is derived
+    from one holds for the other.
+    """
+    return docs.withColumns({"id_key": F.xxhash64("doc_id"), "text_key": F.xxhash64("text")})
+
+
+def held_out(doc_id: Column, parts: int) -> Column:
+    """Whether a document belongs to the part (one in ``parts``) that models never learn from."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts == 0
