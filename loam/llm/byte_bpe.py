@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: Encoded pieces that one Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 500_000
 
 class PrefixEncoder:
     """Encodes byte strings with a rank table: single bytes first, then merges in rank order."""
@@ -157,7 +157,7 @@ def token_bytes(ids: Column, rank_lines: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         token = _loaded(rank_lines).encoder.tokens.__getitem__
-        return pa.array([None if x.as_py() is None else b"".join(map(token, x.as_py())) for x in lists], pa.binary())
+        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists], pa.binary())
 
     return decode(ids)
 
