@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: Encoded pieces that one Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 
 class PrefixEncoder:
     """Encodes byte strings with a rank table: single bytes first, then merges in rank order."""
@@ -157,18 +157,22 @@ def token_bytes(ids: Column, rank_lines: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         token = _loaded(rank_lines).encoder.tokens.__getitem__
-        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists], pa.binary())
+        return pa.array([None if x.as_py() is None else b"".join(map(token, x.as_py())) for x in lists], pa.binary())
 
     return decode(ids)
 
 
+def _default_ranks() -> bytes:
+    with open(tokenizer_file(RANKS_FILE), "rb") as f:
+        return f.read()
+
+
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its token ids and of the text decoded from them.
 
     A NULL text counts as empty and has no ids.
     """
-    with open(tokenizer_file(RANKS_FILE), "rb") as f:
-        rank_lines = f.read()
+    rank_lines = _default_ranks()
     encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), rank_lines)
     return encoded.select(
         "doc_id",
@@ -176,3 +180,8 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2(token_bytes(F.col("ids"), rank_lines), 256).alias("decoded_sha256"),
     )
+
+
+def encode_corpus(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents with the token ids of their texts in ``ids``."""
+    return encode_documents(docs, _default_ranks())
