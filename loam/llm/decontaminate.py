@@ -41,6 +41,15 @@ def _winnowed(grams: str) -> Column:
     return F.transform(_places(F.size(grams), size), lambda i: F.array_min(F.slice(grams, i, size)))
 
 
+def _short_windows(size: int) -> Column:
+    """All runs of ``size`` of the ``words`` of a row, each marked by its own hash."""
+    def window(i: Column) -> Column:
+        value = F.xxhash64(F.slice("words", i, size))
+        return F.struct((i - 1).alias("at"), F.lit(size).alias("size"), value.alias("mark"), value.alias("window"))
+
+    return F.transform(_places(F.size("words"), size), window)
+
+
 def _windows(rows: DataFrame, sizes: list[int]) -> DataFrame:
     """Every window of rows with ``words``: ``at`` (its first word), ``size``, ``mark`` and ``window``, a hash of all its words.
 
@@ -50,14 +59,7 @@ def _windows(rows: DataFrame, sizes: list[int]) -> DataFrame:
     marked = rows.withColumn("grams", _gram_hashes("words")).withColumn("marks", _winnowed("grams"))
     full = F.transform("marks", lambda mark, i: F.struct(i.alias("at"), F.lit(SPAN).alias("size"), mark.alias("mark"), F.xxhash64(F.slice("words", i + 1, SPAN)).alias("window")))
 
-    def short(size: int) -> Column:
-        def window(i: Column) -> Column:
-            value = F.xxhash64(F.slice("words", i, size))
-            return F.struct((i - 1).alias("at"), F.lit(size).alias("size"), value.alias("mark"), value.alias("window"))
-
-        return F.transform(_places(F.size("words"), size), window)
-
-    return marked.select(*keep, F.inline(F.concat(full, *map(short, sizes))))
+    return marked.select(*keep, F.inline(F.concat(full, *map(_short_windows, sizes))))
 
 
 def find_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def find_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     split = row_key(docs.select("doc_id", "text")).withColumn("words", item_words(F.col("text"))).drop("text")
     marks = [F.transform("winnowed", lambda m: F.struct(F.lit(SPAN).alias("size"), m.alias("mark")))]
-    marks += [F.transform(_places(F.size("words"), n), lambda i, n=n: F.struct(F.lit(n).alias("size"), F.xxhash64(F.slice("words", i, n)).alias("mark"))) for n in sizes]
+    marks += [F.transform(_short_windows(n), lambda w: F.struct(w["size"], w["mark"])) for n in sizes]
     prints = split.withColumn("grams", _gram_hashes("words")).withColumn("winnowed", F.array_distinct(_winnowed("grams")))
     prints = written(prints.select("doc_id", "id_key", "text_key", F.size("words").cast("long").alias("n_words"), F.concat(*marks).alias("marks")), "document-fingerprints")
 
