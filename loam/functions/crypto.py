@@ -69,13 +69,13 @@ def aes_cbc_encrypt(c, key: bytes) -> Column:
     return F.aes_encrypt(utf8(c), F.lit(key), F.lit("CBC"), F.lit("PKCS"))
 
 
-def aes_cbc_decrypt(c, key: bytes) -> Column:
+def aes_cbc_decrypt(c, key: bytes | Column) -> Column:
     """Inverse of :func:`aes_cbc_encrypt` on bytes; a failure (bad padding) gives NULL.
 
     CBC does not authenticate, so a wrong key can still decrypt to garbage;
     pair it with an HMAC when tampering must be detected.
     """
-    return F.try_aes_decrypt(_col(c), F.lit(key), F.lit("CBC"), F.lit("PKCS"))
+    return F.try_aes_decrypt(_col(c), key if isinstance(key, Column) else F.lit(key), F.lit("CBC"), F.lit("PKCS"))
 
 
 def aes_gcm_encrypt(c, key: bytes) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loam.functions.text import strip_blanks
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Size units of the base-1024 formatter, smallest first.
 SIZE_UNITS = ["B", "KB", "MB", "GB", "TB", "PB"]
 
@@ -74,7 +74,7 @@ def threshold_band(c, bands: list[tuple[float, str]], below: str) -> Column:
 def format_bytes(c) -> Column:
     """Human-readable base-1024 size with exactly two decimals, e.g. '1.12 KB'.
 
-    The value is divided by 1024 while it is at least 1024, up to PB. Rounding
+    The value is divided by 1024 while it is at least 1024, up to PB; negative values stay in bytes. Rounding
     is to the nearest of the exact binary value with exact ties to even,
     which ``format_number`` (Java's DecimalFormat) provides; its thousands
     separators are removed. NULL and NaN give NULL.
@@ -82,7 +82,7 @@ def format_bytes(c) -> Column:
     col = _col(c).cast("double")
     exponent = F.lit(0)
     for power in range(1, len(SIZE_UNITS)):
-        exponent = F.when(F.abs(col) >= float(1024 ** power), F.lit(power)).otherwise(exponent)
+        exponent = F.when(col >= float(1024 ** power), F.lit(power)).otherwise(exponent)
     scaled = col / F.pow(F.lit(1024.0), exponent)
     unit = F.element_at(F.array(*[F.lit(u) for u in SIZE_UNITS]), exponent + 1)
     text = F.regexp_replace(F.format_number(scaled, 2), ",", "")
@@ -100,6 +100,4 @@ def null_safe_sum(*cols) -> Column:
 def integer_mean(c) -> Column:
     """Aggregate: integer sum of non-NULL values divided by their count, truncated toward zero."""
     col = _col(c).cast("long")
-    total, count = F.sum(col), F.count(col)
-    quotient = F.try_divide(F.abs(total), count)
-    return F.when(count > 0, (F.signum(total) * F.floor(quotient)).cast("long"))
+    return F.call_function("div", F.sum(col), F.nullif(F.count(col), F.lit(0)))

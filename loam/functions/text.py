@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Control characters and the space (U+0000 to U+0020), stripped from both ends.
-EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Separators of the whitespace tokenizer: space, tab, line feed, carriage return, form feed.
 WHITESPACE_RUN = r"[ \t\n\r\f]+"
 # Separators of the word tokenizer: any run outside ASCII letters, digits and underscore.
@@ -67,7 +67,7 @@ def space_tokens(c) -> Column:
     ``' a  b  '`` gives ``'', 'A', '', 'B'``; a value of only spaces gives no
     token, while tabs stay inside tokens.
     """
-    body = F.regexp_replace(F.upper(_col(c)), " +$", "")
+    body = F.regexp_replace(F.upper(_col(c)), r" +\z", "")
     return F.when(body == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, " ", -1))
 
 

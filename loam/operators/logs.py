@@ -13,22 +13,39 @@ from loam.operators.relational import top_k_per_group
 
 # Fields of an application log record.
 APP_RECORD = (
-    "level string, service string, msg string, trace_id string, span_id string, parent_id string, "
+    "level variant, service variant, msg string, trace_id string, span_id string, parent_id string, "
     "duration_ms double, path string"
 )
 # 'Mon D HH:mm:ss host program[pid]: message', the day padded to two places by a space.
-SYSLOG_LINE = r"^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) ([^\s\[:]+)(?:\[([0-9]+)\])?: (.*)$"
+SYSLOG_LINE = r"(?s)^([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) (\S+) ([^\s\[:]+)(?:\[([0-9]+)\])?: (.*)\z"
 
 
 def is_json_object(c) -> Column:
     """Whether text is a valid JSON object (not an array, scalar, cut-off or empty text)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.json_object_keys(col).isNotNull()
+    # The parser stops at the end of the first value; as the only member and the only
+    # element of a larger value, a text with anything after it no longer parses as such.
+    only_member = F.json_object_keys(F.concat(F.lit('{"v":'), col, F.lit("}"))) == F.array(F.lit("v"))
+    only_element = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(col).isNotNull() & only_member & only_element, F.lit(False))
+
+
+def text_only(member: Column) -> Column:
+    """A JSON member (a variant) as text if it is a string, else NULL."""
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
+
+
+def last_members(c, kind: str) -> Column:
+    """Top-level members of a JSON object as a map of ``kind``; of a repeated key, the last one."""
+    entries = F.map_entries(F.from_json(F.col(c) if isinstance(c, str) else c, kind))
+    later = lambda e, i: F.exists(F.slice(entries, i + 2, F.size(entries)), lambda other: other["key"] == e["key"])
+    return F.map_from_entries(F.filter(entries, lambda e, i: ~later(e, i)))
 
 
 def app_fields(df: DataFrame, column: str = "log") -> DataFrame:
     """Adds ``rec``: the parsed application fields when the text is a JSON object, else NULL."""
     parsed = F.from_json(F.col(column), APP_RECORD)
+    parsed = parsed.withField("level", text_only(parsed["level"])).withField("service", text_only(parsed["service"]))
     return df.withColumn("rec", F.when(is_json_object(column), parsed))
 
 
@@ -38,7 +55,7 @@ def parse_json_prefixed(df: DataFrame, column: str = "log", prefix: str = "parse
     Strings lose their quotes; numbers, booleans, objects and arrays become
     compact JSON text; JSON null becomes NULL. Non-objects give NULL.
     """
-    members = F.from_json(F.col(column), "map<string,string>")
+    members = last_members(column, "map<string,string>")
     prefixed = F.transform_keys(members, lambda k, v: F.concat(F.lit(prefix), k))
     return df.withColumn("env", F.lit(env)).withColumn(
         "parsed", F.when(is_json_object(column), prefixed)

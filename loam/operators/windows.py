@@ -93,7 +93,7 @@ def positions_within(
     runs = runs.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
     return (
         ranged.join(runs.select("__part", key, "__first", "__offset"), ["__part", key], "inner")
-        .withColumn(out, (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("int"))
+        .withColumn(out, (F.col("__offset") + F.col("__seq") - F.col("__first") + 1))
         .drop("__order", "__rowid", "__part", "__seq", "__first", "__offset")
     )
 

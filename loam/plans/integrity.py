@@ -18,7 +18,7 @@ from loam.operators.relational import first_per_key
 from loam.sources.tables import read_table
 
 # Declared constraints of the order system.
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 NAME_MAX = 50
 STATUS_MAX = 20
 PAYMENT_METHODS = ["Credit Card", "PayPal", "Bank Transfer"]

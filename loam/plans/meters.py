@@ -153,7 +153,7 @@ FROM p
 def reading_positions(spark: SparkSession, folder: str) -> DataFrame:
     """1-based position of each reading in its meter's history, unknown times first."""
     r = read_table(spark, folder, "readings")
-    return positions_within(r, "id", parse_timestamp("ts")).select("id", "ts", "value", "position")
+    return positions_within(r, "id", parse_timestamp("ts")).select("id", "ts", "value", F.col("position").cast("int").alias("position"))
 
 
 def describe_reading_values(spark: SparkSession, folder: str) -> DataFrame:

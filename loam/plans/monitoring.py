@@ -36,7 +36,7 @@ def metric_select(spark: SparkSession, folder: str) -> DataFrame:
     s = _samples(spark, folder)
     job = F.coalesce(F.col("labels")["job"], F.lit(""))
     status = F.coalesce(F.col("labels")["status"], F.lit(""))
-    picked = s.filter((F.col("metric") == "http_requests_total") & (job == "app") & status.rlike("^(5..)$"))
+    picked = s.filter((F.col("metric") == "http_requests_total") & (job == "app") & status.rlike(r"^(5..)\z"))
     return mx.distinct_samples(picked)
 
 
@@ -179,10 +179,10 @@ def metric_quantile(spark: SparkSession, folder: str, q: float = 0.95) -> DataFr
 def metric_relabel(spark: SparkSession, folder: str) -> DataFrame:
     """Keep node and app jobs, drop thermal series, and derive a host label from the instance."""
     s = _samples(spark, folder)
-    kept = s.filter(F.coalesce(F.col("labels")["job"], F.lit("")).rlike("^(node|app)$")).filter(
-        ~F.col("metric").rlike("^(node_thermal_.*)$")
+    kept = s.filter(F.coalesce(F.col("labels")["job"], F.lit("")).rlike(r"^(node|app)\z")).filter(
+        ~F.col("metric").rlike(r"^(node_thermal_.*)\z")
     )
-    pattern = r"^([^:]+):[0-9]+$"
+    pattern = r"^([^:]+):[0-9]+\z"
     instance = F.coalesce(F.col("labels")["instance"], F.lit(""))
     with_host = F.map_concat(
         F.map_filter(F.col("labels"), lambda k, v: k != "host"),
@@ -312,7 +312,7 @@ def alert_rules(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame,
     resp = _ratio(rate_of("http_request_duration_seconds_sum"), rate_of("http_request_duration_seconds_count"),
                   "rate", "rate")
     requests = mx.increase(pick("http_requests_total"), GRID, RANGE)
-    errors = mx.by_labels(requests.filter(F.col("labels")["status"].rlike("^(5..)$")), "increase", ["instance"], "sum")
+    errors = mx.by_labels(requests.filter(F.col("labels")["status"].rlike(r"^(5..)\z")), "increase", ["instance"], "sum")
     all_req = mx.by_labels(requests, "increase", ["instance"], "sum")
     err_share = _ratio(mx.label_key(errors), mx.label_key(all_req), "value", "value")
     db = _ratio(rate_of("db_query_duration_seconds_sum"), rate_of("db_query_duration_seconds_count"), "rate", "rate")

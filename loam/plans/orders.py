@@ -513,6 +513,28 @@ def convert_currency(orders: DataFrame, rates: DataFrame, amount: str = "total_a
     return joined.select("o.*", (F.col(f"o.{amount}") * F.col("r.usd_per_unit")).alias("amount_usd"))
 
 
+#: Payment methods that the order system allows.
+ALLOWED_METHODS = ["credit card", "paypal", "bank transfer"]
+
+
+def payment_method_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and total amount of payments per method and status, ignoring case and surrounding spaces."""
+    named = read_table(spark, folder, "payments").select(
+        F.lower(F.trim("payment_method")).alias("method"), F.lower(F.trim("payment_status")).alias("status"), "amount",
+    )
+    totals = named.groupBy("method", "status").agg(F.count("*").alias("payments"), F.sum("amount").alias("total_amount"))
+    known = F.coalesce(F.col("method").isin(ALLOWED_METHODS), F.lit(False))
+    return totals.select("method", "status", known.alias("known_method"), "payments", "total_amount")
+
+
+PAYMENT_METHOD_TOTALS_SQL = """
+SELECT lower(trim(payment_method)) AS method, lower(trim(payment_status)) AS status,
+       coalesce(lower(trim(payment_method)) IN ('credit card', 'paypal', 'bank transfer'), false) AS known_method,
+       count(*) AS payments, sum(amount) AS total_amount
+FROM payments GROUP BY ALL
+"""
+
+
 def payment_order_reconciliation(spark: SparkSession, folder: str, tolerance: float = 0.005) -> DataFrame:
     """Per order: total, sum of completed payments and whether they agree within half a cent."""
     cols = _orders(spark, folder).columns

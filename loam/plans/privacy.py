@@ -81,6 +81,7 @@ WHERE NOT coalesce(created_at < TIMESTAMPTZ '2024-01-02 00:00:00+00' AND consent
 
 def subject_access_frame(requests: DataFrame, consents: DataFrame, key: bytes) -> DataFrame:
     """Answer access requests: found flag, consent, time and the data, decrypted where flagged."""
+    crypto.hide_keys(requests.sparkSession)
     access = requests.filter(request_kind() == "access").select("request_id", "user_id")
     store = consents.select("user_id", "data", "consent", "created_at", "encrypted", F.lit(True).alias("found"))
     joined = access.join(store, "user_id", "left")
@@ -216,24 +217,22 @@ def encrypt_frame(df: DataFrame, column: str, password: str, salt: bytes | None
     )
 
 
-def decrypt_frame(sealed: DataFrame, password: str, max_salts: int = 10000) -> DataFrame:
+def decrypt_frame(sealed: DataFrame, password: str) -> DataFrame:
     """Inverse of :func:`encrypt_frame`: adds ``data`` (NULL when decryption fails).
 
-    Each distinct salt (one per encryption run) needs one key derivation on
-    the driver; a table with more than ``max_salts`` salts is refused rather
-    than deriving keys row by row.
+    One key is derived per distinct salt (one per encryption run), on the executors,
+    and joined to the rows that it opens.
     """
     import base64
 
-    salts = [r[0] for r in sealed.select("salt").distinct().limit(max_salts + 1).collect()]
-    if len(salts) > max_salts:
-        raise ValueError("too many distinct salts")
+    @F.udf("binary")
+    def key_of(salt: str) -> bytes:
+        return crypto.derive_key(password, base64.b64decode(salt))
+
     crypto.hide_keys(sealed.sparkSession)
-    out = F.lit(None).cast("binary")
-    for s in salts:
-        key = crypto.derive_key(password, base64.b64decode(s))
-        out = F.when(F.col("salt") == F.lit(s), crypto.aes_cbc_decrypt(crypto.from_b64("ciphertext"), key)).otherwise(out)
-    return sealed.withColumn("data_bytes", out).withColumn("data", F.col("data_bytes").cast("string"))
+    keys = sealed.select("salt").where("salt IS NOT NULL").distinct().withColumn("__key", key_of("salt"))
+    opened = crypto.aes_cbc_decrypt(crypto.from_b64("ciphertext"), F.col("__key"))
+    return sealed.join(keys, "salt", "left").select(*sealed.columns, opened.alias("data_bytes")).withColumn("data", F.col("data_bytes").cast("string"))
 
 
 def encrypt_payloads(spark: SparkSession, folder: str) -> DataFrame:

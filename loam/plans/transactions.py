@@ -366,6 +366,32 @@ ENRICH_COUNTRY_REGION_SQL = "SELECT t.*, r.region FROM txn_records t LEFT JOIN (
 ) + ") AS r(country, region) ON t.country = r.country"
 
 
+def people_in_region(spark: SparkSession, folder: str, age: int = 30, region: str = "North America") -> DataFrame:
+    """People of at least an age who live in a region."""
+    countries = [country for country, of in COUNTRY_REGIONS if of == region]
+    return read_table(spark, folder, "people").where((F.col("age") >= age) & F.col("country").isin(countries))
+
+
+PEOPLE_IN_REGION_SQL = "SELECT * FROM people WHERE age >= 30 AND country IN ('USA', 'Canada', 'Mexico')"
+
+
+def people_country_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: its region, valid people (with a name and no negative age), their mean age, and how many are 30 or over."""
+    valid = read_table(spark, folder, "people").where("name IS NOT NULL AND (age IS NULL OR age >= 0)")
+    countries = valid.groupBy("country").agg(
+        F.count("*").alias("people"), F.avg("age").alias("average_age"), F.count_if(F.col("age") >= 30).alias("seniors"), F.count_if(F.col("age") < 30).alias("juniors"),
+    )
+    return countries.join(region_lookup(spark), "country", "left").select("country", "region", "people", "average_age", "seniors", "juniors")
+
+
+PEOPLE_COUNTRY_REPORT_SQL = """
+SELECT p.country, any_value(r.region) AS region, count(*) AS people, avg(age) AS average_age,
+       count(*) FILTER (age >= 30) AS seniors, count(*) FILTER (age < 30) AS juniors
+FROM people p LEFT JOIN (VALUES """ + ", ".join(f"('{c}', '{r}')" for c, r in COUNTRY_REGIONS) + """) r(country, region) USING (country)
+WHERE name IS NOT NULL AND (age IS NULL OR age >= 0) GROUP BY p.country
+"""
+
+
 def full_etl_frames(txn: DataFrame, readings: DataFrame, categories: DataFrame, as_of=RUN_AS_OF) -> dict[str, DataFrame]:
     """Both reports from one cleaned input: complete rows only, then each report's own cleaning."""
     from loam.plans.meters import daily_category_frame

@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     context = _context(spark)
     if not path and context is not None:
         path = context.getCheckpointDir()
+    if not path and context is not None and not context.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="loam-")
         spark.conf.set("spark.checkpoint.dir", path)
