@@ -71,82 +71,82 @@ def find_spans(text: Column, form: Column) -> Column:
     return F.aggregate(F.arrays_zip(between.alias("gap"), values.alias("value")), empty, place, lambda done: done["spans"])
 
 
-def _around(text: Column, span: Column) -> Column:
-    """The text next to a span, without the span and without words that are cut off."""
+def _beside(text: Column, span: Column) -> tuple[Column, Column]:
+    """The text before and after a span, as far as terms are related to it, without words that are cut off."""
     before = F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - REACH), F.least(F.lit(REACH), span["start"]))
     after = F.substring(text, span["end"] + 1, F.lit(REACH))
-    return F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit("\n"), F.regexp_replace(after, r"\S*$", ""))
+    return F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", "")
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``id_key``, ``text_key`` and ``spans`` of documents: kind, order, start, end, value, text around it."""
+    """``doc_id``, ``id_key``, ``text_key`` and ``spans`` of documents: order, start, end, kind, value, and the text ``before`` and ``after``."""
     rows = row_key(docs.select("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
     for kind, form in FORMS.items():
         rows = rows.withColumn(kind, F.when(F.col("text").rlike(form), find_spans(F.col("text"), F.lit(form))).otherwise(F.array().cast(FOUND)))
 
     def spans(order: int, kind: str) -> Column:
         kept = F.filter(kind, lambda s: valid(kind, s["value"]))
-        return F.transform(kept, lambda s: F.struct(
-            F.lit(order).alias("order"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"), _around(F.col("text"), s).alias("around"),
-        ))
+
+        def describe(s: Column) -> Column:
+            before, after = _beside(F.col("text"), s)
+            return F.struct(
+                F.lit(order).alias("order"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"),
+                s["value"].alias("value"), before.alias("before"), after.alias("after"),
+            )
+
+        return F.transform(kept, describe)
 
     return rows.select("doc_id", "id_key", "text_key", F.concat(*[spans(i, kind) for i, kind in enumerate(FORMS)]).alias("spans"))
 
 
-def terms(text: Column) -> Column:
-    """Distinct lower-cased terms of a text."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), f"[{NO_TERM}]+"), lambda t: F.length(t) >= 3))
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``term`` and ``n_term``, the number of documents that hold it, of all lower-cased terms of a corpus."""
+    terms = F.array_distinct(F.filter(F.split(F.lower("text"), f"[{NO_TERM}]+"), lambda t: F.length(t) >= 3))
+    return docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
 def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float, support: int) -> DataFrame:
-    """``term`` of all terms that disclose some entity to at least ``threshold`` (0 to 1).
+    """Terms beside an entity that disclose it to at least ``threshold`` (0 to 1).
 
-    Terms are related to entities near which they stand in ``support`` different
-    surroundings or more, so that copies of a text prove nothing. The disclosure is
-    1 - log p(entity | term) / log p(entity), from the number of different texts that
-    hold them.
+    A term is related to an entity once it stands beside it in ``support`` different
+    surroundings, so that copies of a text prove nothing. The disclosure is
+    1 - log p(entity | term) / log p(entity), from the number of documents that hold
+    them. Returns ``id_key``, ``text_key``, ``start``, ``end`` and ``value`` of every such term.
     """
-    near = entities.select("text_key", F.explode("spans").alias("span")).select("text_key", F.lower("span.value").alias("entity"), "span.around")
-    near = near.select("text_key", "entity", "around").distinct()
-    often = near.select("entity", "around").distinct().groupBy("entity").count().where(F.col("count") >= support).select("entity")
-    pairs = near.join(often, "entity", "left_semi").select("text_key", "entity", F.xxhash64("around").alias("place"), F.explode(terms(F.col("around"))).alias("term"))
-    related = pairs.groupBy("entity", "term").agg(F.countDistinct("text_key").alias("both"), F.countDistinct("place").alias("places"))
-    related = written(related.where(F.col("places") >= support).drop("places"), "related-terms")
-    if related.isEmpty():
-        return related.select("term")
-    entity_texts = near.groupBy("entity").agg(F.countDistinct("text_key").alias("n_entity"))
-    candidates = related.select("term").distinct()
-    held = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), F.explode(terms(F.col("text"))).alias("term"))
-    term_texts = held.join(candidates, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(docs.where("text IS NOT NULL").count())
-    share = 1 - F.log(F.col("both") / F.col("n_term")) / F.log(F.col("n_entity") / total)
-    scored = related.join(entity_texts, "entity").join(term_texts, "term").where(F.col("n_entity") < total)
-    return written(scored.where(share >= threshold).select("term").distinct(), "disclosing-terms")
+    form = F.lit(f"(?<!\\S)[^{NO_TERM}]{{3,}}(?=[.,;:!?)]*(?:\\s|$))")  # whole words: no parts of another entity
+    near = entities.select("id_key", "text_key", F.explode("spans").alias("span"))
+
+    def moved(side: str, start: Column) -> Column:
+        return F.transform(find_spans(F.col(f"span.{side}"), form), lambda t: F.struct((t["start"] + start).alias("start"), (t["end"] + start).alias("end"), t["value"]))
+
+    beside = F.concat(moved("before", F.col("span.start") - F.length("span.before")), moved("after", F.col("span.end")))
+    entity, place = F.lower("span.value").alias("entity"), F.xxhash64("span.before", "span.after").alias("place")
+    found = near.select("id_key", "text_key", entity, place, F.inline(beside)).withColumn("term", F.lower("value"))
+    found = written(found, "terms-beside-entities")
+    row = F.struct("id_key", "text_key")
+    related = found.groupBy("entity", "term").agg(F.countDistinct(row).alias("both"), F.countDistinct("place").alias("places")).where(F.col("places") >= support)
+    holders = found.groupBy("entity").agg(F.countDistinct(row).alias("n_entity"))
+    total = F.lit(max(2, docs.count()))
+    share = 1 - F.log(F.col("both") / F.col("n_term")) / F.log(F.col("n_entity") / (total + 1))
+    telling = related.join(holders, "entity").join(term_counts(docs), "term").where(share >= threshold).select("entity", "term")
+    return found.join(written(telling, "disclosing-terms"), ["entity", "term"], "left_semi").select("id_key", "text_key", "start", "end", "value").distinct()
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = 5) -> DataFrame:
     """Spans of personal data per document row: ``doc_id``, ``id_key``, ``text_key`` and ``spans``.
 
     Spans are sorted by kind (email, ip, card, phone, term) and start and have ``order``,
-    ``start``, ``end``, ``kind`` and ``value``. Spans of different kinds may overlap. NULL and
-    empty texts have none.
+    ``start``, ``end``, ``kind`` and ``value``. Terms are spans where they stand beside the
+    entity that they disclose. Spans of different kinds may overlap. NULL and empty texts
+    have none.
     """
     entities = written(find_entities(docs), "entities")
     plain = F.transform("spans", lambda s: F.struct(s["order"], s["start"], s["end"], s["kind"], s["value"]))
-    base = entities.select("doc_id", "id_key", "text_key", plain.alias("spans"))
-    telling = disclosing_terms(docs, entities, threshold, support)
-    if telling.isEmpty():
-        return base
     keys = ["id_key", "text_key"]
-    held = row_key(docs.select("doc_id", "text")).select(*keys, F.explode(terms(F.col("text"))).alias("term")).join(telling, "term", "left_semi")
-    forms = held.groupBy(*keys).agg(F.concat(F.lit(f"(?i)(?<![^{NO_TERM}])(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(f")(?![^{NO_TERM}])")).alias("form"))
-    texts = row_key(docs.select("doc_id", "text")).dropDuplicates(keys).join(written(forms, "term-forms"), keys)
-    more = F.transform(find_spans(F.col("text"), F.col("form")), lambda s: F.struct(
-        F.lit(len(FORMS)).alias("order"), s["start"].alias("start"), s["end"].alias("end"), F.lit(TERM).alias("kind"), s["value"].alias("value"),
-    ))
-    return base.join(texts.select(*keys, more.alias("more")), keys, "left").select(
-        "doc_id", *keys, F.concat("spans", F.coalesce("more", F.array().cast(base.schema["spans"].dataType))).alias("spans"),
-    )
+    span = F.struct(F.lit(len(FORMS)).alias("order"), "start", "end", F.lit(TERM).alias("kind"), "value")
+    terms = disclosing_terms(docs, entities, threshold, support).groupBy(*keys).agg(F.sort_array(F.collect_list(span)).alias("terms"))
+    joined = entities.select("doc_id", *keys, plain.alias("spans")).join(terms, keys, "left")
+    return joined.select("doc_id", *keys, F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:
