@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loam.operators.windows import neighbours_bucketed
+from loam.functions.times import as_timestamp
+from loam.operators.windows import neighbours_bucketed, neighbours_within
 
 MICROS = 1_000_000
 
@@ -42,6 +43,10 @@ class Grid:
     def last_index(self) -> int:
         return int((self.end - self.start).total_seconds()) // self.step_seconds
 
+    def sees(self, range_seconds: int) -> Column:
+        """Whether any step that looks back ``range_seconds`` can see a sample, by its ``ts``."""
+        return (F.col("ts") > as_timestamp(self.start - dt.timedelta(seconds=range_seconds))) & (F.col("ts") <= as_timestamp(self.end))
+
     def step_at(self, k: Column) -> Column:
         """Timestamp of step index ``k``."""
         return F.timestamp_micros(F.lit(self.start_us) + k.cast("long") * F.lit(self.step_us))
@@ -82,26 +87,32 @@ def samples(df: DataFrame, metrics: list[str] | None = None, where: Column | Non
     return out.dropDuplicates(["metric", "skey", "ts", "value"])
 
 
-def with_neighbours(s: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+def with_neighbours(s: DataFrame, reach_seconds: int | None = None) -> DataFrame:
     """Adds the previous and next sample of the same series (by time) and microsecond times.
 
-    Neighbours are found within (series, five-minute bucket) and stitched
-    across bucket edges, so no window ever holds a whole series.
+    With ``reach_seconds``, only neighbours that close are sure to be found,
+    which takes a single window; without it, neighbours are found at any
+    distance. Either way windows run over time buckets, never a whole series.
     """
     if "prev_us" in s.columns:
         return s
-    out = neighbours_bucketed(s, ["metric", "skey"], "ts", ["value"], bucket_seconds, tiebreak=["value"])
+    if reach_seconds is None:
+        out = neighbours_bucketed(s, ["metric", "skey"], "ts", ["value"], 300, tiebreak=["value"])
+    else:
+        out = neighbours_within(s, ["metric", "skey"], "ts", ["value"], reach_seconds, tiebreak=["value"])
     return out.drop("next_value")
 
 
-def series_table(s: DataFrame, path: str) -> DataFrame:
+def series_table(s: DataFrame, path: str, reach_seconds: int) -> DataFrame:
     """Write samples with their neighbours once, partitioned by metric, and read them back.
 
+    ``reach_seconds`` is the longest range that will be evaluated over them.
+
     Jobs that evaluate many expressions over the same samples (alert rules)
     then share one scan, one series window and one shuffle; each expression
     reads only its metric's partition.
     """
-    prepared = with_neighbours(s)
+    prepared = with_neighbours(s, reach_seconds)
     prepared.write.mode("errorifexists").partitionBy("metric").parquet(path)
     return s.sparkSession.read.schema(prepared.schema).parquet(path)
 
@@ -113,7 +124,7 @@ def instant(s: DataFrame, grid: Grid, lookback_seconds: int = 300) -> DataFrame:
     so each sample is exploded onto those steps and no aggregation is needed.
     Returns metric, labels, skey, step, sample_ts, value.
     """
-    n = with_neighbours(s)
+    n = with_neighbours(s, lookback_seconds)
     until = F.least(F.coalesce(F.col("next_us"), F.lit(2 ** 62)), F.col("ts_us") + lookback_seconds * MICROS)
     return n.select(
         "metric", "labels", "skey", F.col("ts").alias("sample_ts"), "value",
@@ -121,8 +132,8 @@ def instant(s: DataFrame, grid: Grid, lookback_seconds: int = 300) -> DataFrame:
     ).select("metric", "labels", "skey", grid.step_at(F.col("k")).alias("step"), "sample_ts", "value")
 
 
-def _pairs(s: DataFrame) -> DataFrame:
-    n = with_neighbours(s)
+def _pairs(s: DataFrame, range_seconds: int) -> DataFrame:
+    n = with_neighbours(s, range_seconds)
     reset = F.col("value") < F.col("prev_value")
     return n.filter(F.col("prev_us").isNotNull()).withColumn(
         "delta", F.when(reset, F.col("value")).otherwise(F.col("value") - F.col("prev_value"))
@@ -134,7 +145,7 @@ def range_pairs(s: DataFrame, grid: Grid, range_seconds: int = 300) -> DataFrame
 
     Both are in (t - range, t] exactly for t in [ts, prev_ts + range).
     """
-    p = _pairs(s)
+    p = _pairs(s, range_seconds)
     return p.select(
         "metric", "labels", "skey", "delta", "prev_us", "ts_us", "value", "prev_value",
         F.explode(grid.indices(F.col("ts_us"), F.col("prev_us") + range_seconds * MICROS)).alias("k"),
@@ -171,7 +182,7 @@ def irate(s: DataFrame, grid: Grid, range_seconds: int = 300) -> DataFrame:
     The pair (previous, last) is the last pair at steps in
     [ts, min(next sample, prev_ts + range)).
     """
-    p = _pairs(s)
+    p = _pairs(s, range_seconds)
     until = F.least(F.coalesce(F.col("next_us"), F.lit(2 ** 62)), F.col("prev_us") + range_seconds * MICROS)
     secs = (F.col("ts_us") - F.col("prev_us")) / float(MICROS)
     return p.select(
@@ -185,12 +196,12 @@ def changes(s: DataFrame, grid: Grid, range_seconds: int = 300) -> DataFrame:
 
     Every step with at least one sample has a row (a single sample gives 0).
     """
-    n = with_neighbours(s)
+    n = with_neighbours(s, range_seconds)
     present = n.select(
         "metric", "labels", "skey", F.lit(0).alias("changed"),
         F.explode(grid.indices(F.col("ts_us"), F.col("ts_us") + range_seconds * MICROS)).alias("k"),
     )
-    pairs = range_pairs(s, grid, range_seconds).select(
+    pairs = range_pairs(n, grid, range_seconds).select(
         "metric", "labels", "skey", (F.col("value") != F.col("prev_value")).cast("int").alias("changed"), "k"
     )
     both = present.unionByName(pairs)

@@ -1,10 +1,11 @@
-"""The one place where callers pass their own code: a computed column from a row function."""
+"""The one place where callers pass their own code: columns computed by their functions."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,20 @@ def apply_row_function(df: DataFrame, name: str, fn: Column | Callable[[pd.DataF
         return pd.Series(fn(rows), index=rows.index).astype("float64")
 
     return df.withColumn(name, computed(F.struct(*[F.col(c) for c in columns])))
+
+
+def map_rows(df: DataFrame, **functions: Callable[[dict], float | None]) -> DataFrame:
+    """Append double columns, each computed by a Python function of the whole row.
+
+    A function takes a dict of every column by name (NULL is ``None``) and
+    returns a number or ``None``. Rows reach Python in Arrow batches.
+    """
+
+    def column(fn: Callable[[dict], float | None]) -> Column:
+        @F.arrow_udf("double")
+        def computed(rows: pa.Array) -> pa.Array:
+            return pa.array([fn(row) for row in rows.to_pylist()], pa.float64())
+
+        return computed(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+
+    return df.withColumns({name: column(fn) for name, fn in functions.items()})

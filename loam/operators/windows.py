@@ -135,3 +135,21 @@ def neighbours_bucketed(df: DataFrame, key: list[str], time: str, carry: list[st
         cols.append(F.when(first_in_bucket, F.col(f"__before.v_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}"))
         cols.append(F.when(last_in_bucket, F.col(f"__after.v_{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}"))
     return joined.select(*cols)
+
+
+def neighbours_within(df: DataFrame, key: list[str], time: str, carry: list[str], reach_seconds: int,
+                      tiebreak: list[str] | None = None, bucket_seconds: int = 3600) -> DataFrame:
+    """Adds the previous and next row of the same key, found if at most ``reach_seconds`` away.
+
+    Same columns as :func:`neighbours_bucketed`, but from one read of the input
+    and one window: rows near the edge of a time bucket are also copied into
+    the bucket beyond it, where they only serve as neighbours. A neighbour
+    farther away may be missing.
+    """
+    bucket = lambda t: F.floor(t / F.lit(float(bucket_seconds) * 1_000_000)).cast("long")
+    t, reach = F.col("ts_us"), reach_seconds * 1_000_000
+    copies = df.withColumn("ts_us", F.unix_micros(F.col(time))).select("*", F.explode(F.sequence(bucket(t - reach), bucket(t + reach))).alias("__b"))
+    w = Window.partitionBy(*key, "__b").orderBy(F.col(time), *[F.col(c) for c in (tiebreak or [])])
+    found = {f"{side}_{name}": step(c).over(w) for c, name in [("ts_us", "us"), *[(c, c) for c in carry]]
+             for side, step in [("prev", F.lag), ("next", F.lead)]}
+    return copies.withColumns(found).where(F.col("__b") == bucket(t)).drop("__b")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loam.functions.numeric import nan_to_null, value_band
 from loam.functions.text import clean_string, unique_id
 from loam.functions.times import as_timestamp, parse_timestamp
+from loam.operators.cleaning import median_exact, most_frequent
 from loam.operators.relational import describe_column
 from loam.operators.windows import daily_running_peak, positions_within
 from loam.session import fresh_path, require_path
@@ -213,3 +214,21 @@ FROM (SELECT DISTINCT category FROM categories WHERE category IS NOT NULL)
 
 
 COMPACT_READINGS_SQL = "SELECT id, ts, value FROM readings"
+
+
+def impute_reading_values(spark: SparkSession, folder: str, constant: float = 0.0) -> DataFrame:
+    """Readings with missing values filled by the exact median, the most frequent value and a constant."""
+    readings = read_table(spark, folder, "readings").withColumn("value", nan_to_null("value"))
+    values = readings.select("value")
+    fills = {"median": median_exact(values, "value"), "most_frequent": most_frequent(values, ["value"])["value"], "constant": constant}
+    filled = [F.coalesce("value", F.lit(fill).cast("double")).alias(f"value_{name}") for name, fill in fills.items()]
+    return readings.select("id", "ts", *filled)
+
+
+IMPUTE_READING_VALUES_SQL = """
+WITH r AS (SELECT id, ts, CASE WHEN lower(CAST(value AS VARCHAR)) <> 'nan' THEN value END AS v FROM readings),
+m AS (SELECT v FROM r WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v LIMIT 1)
+SELECT id, ts, coalesce(v, (SELECT median(v) FROM r)) AS value_median, coalesce(v, (SELECT v FROM m)) AS value_most_frequent,
+       coalesce(v, 0) AS value_constant
+FROM r
+"""

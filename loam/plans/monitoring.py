@@ -8,6 +8,7 @@ scraped period) rather than parsed from a query language.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "metric_samples")
 
 
+def _seen(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples that the steps of the evaluated two hours look back on."""
+    return _samples(spark, folder).where(GRID.sees(RANGE))
+
+
 def metric_select(spark: SparkSession, folder: str) -> DataFrame:
     """Samples of http_requests_total with job 'app' and a 5xx status (whole-value regex)."""
     s = _samples(spark, folder)
@@ -49,7 +55,7 @@ WHERE metric = 'http_requests_total' AND coalesce(labels['job'], '') = 'app'
 
 def metric_instant(spark: SparkSession, folder: str) -> DataFrame:
     """The latest sample of every series at each minute, looking back five minutes."""
-    inst = mx.instant(mx.samples(_samples(spark, folder)), MINUTE_GRID, RANGE)
+    inst = mx.instant(mx.samples(_seen(spark, folder)), MINUTE_GRID, RANGE)
     return inst.select("step", "metric", "labels", "sample_ts", "value")
 
 
@@ -73,7 +79,7 @@ SELECT step, metric, labels, ts AS sample_ts, value FROM r WHERE rn = 1
 
 def metric_increase(spark: SparkSession, folder: str) -> DataFrame:
     """Reset-aware growth of HTTP request counters per series over five minutes, every 15 s."""
-    inc = mx.increase(mx.samples(_samples(spark, folder), ["http_requests_total"]), GRID, RANGE)
+    inc = mx.increase(mx.samples(_seen(spark, folder), ["http_requests_total"]), GRID, RANGE)
     return inc.select("step", "labels", "increase")
 
 
@@ -95,7 +101,7 @@ SELECT step, labels, sum(CASE WHEN value < pv THEN value ELSE value - pv END) AS
 
 def metric_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second growth of disk I/O time per series over five-minute ranges."""
-    r = mx.rate(mx.samples(_samples(spark, folder), ["node_disk_io_time_seconds_total"]), GRID, RANGE)
+    r = mx.rate(mx.samples(_seen(spark, folder), ["node_disk_io_time_seconds_total"]), GRID, RANGE)
     return r.select("step", "labels", "rate")
 
 
@@ -109,7 +115,7 @@ FROM j GROUP BY step, labels
 
 def idle_cpu(spark: SparkSession, folder: str) -> DataFrame:
     """Idle-mode CPU counters."""
-    return mx.samples(_samples(spark, folder), ["node_cpu_seconds_total"], F.col("labels")["mode"] == "idle")
+    return mx.samples(_seen(spark, folder), ["node_cpu_seconds_total"], F.col("labels")["mode"] == "idle")
 
 
 def metric_irate(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +133,7 @@ FROM r WHERE rn = 1
 
 def metric_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How often each target's up/down state changed in the last five minutes, every 15 s."""
-    ch = mx.changes(mx.samples(_samples(spark, folder), ["up"]), GRID, RANGE)
+    ch = mx.changes(mx.samples(_seen(spark, folder), ["up"]), GRID, RANGE)
     return ch.select("step", "labels", "changes")
 
 
@@ -142,7 +148,7 @@ FROM present LEFT JOIN c ON present.step = c.step AND present.labels = c.labels
 
 def metric_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Total, series count and mean of the latest queue lengths per job at each step."""
-    inst = mx.instant(mx.samples(_samples(spark, folder), ["queue_length"]), GRID, RANGE)
+    inst = mx.instant(mx.samples(_seen(spark, folder), ["queue_length"]), GRID, RANGE)
     agg = inst.groupBy("step", F.col("labels")["job"].alias("job")).agg(
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("series")
     )
@@ -159,7 +165,7 @@ FROM r WHERE rn = 1 GROUP BY step, labels['job']
 
 
 def _rates(spark: SparkSession, folder: str, metric: str, range_seconds: int = RANGE) -> DataFrame:
-    return mx.rate(mx.samples(_samples(spark, folder), [metric]), GRID, range_seconds)
+    return mx.rate(mx.samples(_seen(spark, folder), [metric]), GRID, range_seconds)
 
 
 def metric_combine(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +288,7 @@ def alert_rules(spark: SparkSession, folder: str) -> list[tuple[str, DataFrame,
     sides of a rule share no labels (error share, load per CPU), both sides
     are first aggregated per instance.
     """
-    src = mx.series_table(mx.samples(_samples(spark, folder), ALERT_METRICS), fresh_path(spark, "alert-series"))
+    src = mx.series_table(mx.samples(_seen(spark, folder), ALERT_METRICS), fresh_path(spark, "alert-series"), RANGE)
 
     def pick(metric, where=None):
         out = src.filter(F.col("metric") == metric)
@@ -446,3 +452,56 @@ SELECT labels['instance'] AS instance, pts AS gap_start, ts AS gap_end,
        CAST(round((epoch_us(ts) - epoch_us(pts)) / 15000000.0) - 1 AS BIGINT) AS missed_scrapes
 FROM p WHERE pts IS NOT NULL AND epoch_us(ts) - epoch_us(pts) > 30000000
 """
+
+
+def server_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel of the server overview at each step: CPU, memory, disk, network, temperature and latency."""
+
+    def latest(metric, where=None):
+        return mx.instant(mx.samples(_seen(spark, folder), [metric], where), GRID, RANGE)
+
+    def growth(metric):
+        return _rates(spark, folder, metric).withColumnRenamed("rate", "value")
+
+    used = lambda free: (100 - 100 * free).alias("value")
+    idle = mx.by_labels(mx.rate(idle_cpu(spark, folder), GRID, RANGE), "rate", ["instance"], "avg")
+    free = _ratio(latest("node_memory_MemAvailable_bytes"), latest("node_memory_MemTotal_bytes"), "value", "value")
+    no_labels = F.create_map().cast("map<string,string>").alias("labels")
+    panels = {
+        "cpu_usage": idle.select("step", "labels", used(F.col("value"))),
+        "memory_usage": free.select("step", "labels", used(F.col("value"))),
+        "disk_io": growth("node_disk_io_time_seconds_total"),
+        "network_receive": growth("node_network_receive_bytes_total"),
+        "network_transmit": growth("node_network_transmit_bytes_total"),
+        "temperature": mx.by_labels(latest("node_thermal_zone_temp", F.col("labels")["zone"] == "cpu"), "value", [], "avg"),
+        "request_latency": metric_quantile(spark, folder).select("step", no_labels, F.col("quantile").alias("value")),
+    }
+    rows = [df.where("value IS NOT NULL").select(F.lit(name).alias("panel"), "step", "labels", "value") for name, df in panels.items()]
+    return reduce(DataFrame.unionAll, rows)
+
+
+def _rates_sql(where: str) -> str:
+    return f"""WITH {_pairs_sql(where)}
+SELECT metric, step, labels, sum(CASE WHEN value < pv THEN value ELSE value - pv END)
+                             / (epoch_us(max(ts)) - epoch_us(min(pts))) * 1e6 AS value
+FROM j GROUP BY ALL"""
+
+
+_PLAIN_RATES = ["node_disk_io_time_seconds_total", "node_network_receive_bytes_total", "node_network_transmit_bytes_total"]
+
+SERVER_DASHBOARD_SQL = f"""
+WITH idle AS ({_rates_sql("metric = 'node_cpu_seconds_total' AND labels['mode'] = 'idle'")}),
+plain AS ({_rates_sql(f"metric IN {tuple(_PLAIN_RATES)}")}),
+latency AS ({METRIC_QUANTILE_SQL}),
+c AS ({_clean_sql("metric IN ('node_memory_MemAvailable_bytes', 'node_memory_MemTotal_bytes') OR metric = 'node_thermal_zone_temp' AND labels['zone'] = 'cpu'")}),
+r AS (SELECT g.step, c.*, row_number() OVER (PARTITION BY g.step, metric, labels ORDER BY ts DESC, value DESC) AS rn
+      FROM ({_steps_sql(15)}) g JOIN c ON c.ts > g.step - INTERVAL 5 MINUTE AND c.ts <= g.step),
+l AS (SELECT * FROM r WHERE rn = 1)
+SELECT 'cpu_usage' AS panel, step, MAP {{'instance': labels['instance']}} AS labels, 100 - 100 * avg(value) AS value FROM idle GROUP BY 2, 3
+UNION ALL SELECT 'memory_usage', a.step, a.labels, 100 - 100 * a.value / t.value FROM l a JOIN l t ON a.step = t.step AND a.labels = t.labels
+  WHERE a.metric = 'node_memory_MemAvailable_bytes' AND t.metric = 'node_memory_MemTotal_bytes' AND t.value <> 0
+UNION ALL SELECT CASE metric WHEN '{_PLAIN_RATES[0]}' THEN 'disk_io' WHEN '{_PLAIN_RATES[1]}' THEN 'network_receive' ELSE 'network_transmit' END,
+  step, labels, value FROM plain
+UNION ALL SELECT 'temperature', step, MAP {{}}, avg(value) FROM l WHERE metric = 'node_thermal_zone_temp' GROUP BY step
+UNION ALL SELECT 'request_latency', step, MAP {{}}, quantile FROM latency
+"""

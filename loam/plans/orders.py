@@ -7,6 +7,7 @@ Inputs are ``purchase_orders`` (with repeats, NULLs and skewed buyers),
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from loam.operators.relational import (
     schema_roles,
     table_totals,
 )
+from loam.operators.udf import map_rows
 from loam.session import fresh_path, shared_dir
 from loam.sources.files import scan_incremental
 from loam.sources.sinks import write_clustered, write_sharded
@@ -496,14 +498,13 @@ def convert_currency(orders: DataFrame, rates: DataFrame, amount: str = "total_a
     """Amount in US dollars using the rate valid for the currency at the row's time.
 
     ``rates`` holds (currency, valid_from, usd_per_unit); each rate is valid
-    until the next one of its currency (found with ``lead``). The rates table
-    is one row per currency and change, bounded by the calendar rather than
-    the data, so it is broadcast. No valid rate gives NULL.
+    until the next one of its currency (found with ``lead``). Currency codes
+    match in either case. No valid rate gives NULL.
     """
     w = Window.partitionBy("currency").orderBy("valid_from")
     ranges = rates.withColumn("valid_to", F.lead("valid_from").over(w))
     o = orders.alias("o")
-    r = F.broadcast(ranges).alias("r")
+    r = ranges.alias("r")
     cond = (
         (F.upper(F.col(f"o.{currency}")) == F.col("r.currency"))
         & (F.col(f"o.{at}") >= F.col("r.valid_from"))
@@ -513,6 +514,73 @@ def convert_currency(orders: DataFrame, rates: DataFrame, amount: str = "total_a
     return joined.select("o.*", (F.col(f"o.{amount}") * F.col("r.usd_per_unit")).alias("amount_usd"))
 
 
+def convert_order_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's total in US dollars at the rate of its UTC order date."""
+    converted = convert_currency(_orders(spark, folder), read_table(spark, folder, "exchange_rates"))
+    return converted.select("order_id", "currency", "order_date", "total_amount", "amount_usd")
+
+
+_RATE_PERIODS_SQL = "SELECT *, lead(valid_from) OVER (PARTITION BY currency ORDER BY valid_from) AS valid_to FROM exchange_rates"
+
+
+def _rate_on_sql(currency: str, at: str) -> str:
+    return f"upper({currency}) = r.currency AND CAST({at} AS DATE) >= r.valid_from AND (r.valid_to IS NULL OR CAST({at} AS DATE) < r.valid_to)"
+
+
+CONVERT_ORDER_CURRENCY_SQL = f"""
+WITH r AS ({_RATE_PERIODS_SQL})
+SELECT o.order_id, o.currency, o.order_date, o.total_amount, o.total_amount * r.usd_per_unit AS amount_usd
+FROM purchase_orders o LEFT JOIN r ON {_rate_on_sql('o.currency', 'o.order_date')}
+"""
+
+
+def product_revenue_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue in US dollars per product, from completed payments at the rate of the payment's UTC date."""
+    orders = _orders(spark, folder).distinct().select("order_id", "product_id", "currency")
+    paid = read_table(spark, folder, "payments").where("payment_status = 'completed' AND amount IS NOT NULL")
+    pairs = paid.select("order_id", "payment_date", "amount").join(orders, "order_id")
+    usd = convert_currency(pairs, read_table(spark, folder, "exchange_rates"), "amount", at="payment_date")
+    return usd.groupBy("product_id").agg(
+        F.count("*").alias("payments"), F.count_if(F.col("amount_usd").isNull()).alias("unconverted"),
+        F.sum("amount_usd").alias("revenue_usd"), F.avg("amount_usd").alias("average_usd"),
+    )
+
+
+PRODUCT_REVENUE_USD_SQL = f"""
+WITH r AS ({_RATE_PERIODS_SQL}), o AS (SELECT DISTINCT * FROM purchase_orders),
+u AS (SELECT o.product_id, p.amount * r.usd_per_unit AS usd
+      FROM payments p JOIN o ON p.order_id = o.order_id LEFT JOIN r ON {_rate_on_sql('o.currency', 'p.payment_date')}
+      WHERE p.payment_status = 'completed' AND p.amount IS NOT NULL)
+SELECT product_id, count(*) AS payments, count(*) - count(usd) AS unconverted, sum(usd) AS revenue_usd, avg(usd) AS average_usd
+FROM u GROUP BY product_id
+"""
+
+
+def product_of(first: str, second: str) -> Callable[[dict], float | None]:
+    """A row function: the product of two columns, 0 if the row lacks one of them, nothing for NULL and NaN."""
+
+    def product(row: dict) -> float | None:
+        if first not in row or second not in row:
+            return 0.0
+        a, b = row[first], row[second]
+        return None if a is None or b is None or a != a or b != b else float(a) * float(b)
+
+    return product
+
+
+def custom_order_column(spark: SparkSession, folder: str, computed=product_of("quantity", "total_amount"),
+                        absent=product_of("quantity", "discount")) -> DataFrame:
+    """Orders with two columns that the caller's own row functions compute."""
+    return map_rows(_orders(spark, folder), computed_column=computed, absent_column=absent)
+
+
+CUSTOM_ORDER_COLUMN_SQL = """
+SELECT *, CASE WHEN lower(CAST(total_amount AS VARCHAR)) <> 'nan' THEN quantity * total_amount END AS computed_column,
+       CAST(0 AS DOUBLE) AS absent_column
+FROM purchase_orders
+"""
+
+
 #: Payment methods that the order system allows.
 ALLOWED_METHODS = ["credit card", "paypal", "bank transfer"]
 

@@ -5,10 +5,12 @@ Paths may be local, HDFS or object-store URIs; only the scheme differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loam.functions.numeric import decimal_text
+
 FORMATS = ("parquet", "csv", "json", "orc", "text", "avro")
 
 
@@ -30,9 +32,25 @@ def scan_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType |
     return reader.load(path)
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Header CSV under a declared schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+#: How CSV files are written and read so that every text survives: blanks, quotes, commas and line breaks.
+CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Header CSV under a declared schema.
+
+    An empty field, or one that can't be read as its type, gets its column's
+    default (NULL if it has none); the row's other fields are untouched.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    raw = spark.read.schema(texts).options(**CSV_TEXT, multiLine=True).csv(path)
+
+    def typed(f: T.StructField) -> Column:
+        field = F.nullif(F.col(f"`{f.name}`"), F.lit(""))
+        value = decimal_text(field) if isinstance(f.dataType, T.DoubleType) else field.try_cast(f.dataType)
+        return F.coalesce(value, F.lit((defaults or {}).get(f.name)).cast(f.dataType)).alias(f.name)
+
+    return raw.select(*[typed(f) for f in schema])
 
 
 def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:

@@ -48,6 +48,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("payment_date", TS), ("amount", D),
     ),
     "metric_samples": _schema(("metric", S), ("labels", LABELS), ("ts", TS), ("value", D)),
+    "exchange_rates": _schema(("currency", S), ("valid_from", T.DateType()), ("usd_per_unit", D)),
     "people": _schema(("id", L), ("name", S), ("age", I), ("country", S)),
     "scores": _schema(("name", S), ("ts", S), ("score", L)),
     "log_lines": _schema(("ts", TS), ("tag", S), ("log", S)),

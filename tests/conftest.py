@@ -16,7 +16,7 @@ from loam.session import use_utc
 
 TABLES = [
     "readings", "categories", "txn_records", "messages", "consents", "privacy_requests", "row_changes",
-    "accounts", "purchase_orders", "payments", "metric_samples", "log_lines", "people", "scores",
+    "accounts", "purchase_orders", "payments", "metric_samples", "log_lines", "people", "scores", "exchange_rates",
 ]
 
 
