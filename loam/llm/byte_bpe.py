@@ -29,7 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 #: Encoded pieces that one Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 300_000
+
 
 class PrefixEncoder:
     """Encodes byte strings with a rank table: single bytes first, then merges in rank order."""
@@ -38,6 +39,15 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
         self.longest = max(map(len, self.tokens))
+        # Tokens by their bytes: each byte leads to the token that ends there, if any, and to the bytes that may follow.
+        self.by_byte: dict[int, list] = {}
+        for token, rank in ranks.items():
+            follow = self.by_byte
+            for byte in token:
+                entry = follow.setdefault(byte, [None, {}])
+                follow = entry[1]
+            entry[0] = rank
+        self.apart = lru_cache(maxsize=1 << 17)(self.stay_apart)
         # The two tokens whose merge made each token; none for single bytes.
         self.left: list[int | None] = [None] * len(self.tokens)
         self.right: list[int | None] = [None] * len(self.tokens)
@@ -72,13 +82,18 @@ class PrefixEncoder:
 
     def extend(self, last: list[int], data: bytes) -> list[int]:
         """Fill in the last token of every prefix of ``data`` that ``last`` doesn't cover yet."""
-        ranks, longest = self.ranks, self.longest
-        for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(data[start:end])
-                if token is not None and (not start or self.stay_apart(last[start - 1], token)):
-                    last.append(token)
+        known, apart = len(last), self.apart
+        last += [None] * (len(data) - known)
+        for start in range(max(0, known + 1 - self.longest), len(data)):
+            before, follow, end = last[start - 1] if start else None, self.by_byte, start
+            for byte in data[start : start + self.longest]:
+                entry = follow.get(byte)
+                if entry is None:
                     break
+                token, follow = entry
+                if token is not None and last[end] is None and (before is None or apart(before, token)):
+                    last[end] = token
+                end += 1
         return last
 
     def replace(self, last: list[int], data: bytes, start: int, stop: int, new: bytes) -> tuple[list[int], bytes]:
