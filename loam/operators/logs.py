@@ -6,6 +6,10 @@ objects, system records syslog lines without a year.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,43 +92,22 @@ def parse_syslog(df: DataFrame, column: str = "log", year: int = 2024) -> DataFr
 
 
 def route_records(df: DataFrame, routes: list[tuple[str, str, str]]) -> DataFrame:
-    """One output row per matching (record, route).
+    """One output row per matching (record, route), from a single scan.
 
     ``routes`` holds (tag prefix, route name, destination template); the
     template may use ``{tag}`` and ``{date}`` (UTC yyyyMMdd). Unmatched and
     NULL tags are not routed.
     """
-    day = F.to_date("ts")
-    parts = []
-    for prefix, name, template in routes:
-        dest = F.lit(template)
-        if "{tag}" in template or "{date}" in template:
-            pieces = []
-            rest = template
-            while rest:
-                i_tag, i_date = rest.find("{tag}"), rest.find("{date}")
-                nxt = min([i for i in (i_tag, i_date) if i >= 0], default=-1)
-                if nxt < 0:
-                    pieces.append(F.lit(rest))
-                    break
-                if nxt > 0:
-                    pieces.append(F.lit(rest[:nxt]))
-                if nxt == i_tag:
-                    pieces.append(F.col("tag"))
-                    rest = rest[nxt + 5:]
-                else:
-                    pieces.append(F.date_format("ts", "yyyyMMdd"))
-                    rest = rest[nxt + 6:]
-            dest = F.concat(*pieces)
-        parts.append(
-            df.filter(F.col("tag").startswith(prefix)).select(
-                "ts", "tag", F.lit(name).alias("route"), dest.alias("destination"), day.alias("date")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fields = {"{tag}": F.col("tag"), "{date}": F.date_format("ts", "yyyyMMdd")}
+
+    def route(name: str, template: str) -> Column:
+        pieces = re.split(r"(\{tag\}|\{date\})", template)
+        return F.struct(F.lit(name).alias("route"), F.concat(*[fields.get(p, F.lit(p)) for p in pieces]).alias("destination"))
+
+    matches = [(F.col("tag").startswith(prefix), route(name, template)) for prefix, name, template in routes]
+    routed = df.filter(reduce(or_, [fits for fits, _ in matches]))
+    found = F.array_compact(F.array(*[F.when(fits, target) for fits, target in matches]))
+    return routed.select("ts", "tag", F.inline(found), F.to_date("ts").alias("date"))
 
 
 def unit_fraction(c) -> Column:

@@ -19,7 +19,7 @@ from loam.functions.times import as_timestamp, parse_timestamp
 from loam.operators.cleaning import median_exact, most_frequent
 from loam.operators.relational import describe_column
 from loam.operators.windows import daily_running_peak, positions_within
-from loam.session import fresh_path, require_path
+from loam.session import TARGET_PARTITION_BYTES, folder_bytes, fresh_path, require_path, table_path
 from loam.sources.sinks import write_parquet
 from loam.sources.tables import read_table
 
@@ -195,8 +195,9 @@ def compact_table(df: DataFrame, path: str, files: int = 1, codec: str = "gzip")
 
 
 def compact_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings rewritten as one gzip Parquet file at a fresh path, read back."""
-    return compact_table(read_table(spark, folder, "readings"), fresh_path(spark, "readings-compacted"))
+    """Readings rewritten as few gzip Parquet files (one per 128 MB) at a fresh path, read back."""
+    files = -(-folder_bytes(spark, table_path(folder, "readings")) // TARGET_PARTITION_BYTES)
+    return compact_table(read_table(spark, folder, "readings"), fresh_path(spark, "readings-compacted"), max(1, files))
 
 
 def clean_category_names(spark: SparkSession, folder: str) -> DataFrame:

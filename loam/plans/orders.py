@@ -23,8 +23,8 @@ from loam.operators.relational import (
     table_totals,
 )
 from loam.operators.udf import map_rows
-from loam.session import fresh_path, shared_dir
-from loam.sources.files import scan_incremental
+from loam.session import fresh_path
+from loam.sources.files import newer_than, scan_incremental
 from loam.sources.sinks import write_clustered, write_sharded
 from loam.sources.tables import read_table
 
@@ -215,12 +215,14 @@ def feature_prep_frame(orders: DataFrame, z_threshold: float = 3.0, corr_thresho
     filtered by z-score and standardized; categorical feature columns
     (status, currency) are imputed with their mode and one-hot encoded; the
     remaining columns pass through. Correlated numeric columns are dropped
-    last. The deduplicated rows are checkpointed once, so the statistic
-    passes that follow read them instead of repeating the shuffle.
+    last. The deduplicated rows are written once as Parquet, so the statistic
+    passes that follow read only their own columns instead of repeating the shuffle.
     """
     roles = schema_roles(orders.schema)
     numeric = [c for c in orders.columns if roles[c] == "numeric"]
-    df = orders.distinct().checkpoint(eager=True)
+    path = fresh_path(orders.sparkSession, "distinct-orders")
+    orders.distinct().write.parquet(path)
+    df = orders.sparkSession.read.schema(orders.schema).parquet(path)
     df = cleaning.impute_mean(df, numeric)
     df = cleaning.impute_mode(df, CATEGORICAL)
     df = cleaning.zscore_filter(df, numeric, z_threshold)
@@ -231,7 +233,6 @@ def feature_prep_frame(orders: DataFrame, z_threshold: float = 3.0, corr_thresho
 
 def feature_prep(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared feature table of the order data."""
-    shared_dir(spark)
     return feature_prep_frame(_orders(spark, folder))
 
 
@@ -442,8 +443,7 @@ ORDER_MARK = dt.datetime(2024, 3, 1)
 
 def incremental_order_load(spark: SparkSession, folder: str, mark=ORDER_MARK) -> DataFrame:
     """Orders strictly newer than the stored high-water mark."""
-    fresh, _ = scan_incremental(_orders(spark, folder), "order_date", mark)
-    return fresh
+    return newer_than(_orders(spark, folder), "order_date", mark)
 
 
 INCREMENTAL_ORDER_LOAD_SQL = "SELECT * FROM purchase_orders WHERE order_date > TIMESTAMPTZ '2024-03-01 00:00:00+00'"

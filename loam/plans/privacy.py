@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.functions import crypto
@@ -205,8 +205,8 @@ FROM (SELECT DISTINCT user_id FROM privacy_requests) u LEFT JOIN consents c ON u
 """
 
 
-def encrypt_frame(df: DataFrame, column: str, password: str, salt: bytes | None = None) -> DataFrame:
-    """AES-256-CBC ciphertext (IV first, base64) under a PBKDF2 key, with the salt stored alongside."""
+def encrypt_frame(df: DataFrame, column: str, password: str, salt: bytes | None = None, *more: Column) -> DataFrame:
+    """AES-256-CBC ciphertext (IV first, base64) under a PBKDF2 key, with the salt and ``more`` columns alongside."""
     salt = salt or crypto.new_salt()
     key = crypto.derive_key(password, salt)
     crypto.hide_keys(df.sparkSession)
@@ -214,6 +214,7 @@ def encrypt_frame(df: DataFrame, column: str, password: str, salt: bytes | None
         "user_id",
         crypto.b64(crypto.aes_cbc_encrypt(column, key)).alias("ciphertext"),
         crypto.b64(F.lit(salt)).alias("salt"),
+        *more,
     )
 
 
@@ -261,10 +262,7 @@ def hmac_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def seal_frame(df: DataFrame, password: str, signing_key: bytes, salt: bytes | None = None) -> DataFrame:
     """Ciphertext, salt and an HMAC of the plaintext, to be written together."""
-    sealed = encrypt_frame(df, "data", password, salt)
-    crypto.hide_keys(df.sparkSession)
-    sigs = df.select("user_id", crypto.hmac_sign("data", signing_key).alias("signature"))
-    return sealed.join(sigs, "user_id")
+    return encrypt_frame(df, "data", password, salt, crypto.hmac_sign("data", signing_key).alias("signature"))
 
 
 def unseal_frame(sealed: DataFrame, password: str, signing_key: bytes) -> DataFrame:

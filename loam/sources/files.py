@@ -110,15 +110,22 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_incremental(df: DataFrame, time_col: str, mark) -> tuple[DataFrame, object]:
-    """Rows strictly newer than ``mark`` and the next mark (largest time read, else ``mark``).
+def newer_than(df: DataFrame, time_col: str, mark) -> DataFrame:
+    """Rows strictly newer than ``mark``.
 
     The filter is a plain comparison, so it reaches the Parquet scan as a
     pushed filter and skips row groups older than the mark.
     """
-    from loam.functions.times import as_timestamp, utc_from_micros
+    from loam.functions.times import as_timestamp
+
+    return df.filter(F.col(time_col) > as_timestamp(mark))
+
+
+def scan_incremental(df: DataFrame, time_col: str, mark) -> tuple[DataFrame, object]:
+    """Rows strictly newer than ``mark`` and the next mark (largest time read, else ``mark``)."""
+    from loam.functions.times import utc_from_micros
 
-    fresh = df.filter(F.col(time_col) > as_timestamp(mark))
+    fresh = newer_than(df, time_col, mark)
     row = fresh.agg(F.unix_micros(F.max(time_col)).alias("m")).first()
     return fresh, (utc_from_micros(row["m"]) if row and row["m"] is not None else mark)
 

@@ -237,6 +237,29 @@ def test_timed_trigger_processes_landed_files(spark, tmp_path):
     assert "hello" in seen and "caf" in seen
 
 
+def test_a_job_keeps_running_with_an_interval(spark, tmp_path):
+    _land(_chat(spark), str(tmp_path / "src"), [[0, 1], [5, 6]])
+    stream = file_stream(spark, str(tmp_path / "src") + "/*", SCHEMAS["messages"], max_files=1)
+    query = jobs.run_running_word_counts(stream, str(tmp_path / "u"), str(tmp_path / "topic"), str(tmp_path / "c"), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert {r.word: r["count"] for r in jobs.latest_counts(spark.read.parquet(str(tmp_path / "u"))).collect()}["hello"] == 3
+
+
+def test_top_words_cover_the_newest_periods(spark, tmp_path):
+    _land(_chat(spark), str(tmp_path / "src"), [[0], [1], [5, 6]])
+    stream = file_stream(spark, str(tmp_path / "src") + "/*", SCHEMAS["messages"], max_files=1)
+    jobs.run_top_words(stream, str(tmp_path / "s"), str(tmp_path / "t"), str(tmp_path / "c"))
+    ranked = current_rows(spark, str(tmp_path / "t"), ["period_end", "rank"]).collect()
+    # Windows ending after 10, 20 and 30 s hold a word twice or more; the last of them counts until 80 s.
+    assert {r.period_end for r in ranked} == {T0 + dt.timedelta(seconds=s) for s in (20, 40, 60, 80)}
+    last = [(r["rank"], r.word, r["count"]) for r in ranked if r.period_end == T0 + dt.timedelta(seconds=80)]
+    assert sorted(last) == [(1, "HELLO", 3), (2, "WORLD", 2)]
+
+
 def test_every_increment_of_running_counts(spark, tmp_path):
     df = _chat(spark)
     _land(df, str(tmp_path / "src"), [[0, 1], [5, 6]])
