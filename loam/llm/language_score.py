@@ -23,10 +23,12 @@ from loam.llm.corpus import held_out, lower_ascii, read_table, words, written
 ORDER = 5
 #: Symbols are the 256 bytes and the border of a text; each takes nine bits of a code.
 BORDER, BITS = 256, 9
-#: Byte strings seen less than once in so many bytes aren't kept, which bounds the trie to
-#: this many nodes per context length whatever the size of the corpus. Words as frequent as
-#: that are likewise at most this many and are held in memory; others are joined.
+#: Words seen at least once in so many are at most this many and are held in memory; others are joined.
 RARITY = 1_000_000
+#: Distinct byte strings that are evaluated together, on average.
+STRINGS = 200_000
+#: Bytes of text that are scored together, with the values of just the strings in them.
+PART = 1 << 23
 #: Positions of a text that are coded at a time.
 SLICE = 1 << 20
 
@@ -49,7 +51,7 @@ def _low(order: int) -> int:
 
 
 def count_strings(texts: DataFrame) -> DataFrame:
-    """``code`` and ``n`` for every string of ``ORDER`` + 1 symbols in the texts."""
+    """``code`` and ``n`` for the strings of ``ORDER`` + 1 symbols in the texts; one string can have several rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -69,47 +71,44 @@ def count_strings(texts: DataFrame) -> DataFrame:
         if held:
             yield rows()
 
-    return texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "code long, n long")
 
 
 class ByteModel:
     """The trie as sorted arrays per context length, with all logarithms (base 10) taken beforehand.
 
-    The chance of leaving a context for the next shorter one is the share of the
-    occurrences after it that aren't kept, plus one for each kind of symbol that is.
+    The chance of leaving a context for the next shorter one is that of one more occurrence
+    for each kind of symbol seen after it.
     """
 
-    def __init__(self, order: np.ndarray, code: np.ndarray, n: np.ndarray, total: np.ndarray):
-        """Kept strings with their counts and those of their contexts."""
+    def __init__(self, code: np.ndarray, n: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None):
+        """Strings with their counts. Where these are only the strings of some contexts, ``pairs`` has all pairs of symbols."""
         self.levels = []
         for k in range(ORDER + 1):
-            own = order == k
-            sort = np.argsort(code[own])
-            nodes, count = code[own][sort], n[own][sort]
+            own, own_n = pairs if pairs and k < 2 else (code, n)
+            nodes, place = np.unique(own & _low(k), return_inverse=True)
+            count = np.bincount(place, own_n, len(nodes))
             context, first, kinds = np.unique(nodes >> BITS, return_index=True, return_counts=True)
-            held = np.add.reduceat(count, first) if len(first) else np.zeros(0)
-            level = {"nodes": nodes, "count": np.log10(count), "context": context, "kinds": kinds, "raw": count, "held": held, "n": total[own][sort][first]}
-            size = level["n"] + kinds
+            total = np.add.reduceat(count, first) if len(first) else np.zeros(0)
+            level = {"nodes": nodes, "count": np.log10(count), "context": context, "kinds": kinds, "raw": count, "n": total}
+            size = total + kinds
             level["start"] = level["count"] - np.repeat(np.log10(size), kinds)
-            level["leave"] = np.log10((size - held) / size)
+            level["leave"] = np.log10(kinds / size)
             if k and len(nodes):
                 # What the next shorter context still offers once this one's symbols are excluded.
                 shorter = self.levels[k - 1]
                 same = np.add.reduceat(shorter["raw"][np.searchsorted(shorter["nodes"], nodes & _low(k - 1))], first)
                 parent = np.searchsorted(shorter["context"], context & _low(k - 2) if k > 1 else context * 0)
-                rest = shorter["n"][parent] - same + shorter["kinds"][parent] - kinds
-                left = rest - (shorter["held"][parent] - same)
-                level["rest"] = np.log10(np.maximum(rest, 1))
+                left = shorter["kinds"][parent] - kinds
+                level["rest"] = np.log10(np.maximum(shorter["n"][parent] - same + left, 1))
                 level["pass"] = np.where(left > 0, np.log10(np.maximum(left, 1)) - level["rest"], 0.0)
             self.levels.append(level)
         self.unseen = -np.log10(max(1, BORDER + 1 - len(self.levels[0]["nodes"])))
 
-    def score(self, text: bytes) -> float:
-        """Log10 probability of a text, its end included."""
-        return float(sum(self._score(part) for part in codes(text)))
-
-    def _score(self, code: np.ndarray) -> float:
-        total = 0.0
+    def values(self, code: np.ndarray) -> np.ndarray:
+        """Log10 probability of the last symbol of each string after the others."""
+        total = np.zeros(len(code))
+        open_ = np.arange(len(code))  # strings whose last symbol isn't found yet
         entered = np.zeros(len(code), bool)  # whether a longer context was known and escaped from
         rest, leave = np.zeros(len(code)), np.zeros(len(code))
         for k in range(ORDER, -1, -1):
@@ -119,30 +118,61 @@ class ByteModel:
             now = code & _low(k)
             at = np.minimum(np.searchsorted(level["nodes"], now), len(level["nodes"]) - 1)
             hit = level["nodes"][at] == now
-            total += np.where(entered[hit], level["count"][at[hit]] - rest[hit], level["start"][at[hit]]).sum()
-            code, entered, rest, leave = code[~hit], entered[~hit], rest[~hit], leave[~hit]
-            if not len(code):
-                return total
+            total[open_[hit]] += np.where(entered[hit], level["count"][at[hit]] - rest[hit], level["start"][at[hit]])
+            code, open_, entered, rest, leave = code[~hit], open_[~hit], entered[~hit], rest[~hit], leave[~hit]
             context = (code & _low(k)) >> BITS
             at = np.minimum(np.searchsorted(level["context"], context), len(level["context"]) - 1)
             known = level["context"][at] == context
-            total += np.where(entered, leave, level["leave"][at])[known].sum()
+            total[open_] += np.where(known, np.where(entered, leave, level["leave"][at]), 0.0)
             entered = entered | known
             if k:
                 rest, leave = np.where(known, level["rest"][at], rest), np.where(known, level["pass"][at], leave)
-        return total + self.unseen * len(code)
+        total[open_] += self.unseen
+        return total
 
 
-def learn_bytes(texts: DataFrame) -> ByteModel:
-    """Count all byte strings of the texts and keep those that aren't rare, at every context length."""
-    counts = written(count_strings(texts), "byte-strings")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    ends = F.array(*[F.struct(F.lit(k).alias("order"), F.col("code").bitwiseAND(F.lit(_low(k))).alias("code"), "n") for k in range(ORDER + 1)])
-    nodes = counts.select(F.inline(ends)).groupBy("order", "code").agg(F.sum("n").alias("n"))
-    nodes = written(nodes.withColumn("context", F.shiftright("code", BITS)), "trie")
-    contexts = nodes.groupBy("order", "context").agg(F.sum("n").alias("total")).where(F.col("total") * RARITY >= total)
-    kept = nodes.where(F.col("n") * RARITY >= total).join(contexts, ["order", "context"]).toArrow()  # at most RARITY rows for each order
-    return ByteModel(*(kept[c].to_numpy() for c in ("order", "code", "n", "total")))
+def in_parts(docs: DataFrame) -> DataFrame:
+    """Documents with the ``part`` they are scored in; one row of each part has its distinct strings as ``codes``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, held, size = 0, [], 0
+            for i, text in enumerate(batch.column("text")):
+                for found in codes((text.as_py() or "").encode()):
+                    held.append(found)
+                    size += len(found)
+                if size >= PART or i + 1 == batch.num_rows:
+                    rows, own = batch.slice(start, i + 1 - start), np.unique(np.concatenate(held))
+                    part = pa.array(np.full(rows.num_rows, batch.column("part")[i].as_py()))
+                    ends = pa.array(np.r_[np.zeros(rows.num_rows, "i4"), len(own)].astype("i4"))
+                    yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text"), part, pa.ListArray.from_arrays(ends, pa.array(own))], ["doc_id", "text", "part", "codes"])
+                    start, held, size = i + 1, [], 0
+
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("part"))
+    return rows.mapInArrow(split, T.StructType([*docs.select("doc_id", "text").schema, *T._parse_datatype_string("part long, codes array<long>")]))
+
+
+def string_values(counts: DataFrame) -> DataFrame:
+    """``code`` and ``value``, its log10 probability, of all strings; those with a count of 0 aren't learned from.
+
+    Strings whose contexts end in the same two symbols are evaluated together, as all
+    longer contexts of a string are among them. Shorter ones need only the pairs of symbols.
+    """
+    strings = written(counts.groupBy("code").agg(F.sum("n").alias("n")), "byte-strings")
+    pairs = strings.where("n > 0").groupBy(F.col("code").bitwiseAND(F.lit(_low(1))).alias("code")).agg(F.sum("n").alias("n")).toArrow()  # at most 257 * 257 rows
+    shared = counts.sparkSession.sparkContext.broadcast((pairs["code"].to_numpy(), pairs["n"].to_numpy()))
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b.column("code").to_numpy(), b.column("n").to_numpy()) for b in batches]
+        if held:
+            code, n = map(np.concatenate, zip(*held))
+            model = ByteModel(code[n > 0], n[n > 0], shared.value)
+            for at in range(0, len(code), SLICE):
+                some = code[at : at + SLICE]
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(model.values(some))], ["code", "value"])
+
+    context = F.shiftright("code", BITS).bitwiseAND(F.lit(_low(1)))
+    return strings.repartition(strings.count() // STRINGS + 1, context).mapInArrow(evaluate, "code long, value double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -161,25 +191,32 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     common = F.col("n") * RARITY >= total
     frequent = vocabulary.where(common).toArrow()  # at most RARITY rows
     known = {w.encode(): float(x) for w, x in zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 0.1))}
-    shared = docs.sparkSession.sparkContext.broadcast((known, learn_bytes(texts)))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    parts = written(in_parts(docs), "text-parts")
+    asked = parts.select(F.col("part").alias("in_part"), F.explode("codes").alias("code"))
+    values = asked.join(string_values(count_strings(texts).union(asked.select("code", F.lit(0).cast("long")))), "code")
     end_score = float(np.log10(ends + 0.1))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_words, model = shared.value
-        for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                data = (text.as_py() or "").encode()
-                tokens = data.lower().split()
-                found = [common_words.get(t) for t in tokens]
-                rare = [xxhash.xxh64_intdigest(t, 42) for t, x in zip(tokens, found) if x is None]
-                rows.append((len(tokens) + 1, sum(x for x in found if x is not None), np.array(rare, "u8").view("i8"), model.score(data)))
-            count, base, rare, value = zip(*rows) if rows else ((), (), (), ())
-            columns = [batch.column("doc_id"), pa.array(count, pa.int64()), pa.array(base, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(value, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "base", "rare", "score"])
+    def score(rows: pa.Table, strings: pa.Table) -> pa.Table:
+        common_words = shared.value
+        code, value = strings["code"].to_numpy(), strings["value"].to_numpy()
+        order = np.argsort(code)
+        code, value = code[order], value[order]
+        found_rows = []
+        for text in rows["text"]:
+            data = (text.as_py() or "").encode()
+            tokens = data.lower().split()
+            found = [common_words.get(t) for t in tokens]
+            rare = [xxhash.xxh64_intdigest(t, 42) for t, x in zip(tokens, found) if x is None]
+            likely = float(sum(value[np.searchsorted(code, some)].sum() for some in codes(data)))
+            found_rows.append((len(tokens) + 1, sum(x for x in found if x is not None), np.array(rare, "u8").view("i8"), likely))
+        count, base, rare, likely = zip(*found_rows) if found_rows else ((), (), (), ())
+        columns = [rows["doc_id"], pa.array(count, pa.int64()), pa.array(base, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(likely, pa.float64())]
+        return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "base", "rare", "score"])
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_tokens long, base double, rare array<long>, score double")])
-    scored = written(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
+    scored = parts.select("part", "doc_id", "text").groupBy("part").cogroup(values.groupBy("in_part")).applyInArrow(score, schema)
+    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = vocabulary.where(~common).select(F.xxhash64("word").alias("word"), F.log10(F.col("n") + 0.1).alias("value"))
     seen = scored.select("row", F.explode("rare").alias("word")).join(others, "word").groupBy("row").agg(F.count("*").alias("seen"), F.sum("value").alias("seen_base"))
     seen_count, unseen = F.coalesce("seen", F.lit(0)), F.size("rare") - F.coalesce("seen", F.lit(0))

@@ -200,13 +200,45 @@ def test_cutoffs_spare_good_documents(spark):
 
 def test_byte_model_is_a_distribution(spark):
     texts = ["the cat sat on the mat", "the dog sat on the cat", "", None, "thé"] * 3
-    model = language_score.learn_bytes(frame(spark, texts).select(F.coalesce("text", F.lit("")).alias("text")))
+    counts = language_score.count_strings(frame(spark, texts)).toArrow()
+    model = language_score.ByteModel(counts["code"].to_numpy(), counts["n"].to_numpy())
     for before in (b"", b"the ", b"zzz", b"on the c", b"th\xc3"):
         *_, last = language_score.codes(before)
         context = last[-1] >> language_score.BITS << language_score.BITS
-        chances = [10 ** model._score(np.array([context | symbol])) for symbol in range(257)]
+        chances = 10 ** model.values(context | np.arange(257))
         assert math.isclose(sum(chances), 1, rel_tol=1e-6)
-    assert model.score(b"the cat sat") > model.score(b"eht tac tas")
+    score = lambda text: sum(model.values(part).sum() for part in language_score.codes(text))
+    assert score(b"the cat sat") > score(b"eht tac tas")
+
+
+def test_scores_use_every_string_of_the_training_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_score, "STRINGS", 20)
+    monkeypatch.setattr(language_score, "PART", 50)
+    train = ["ab cab " * 1000] * 200 + ["xylophone", "the xylem", "", None]  # rare words among 1.4 million bytes
+    texts = ["xylophone", "a xylem cab", "phone the cab", "", None, "日本", "ab " * 40]
+    after = defaultdict(lambda: defaultdict(int))
+    for text, n in ((t, train.count(t)) for t in dict.fromkeys(train)):
+        symbols = [256] * 5 + list((text or "").encode()) + [256]
+        for i in range(5, len(symbols)):
+            for k in range(6):
+                after[tuple(symbols[i - k : i])][symbols[i]] += n
+
+    def chance(before, symbol):
+        p, excluded = 1.0, set()
+        for k in range(5, -1, -1):
+            left = {s: n for s, n in after.get(before[5 - k :], {}).items() if s not in excluded}
+            if symbol in left:
+                return p * left[symbol] / (sum(left.values()) + len(left))
+            if left:
+                p *= len(left) / (sum(left.values()) + len(left))
+            excluded |= left.keys()
+        return p / (257 - len(excluded))
+
+    got = {r.doc_id: r.score for r in language_score.score_texts(frame(spark, texts), frame(spark, train)).collect()}
+    for i, text in enumerate(texts):
+        symbols = [256] * 5 + list((text or "").encode()) + [256]
+        want = sum(math.log10(chance(tuple(symbols[j - 5 : j]), symbols[j])) for j in range(5, len(symbols)))
+        assert math.isclose(got[i], want, rel_tol=1e-9)
 
 
 def test_unigram_base(spark, monkeypatch):
