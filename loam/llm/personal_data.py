@@ -28,6 +28,11 @@ NO_TERM = r"\x00-@\[-`{-\x7F"
 #: Code points on either side of an entity in which terms are related to it.
 REACH = 60
 
+#: A stretch of text that ends where a term does or between terms.
+STRETCH = rf"(?s).{{1,200}}[^{NO_TERM}]*+"
+#: Disclosing terms up to this number are sent to every executor, so that texts are searched where they are read.
+SENT_TERMS = 1_000_000
+
 FOUND = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -99,10 +104,14 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "id_key", "text_key", F.concat(*[spans(i, kind) for i, kind in enumerate(FORMS)]).alias("spans"))
 
 
+def terms(text: Column) -> Column:
+    """Distinct lower-cased terms of a text."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), f"[{NO_TERM}]+"), lambda t: F.length(t) >= 3))
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``term`` and ``n_term``, the number of documents that hold it, of all lower-cased terms of a corpus."""
-    terms = F.array_distinct(F.filter(F.split(F.lower("text"), f"[{NO_TERM}]+"), lambda t: F.length(t) >= 3))
-    return docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    """``term`` and ``n_term``, the number of documents that hold it, of all terms of a corpus."""
+    return docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
 def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float, support: int) -> DataFrame:
@@ -111,7 +120,7 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float, sup
     A term is related to an entity once it stands beside it in ``support`` different
     surroundings, so that copies of a text prove nothing. The disclosure is
     1 - log p(entity | term) / log p(entity), from the number of documents that hold
-    them. Returns ``id_key``, ``text_key``, ``start``, ``end`` and ``value`` of every such term.
+    them. Returns each ``term`` once.
     """
     form = F.lit(f"(?<!\\S)[^{NO_TERM}]{{3,}}(?=[.,;:!?)]*(?:\\s|$))")  # whole words: no parts of another entity
     near = entities.select("id_key", "text_key", F.explode("spans").alias("span"))
@@ -128,25 +137,40 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float, sup
     holders = found.groupBy("entity").agg(F.countDistinct(row).alias("n_entity"))
     total = F.lit(max(2, docs.count()))
     share = 1 - F.log(F.col("both") / F.col("n_term")) / F.log(F.col("n_entity") / (total + 1))
-    telling = related.join(holders, "entity").join(term_counts(docs), "term").where(share >= threshold).select("entity", "term")
-    return found.join(written(telling, "disclosing-terms"), ["entity", "term"], "left_semi").select("id_key", "text_key", "start", "end", "value").distinct()
+    telling = related.join(holders, "entity").join(term_counts(docs), "term").where(share >= threshold)
+    return written(telling.select("term").distinct(), "disclosing-terms")
+
+
+def find_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id_key``, ``text_key``, ``start``, ``end`` and ``value`` wherever one of the wanted terms stands in a text.
+
+    Texts are searched by stretches, of which only those that hold a wanted term go on.
+    """
+    stretches = row_key(docs.select("doc_id", "text")).select("id_key", "text_key", F.explode(find_spans(F.col("text"), F.lit(STRETCH))).alias("part"))
+    held = stretches.select("*", F.explode(terms(F.col("part.value"))).alias("term"))
+    held = held.join(F.broadcast(wanted) if wanted.count() <= SENT_TERMS else wanted, "term", "left_semi")
+    places = F.filter(find_spans(F.col("part.value"), F.lit(f"[^{NO_TERM}]+")), lambda s: F.lower(s["value"]) == F.col("term"))
+    found = held.select("id_key", "text_key", F.col("part.start").alias("at"), F.inline(places))
+    return found.select("id_key", "text_key", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"), "value")
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = 5) -> DataFrame:
     """Spans of personal data per document row: ``doc_id``, ``id_key``, ``text_key`` and ``spans``.
 
     Spans are sorted by kind (email, ip, card, phone, term) and start and have ``order``,
-    ``start``, ``end``, ``kind`` and ``value``. Terms are spans where they stand beside the
-    entity that they disclose. Spans of different kinds may overlap. NULL and empty texts
-    have none.
+    ``start``, ``end``, ``kind`` and ``value``. Terms that disclose an
+    entity are spans wherever they stand, except within other spans. Spans of different
+    kinds may overlap. NULL and empty texts have none.
     """
     entities = written(find_entities(docs), "entities")
     plain = F.transform("spans", lambda s: F.struct(s["order"], s["start"], s["end"], s["kind"], s["value"]))
     keys = ["id_key", "text_key"]
     span = F.struct(F.lit(len(FORMS)).alias("order"), "start", "end", F.lit(TERM).alias("kind"), "value")
-    terms = disclosing_terms(docs, entities, threshold, support).groupBy(*keys).agg(F.sort_array(F.collect_list(span)).alias("terms"))
-    joined = entities.select("doc_id", *keys, plain.alias("spans")).join(terms, keys, "left")
-    return joined.select("doc_id", *keys, F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"))
+    found = find_terms(docs, disclosing_terms(docs, entities, threshold, support))
+    found = found.groupBy(*keys).agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    joined = entities.select("doc_id", *keys, plain.alias("spans")).join(found, keys, "left")
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return joined.select("doc_id", *keys, F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", apart)).alias("spans"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:

@@ -342,6 +342,15 @@ def test_terms_that_disclose_an_entity_are_removed(spark):
     assert [clean[i] for i in range(8, len(texts))] == texts[8:]
 
 
+def test_disclosing_terms_are_removed_wherever_they_stand(spark):
+    # Made up: the name also stands far from the address, and in a text without it.
+    far = "so it goes on and on " * 30
+    texts = [f"in letter {i} Kowalski of ann@example.org wrote {i} {far}(KOWALSKI's)" for i in range(9)] + [f"{far}é Kowalski, again"] + [f"in letter wrote nobody of note {far}"] * 400
+    clean = {r.doc_id: r.text for r in personal_data.sanitise_documents(spark, frame(spark, texts), "").collect()}
+    assert clean[3] == f"in letter 3  of [EMAIL] wrote 3 {far}('s)"
+    assert clean[9] == f"{far}é , again"
+
+
 # The whole pipeline
 
 
