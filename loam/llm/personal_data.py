@@ -25,8 +25,8 @@ FORMS = {
 TERM = "term"
 #: Characters that end a term: everything in ASCII but letters.
 NO_TERM = r"\x00-@\[-`{-\x7F"
-#: Code points on either side of an entity in which terms are related to it.
-REACH = 60
+#: A term that is a whole word, not a part of an entity.
+WORD = rf"(?<!\S)[^{NO_TERM}]{{3,}}(?=[.,;:!?)]*(?:\s|$))"
 
 #: A stretch of text that ends where a term does or between terms.
 STRETCH = rf"(?s).{{1,200}}[^{NO_TERM}]*+"
@@ -76,15 +76,8 @@ def find_spans(text: Column, form: Column) -> Column:
     return F.aggregate(F.arrays_zip(between.alias("gap"), values.alias("value")), empty, place, lambda done: done["spans"])
 
 
-def _beside(text: Column, span: Column) -> tuple[Column, Column]:
-    """The text before and after a span, as far as terms are related to it, without words that are cut off."""
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - REACH), F.least(F.lit(REACH), span["start"]))
-    after = F.substring(text, span["end"] + 1, F.lit(REACH))
-    return F.regexp_replace(before, r"^\S*", ""), F.regexp_replace(after, r"\S*$", "")
-
-
 def find_entities(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``id_key``, ``text_key`` and ``spans`` of documents: order, start, end, kind, value, and the text ``before`` and ``after``."""
+    """``doc_id``, ``id_key``, ``text_key`` and ``spans`` of documents: order, start, end, kind and value. Those with spans have their ``words``."""
     rows = row_key(docs.select("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")))
     for kind, form in FORMS.items():
         rows = rows.withColumn(kind, F.when(F.col("text").rlike(form), find_spans(F.col("text"), F.lit(form))).otherwise(F.array().cast(FOUND)))
@@ -92,16 +85,13 @@ def find_entities(docs: DataFrame) -> DataFrame:
     def spans(order: int, kind: str) -> Column:
         kept = F.filter(kind, lambda s: valid(kind, s["value"]))
 
-        def describe(s: Column) -> Column:
-            before, after = _beside(F.col("text"), s)
-            return F.struct(
-                F.lit(order).alias("order"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-                s["value"].alias("value"), before.alias("before"), after.alias("after"),
-            )
-
-        return F.transform(kept, describe)
+        return F.transform(kept, lambda s: F.struct(
+            F.lit(order).alias("order"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"),
+        ))
 
-    return rows.select("doc_id", "id_key", "text_key", F.concat(*[spans(i, kind) for i, kind in enumerate(FORMS)]).alias("spans"))
+    rows = rows.withColumn("spans", F.concat(*[spans(i, kind) for i, kind in enumerate(FORMS)]))
+    words = F.when(F.size("spans") > 0, F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))))
+    return rows.select("doc_id", "id_key", "text_key", "spans", words.alias("words"))
 
 
 def terms(text: Column) -> Column:
@@ -115,26 +105,20 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float, support: int) -> DataFrame:
-    """Terms beside an entity that disclose it to at least ``threshold`` (0 to 1).
+    """Terms that disclose an entity of the same documents to at least ``threshold`` (0 to 1).
 
-    A term is related to an entity once it stands beside it in ``support`` different
-    surroundings, so that copies of a text prove nothing. The disclosure is
+    A term is related to an entity once ``support`` different texts hold both, so that
+    copies of a text prove nothing. The disclosure is
     1 - log p(entity | term) / log p(entity), from the number of documents that hold
     them. Returns each ``term`` once.
     """
-    form = F.lit(f"(?<!\\S)[^{NO_TERM}]{{3,}}(?=[.,;:!?)]*(?:\\s|$))")  # whole words: no parts of another entity
-    near = entities.select("id_key", "text_key", F.explode("spans").alias("span"))
-
-    def moved(side: str, start: Column) -> Column:
-        return F.transform(find_spans(F.col(f"span.{side}"), form), lambda t: F.struct((t["start"] + start).alias("start"), (t["end"] + start).alias("end"), t["value"]))
-
-    beside = F.concat(moved("before", F.col("span.start") - F.length("span.before")), moved("after", F.col("span.end")))
-    entity, place = F.lower("span.value").alias("entity"), F.xxhash64("span.before", "span.after").alias("place")
-    found = near.select("id_key", "text_key", entity, place, F.inline(beside)).withColumn("term", F.lower("value"))
-    found = written(found, "terms-beside-entities")
-    row = F.struct("id_key", "text_key")
-    related = found.groupBy("entity", "term").agg(F.countDistinct(row).alias("both"), F.countDistinct("place").alias("places")).where(F.col("places") >= support)
-    holders = found.groupBy("entity").agg(F.countDistinct(row).alias("n_entity"))
+    values = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    held = entities.where(F.size("spans") > 0).select("text_key", values.alias("entities"), "words")
+    held = held.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("words").alias("words"))
+    held = held.select("copies", "words", F.explode("entities").alias("entity"))
+    related = held.select("copies", "entity", F.explode("words").alias("term")).groupBy("entity", "term")
+    related = related.agg(F.sum("copies").alias("both"), F.count("*").alias("texts")).where(F.col("texts") >= support)
+    holders = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     total = F.lit(max(2, docs.count()))
     share = 1 - F.log(F.col("both") / F.col("n_term")) / F.log(F.col("n_entity") / (total + 1))
     telling = related.join(holders, "entity").join(term_counts(docs), "term").where(share >= threshold)
@@ -163,12 +147,11 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = 5
     kinds may overlap. NULL and empty texts have none.
     """
     entities = written(find_entities(docs), "entities")
-    plain = F.transform("spans", lambda s: F.struct(s["order"], s["start"], s["end"], s["kind"], s["value"]))
     keys = ["id_key", "text_key"]
     span = F.struct(F.lit(len(FORMS)).alias("order"), "start", "end", F.lit(TERM).alias("kind"), "value")
     found = find_terms(docs, disclosing_terms(docs, entities, threshold, support))
     found = found.groupBy(*keys).agg(F.sort_array(F.collect_set(span)).alias("terms"))
-    joined = entities.select("doc_id", *keys, plain.alias("spans")).join(found, keys, "left")
+    joined = entities.select("doc_id", *keys, "spans").join(found, keys, "left")
     apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return joined.select("doc_id", *keys, F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", apart)).alias("spans"))
 

@@ -351,6 +351,14 @@ def test_disclosing_terms_are_removed_wherever_they_stand(spark):
     assert clean[9] == f"{far}é , again"
 
 
+def test_a_name_far_from_the_address_discloses_it(spark):
+    # Made up: letters with the name at the head and the address at the foot.
+    far = "so it goes on and on " * 30
+    texts = [f"Kowalski wrote {i} {far} ann@example.org" for i in range(9)] + [f"nobody wrote {far}"] * 400
+    clean = {r.doc_id: r.text for r in personal_data.sanitise_documents(spark, frame(spark, texts), "").collect()}
+    assert clean[3] == f" wrote 3 {far} [EMAIL]"
+
+
 # The whole pipeline
 
 
