@@ -28,6 +28,8 @@ NO_TERM = r"\x00-@\[-`{-\x7F"
 #: A term that is a whole word, not a part of an entity.
 WORD = rf"(?<!\S)[^{NO_TERM}]{{3,}}(?=[.,;:!?)]*(?:\s|$))"
 
+#: Standard errors by which a share found in few texts may be too high (one-sided, 95 %).
+DOUBT = 1.645
 #: A stretch of text that ends where a term does or between terms.
 STRETCH = rf"(?s).{{1,200}}[^{NO_TERM}]*+"
 #: Disclosing terms up to this number are sent to every executor, so that texts are searched where they are read.
@@ -104,23 +106,25 @@ def term_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
-def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float, support: int) -> DataFrame:
+def disclosing_terms(docs: DataFrame, entities: DataFrame, threshold: float) -> DataFrame:
     """Terms that disclose an entity of the same documents to at least ``threshold`` (0 to 1).
 
-    A term is related to an entity once ``support`` different texts hold both, so that
-    copies of a text prove nothing. The disclosure is
-    1 - log p(entity | term) / log p(entity), from the number of documents that hold
-    them. Returns each ``term`` once.
+    The disclosure is 1 - log p(entity | term) / log p(entity), from the number of
+    documents that hold them. For p(entity | term) stands the lower end of its Wilson
+    interval. Only different texts are evidence there, and the first one merely suggests
+    the pair, so that a single text and its copies prove nothing. Returns each ``term`` once.
     """
     values = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
     held = entities.where(F.size("spans") > 0).select("text_key", values.alias("entities"), "words")
     held = held.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("words").alias("words"))
     held = held.select("copies", "words", F.explode("entities").alias("entity"))
     related = held.select("copies", "entity", F.explode("words").alias("term")).groupBy("entity", "term")
-    related = related.agg(F.sum("copies").alias("both"), F.count("*").alias("texts")).where(F.col("texts") >= support)
+    related = related.agg(F.sum("copies").alias("both"), (F.count("*") - 1).alias("proofs")).where("proofs > 0")
     holders = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     total = F.lit(max(2, docs.count()))
-    share = 1 - F.log(F.col("both") / F.col("n_term")) / F.log(F.col("n_entity") / (total + 1))
+    rate, proofs = F.col("both") / F.col("n_term"), F.col("proofs")
+    least = (proofs + DOUBT**2 / 2 - DOUBT * F.sqrt(proofs * (1 - rate) + DOUBT**2 / 4)) / (proofs / rate + DOUBT**2)
+    share = 1 - F.log(least) / F.log(F.col("n_entity") / (total + 1))
     telling = related.join(holders, "entity").join(term_counts(docs), "term").where(share >= threshold)
     return written(telling.select("term").distinct(), "disclosing-terms")
 
@@ -138,7 +142,7 @@ def find_terms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("id_key", "text_key", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"), "value")
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = 5) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Spans of personal data per document row: ``doc_id``, ``id_key``, ``text_key`` and ``spans``.
 
     Spans are sorted by kind (email, ip, card, phone, term) and start and have ``order``,
@@ -149,7 +153,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = 5
     entities = written(find_entities(docs), "entities")
     keys = ["id_key", "text_key"]
     span = F.struct(F.lit(len(FORMS)).alias("order"), "start", "end", F.lit(TERM).alias("kind"), "value")
-    found = find_terms(docs, disclosing_terms(docs, entities, threshold, support))
+    found = find_terms(docs, disclosing_terms(docs, entities, threshold))
     found = found.groupBy(*keys).agg(F.sort_array(F.collect_set(span)).alias("terms"))
     joined = entities.select("doc_id", *keys, "spans").join(found, keys, "left")
     apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))

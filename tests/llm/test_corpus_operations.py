@@ -359,6 +359,14 @@ def test_a_name_far_from_the_address_discloses_it(spark):
     assert clean[3] == f" wrote 3 {far} [EMAIL]"
 
 
+def test_few_letters_disclose_but_copies_of_one_do_not(spark):
+    # Made up: one name in three letters, another in six copies of a single one.
+    texts = [f"Kowalski wrote {i} to ann@example.org" for i in range(3)] + ["Nowak wrote to bob@example.org"] * 6 + ["nobody wrote"] * 400
+    clean = {r.doc_id: r.text for r in personal_data.sanitise_documents(spark, frame(spark, texts), "").collect()}
+    assert clean[1] == " wrote 1 to [EMAIL]"
+    assert clean[5] == "Nowak wrote to [EMAIL]"
+
+
 # The whole pipeline
 
 
