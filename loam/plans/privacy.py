@@ -140,7 +140,7 @@ def run_erasure(spark: SparkSession, folder: str, out_dir: str, audit_path: str,
     the time and SHA-256 of each erasure event.
     """
     users = erasure_users(read_table(spark, folder, "privacy_requests"))
-    tables = {"consents": _consents(spark, folder)}
+    tables = {"consents": _consents(spark, folder), "privacy_requests": read_table(spark, folder, "privacy_requests")}
     counts = {}
     for name, kept in erase_everywhere(tables, users).items():
         kept.write.mode("errorifexists").parquet(f"{out_dir}/{name}")

@@ -109,6 +109,9 @@ def test_store_key_is_hidden_from_plans(spark, odd):
 def test_erasure_job_writes_tables_and_audit(spark, odd, tmp_path):
     counts = pv.run_erasure(spark, odd, str(tmp_path / "out"), str(tmp_path / "audit"))
     assert counts["consents"] == pv.subject_erasure(spark, odd).count()
+    requests = pv.read_table(spark, odd, "privacy_requests")
+    kept = spark.read.parquet(str(tmp_path / "out" / "privacy_requests"))
+    assert counts["privacy_requests"] == kept.count() == requests.join(pv.erasure_users(requests), "user_id", "left_anti").count() < requests.count()
     audit = spark.read.parquet(str(tmp_path / "audit"))
     assert set(audit.columns) == {"ts", "digest", "date"}
     assert audit.count() == pv.erasure_users(pv.read_table(spark, odd, "privacy_requests")).count()
