@@ -27,18 +27,24 @@ CHAIN = 64
 SLOTS = 1 << 18
 #: Words at least this frequent in the training passages form the lexicon.
 LEXICON_COUNT = 3
-#: Characters read at either end of a word.
-WORD_ENDS = 16
+#: Longer words, such as sentences in scripts without blanks, are labelled in pieces of so many characters.
+LONGEST_WORD = 32
 #: Distinct words whose scores a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
 #: Result for texts in which no word has a letter.
 UNDETERMINED = "und"
 
 
+def split_words(text: str) -> list[str]:
+    """The lower-cased words of a text, long ones in consecutive pieces."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [w[at : at + LONGEST_WORD] for w in words for at in range(0, len(w), LONGEST_WORD)]
+
+
 def word_features(word: str, lexicon: set[str]) -> list[int]:
     """Weight slots of a word: affixes of one to three characters, all trigrams and the lexicon entry."""
-    if len(word) > 2 * WORD_ENDS:
-        word = word[:WORD_ENDS] + word[-WORD_ENDS:]
     edged = f"^{word}$"
     found = ["<" + word[:n] for n in (1, 2, 3)] + [">" + word[-n:] for n in (1, 2, 3)]
     found += [edged[i : i + 3] for i in range(len(edged) - 2)]
@@ -158,7 +164,7 @@ class _Labeller:
             runs.clear()
 
         for i, text in enumerate(texts):
-            own = [w for w in text.lower().split() if w.islower() or any(map(str.isalpha, w))]
+            own = [w for w in split_words(text) if w.islower() or any(map(str.isalpha, w))]
             for at in range(0, len(own), CHAIN):
                 run = own[at : at + CHAIN]
                 words += run
@@ -184,7 +190,7 @@ def learn_languages(docs: DataFrame, per_language: int = 1500) -> LanguageModel
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     start = F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - 8 * CHAIN))
     passages = chosen.select("lang", F.substring("text", start.cast("int"), F.lit(8 * CHAIN)).alias("text")).collect()
-    cut = [(r["lang"], r["text"].lower().split()[1:][:CHAIN] or r["text"].lower().split()) for r in passages]
+    cut = [(r["lang"], split_words(r["text"])[1:][:CHAIN] or split_words(r["text"])) for r in passages]
     return LanguageModel.learn(sorted((lang, words) for lang, words in cut if words))
 
 

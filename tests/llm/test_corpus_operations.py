@@ -268,6 +268,15 @@ def test_languages_are_told_apart_word_by_word(spark):
     assert abs(got[2][1] - 0.7) < 0.05 and got[1][1] > 0.95
 
 
+def test_texts_without_blanks_are_read_to_the_end():
+    rng = random.Random(7)
+    say = {"xx": lambda n: [rng.choice(["ka", "ko", "ki"]) + rng.choice(["ta", "to"]) for _ in range(n)], "yy": lambda n: [rng.choice(["str", "bl"]) + rng.choice(["uff", "iff"]) for _ in range(n)]}
+    model = language_id.LanguageModel.learn([(lang, say[lang](40)) for _ in range(200) for lang in ("xx", "yy")])
+    text = "".join(say["xx"](8) + say["yy"](200) + say["xx"](8))
+    total = language_id._Labeller(model).totals([text])[0]
+    assert total[1] > 5 * total[0]
+
+
 def test_no_labels_means_no_language(spark):
     docs = frame(spark, ["some text"]).withColumn("lang", F.lit(None).cast("string"))
     assert language_id.learn_languages(docs) is None
