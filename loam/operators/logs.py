@@ -29,9 +29,19 @@ def is_json_object(c) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     # The parser stops at the end of the first value; as the only member and the only
     # element of a larger value, a text with anything after it no longer parses as such.
+    opens = col.rlike(r"^[ \t\r\n]*\{")
     only_member = F.json_object_keys(F.concat(F.lit('{"v":'), col, F.lit("}"))) == F.array(F.lit("v"))
     only_element = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(col).isNotNull() & only_member & only_element, F.lit(False))
+    return F.coalesce(opens & only_member & only_element, F.lit(False))
+
+
+def parsed_objects(df: DataFrame, column: str, fields: Column, name: str) -> DataFrame:
+    """Rows whose text is a valid JSON object, with ``fields`` of it as column ``name``.
+
+    The generator has Spark check and parse each text once, however often later steps
+    filter on its fields.
+    """
+    return df.select("*", F.explode(F.when(is_json_object(column), F.array(fields))).alias(name))
 
 
 def text_only(member: Column) -> Column:
@@ -50,7 +60,7 @@ def app_fields(df: DataFrame, column: str = "log") -> DataFrame:
     """Adds ``rec``: the parsed application fields when the text is a JSON object, else NULL."""
     parsed = F.from_json(F.col(column), APP_RECORD)
     parsed = parsed.withField("level", text_only(parsed["level"])).withField("service", text_only(parsed["service"]))
-    return df.withColumn("rec", F.when(is_json_object(column), parsed))
+    return df.select("*", F.explode(F.array(F.when(is_json_object(column), parsed))).alias("rec"))  # parses once a row
 
 
 def parse_json_prefixed(df: DataFrame, column: str = "log", prefix: str = "parsed.", env: str = "production") -> DataFrame:

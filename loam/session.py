@@ -16,16 +16,16 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
+#: All tables store instants in UTC, and every day, minute and window boundary is a UTC
+#: boundary. Of a key that a JSON object repeats, the last value counts, at every level.
+PINNED = {"spark.sql.session.timeZone": UTC, "spark.sql.variant.allowDuplicateKeys": "true"}
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
 
-    All tables store instants in UTC and every day, minute and window boundary
-    in the library is a UTC boundary, so the session zone must not leak into
-    results.
-    """
-    if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Pin the settings on which results depend: the time zone, and how repeated JSON keys are read."""
+    for name, value in PINNED.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
     return spark
 
 

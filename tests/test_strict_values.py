@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from loam.functions.numeric import format_bytes, integer_mean
@@ -38,6 +40,21 @@ def test_the_last_of_repeated_keys_counts(spark):
     assert one(spark, twice, F.get_json_object(stamp_json(F.col("value"), "now"), "$.a")) == "2"
 
 
+def test_repeated_keys_below_the_top_level(spark):
+    twice = '{"a":{"x":1,"x":2},"b":3,"b":"z"}'
+    assert one(spark, twice, stamp_json(F.col("value"), "now")) == '{"a":{"x":2},"b":"z","processed_at":"now"}'
+    docs = spark.createDataFrame([(twice,), ('{"b":"y","a":{"x":1,"x":1}}',)], "value string")
+    assert [r.value for r in match_example(docs, {"b": "z"}).collect()] == [twice]
+
+
+def test_an_event_time_has_a_date_and_a_time(spark):
+    for text, found in {
+        "12:30:00": None, "2024-03-01": None, "2024": None, "T12:30": None, "2024-03-01T25:00:00Z": None, "2024-03-01T12:30:00Z\n": None,
+        "2024-03-01T12:30:00Z": "2024-03-01 12:30:00", "2024-03-01T12:30:00.25+01:00": "2024-03-01 11:30:00.25", "2024-03-01 12:30": "2024-03-01 12:30:00",
+    }.items():
+        assert one(spark, json.dumps({"event_time": text}), event_fields("value")["event_time"].cast("string")) == found
+
+
 def test_a_final_line_break_is_part_of_the_value(spark):
     assert one(spark, " \r", space_tokens("value")) == ["", "\r"]
     assert one(spark, "a \u0085", clean_string("value")) == "a__"
