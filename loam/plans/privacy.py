@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loam.functions import crypto
 from loam.functions.text import strip_blanks
 from loam.functions.times import as_timestamp
+from loam.sources.file_tables import Rewrite, delete_keys, delete_where
 from loam.sources.tables import read_table
 
 RUN_AS_OF = dt.datetime(2025, 1, 1)
@@ -54,11 +55,20 @@ def store_with_consent(spark: SparkSession, folder: str) -> DataFrame:
     return store_requests(_consents(spark, folder), DEMO_STORE_KEY)
 
 
-def retention_purge_frame(consents: DataFrame, as_of=RUN_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
-    """Rows left after deleting those older than the cutoff whose owner refused consent."""
+def past_retention(as_of=RUN_AS_OF, days: int = RETENTION_DAYS) -> Column:
+    """Whether a row is older than the cutoff and its owner refused consent."""
     cutoff = as_timestamp(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    doomed = (F.col("created_at") < cutoff) & (F.col("consent") == F.lit(False))
-    return consents.filter(~F.coalesce(doomed, F.lit(False)))
+    return (F.col("created_at") < cutoff) & (F.col("consent") == F.lit(False))
+
+
+def retention_purge_frame(consents: DataFrame, as_of=RUN_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
+    """Rows left after deleting those past their retention."""
+    return consents.filter(~F.coalesce(past_retention(as_of, days), F.lit(False)))
+
+
+def purge_files(spark: SparkSession, table: str, as_of=RUN_AS_OF, days: int = RETENTION_DAYS) -> Rewrite:
+    """Purge a consent store kept as a file table, rewriting only files with rows past their retention."""
+    return delete_where(spark, table, past_retention(as_of, days))
 
 
 def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +159,19 @@ def run_erasure(spark: SparkSession, folder: str, out_dir: str, audit_path: str,
     return counts
 
 
+def erase_from_files(spark: SparkSession, requests: DataFrame, tables: list[str], audit_path: str, as_of=RUN_AS_OF) -> dict[str, Rewrite]:
+    """Erase requesters from file tables keyed by ``user_id`` and log each erasure as an audit digest.
+
+    Only files that hold a requester's rows are rewritten. Returns, per table, the
+    replaced files, which are to be deleted to complete the erasure. The log is written
+    last: a run that stops before it can be repeated as a whole.
+    """
+    users = erasure_users(requests)
+    rewrites = {table: delete_keys(spark, table, users, "user_id") for table in tables}
+    append_audit_log(audit_digest_frame(erasure_audit_events(users, as_of)), audit_path)
+    return rewrites
+
+
 SUBJECT_ERASURE_SQL = """
 SELECT * FROM consents
 WHERE user_id NOT IN (SELECT user_id FROM privacy_requests WHERE lower(trim(kind)) = 'erasure')
