@@ -100,9 +100,9 @@ def test_merged_batches_are_read_instead_of_their_folders(spark, tmp_path, monke
     with monkeypatch.context() as patch:
         patch.setattr(runner, "commit_state", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            runner.merge_batches(spark, root, ["id"])
+            runner.merge_batches(spark, root, runner.newest(["id"]))
     assert current() == want
-    unused = runner.merge_batches(spark, root, ["id"], before=5)
+    unused = runner.merge_batches(spark, root, runner.newest(["id"]), before=5)
     assert [os.path.basename(p) for p in unused] == [f"batch={i:012d}" for i in range(5)]
     assert current() == want
     folders = {p.split("updates/")[1].split("/")[0] for p in runner.current_rows(spark, root, ["id"]).inputFiles()}
@@ -110,6 +110,6 @@ def test_merged_batches_are_read_instead_of_their_folders(spark, tmp_path, monke
     add(6, [0, 1000])
     want |= {0: 6, 1000: 6}
     assert current() == want
-    assert runner.merge_batches(spark, root, ["id"], share=100) == []
-    assert len(runner.merge_batches(spark, root, ["id"], share=0)) == 3
+    assert runner.merge_batches(spark, root, runner.newest(["id"]), share=100) == []
+    assert len(runner.merge_batches(spark, root, runner.newest(["id"]), share=0)) == 3
     assert current() == want
