@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loam.functions.numeric import integer_mean, null_safe_sum
 from loam.functions.times import as_timestamp, utc_from_micros
 from loam.operators import cleaning
+from loam.operators.intervals import join_valid
 from loam.operators.relational import (
     first_per_key,
     missing_cells,
@@ -173,6 +174,27 @@ def onehot_order_status(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.encode_onehot(df, CATEGORICAL)
 
 
+def sparse_order_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids with the levels of their status, currency and product in one array.
+
+    Products are far too many for an indicator column each.
+    """
+    cols = [*CATEGORICAL, "product_id"]
+    df = _orders(spark, folder).select("order_id", *cols)
+    return cleaning.encode_sparse(df, cols, cleaning.level_numbers(df, cols))
+
+
+SPARSE_ORDER_FEATURES_SQL = """
+WITH v AS (SELECT DISTINCT 0 AS part, status AS value FROM purchase_orders WHERE status IS NOT NULL
+           UNION ALL SELECT DISTINCT 1, currency FROM purchase_orders WHERE currency IS NOT NULL
+           UNION ALL SELECT DISTINCT 2, product_id FROM purchase_orders WHERE product_id IS NOT NULL),
+l AS (SELECT part, value, row_number() OVER (ORDER BY part, value) - 1 AS level FROM v)
+SELECT order_id, list_filter([s.level, c.level, p.level], lambda x: x IS NOT NULL) AS features
+FROM purchase_orders o LEFT JOIN l s ON s.part = 0 AND o.status = s.value
+LEFT JOIN l c ON c.part = 1 AND o.currency = c.value LEFT JOIN l p ON p.part = 2 AND o.product_id = p.value
+"""
+
+
 def label_encode_currency(spark: SparkSession, folder: str) -> DataFrame:
     """Currency as a 0-based code in sorted order of the distinct currencies; NULL gives -1."""
     df = _orders(spark, folder).select("order_id", "currency")
@@ -498,20 +520,12 @@ def convert_currency(orders: DataFrame, rates: DataFrame, amount: str = "total_a
     """Amount in US dollars using the rate valid for the currency at the row's time.
 
     ``rates`` holds (currency, valid_from, usd_per_unit); each rate is valid
-    until the next one of its currency (found with ``lead``). Currency codes
-    match in either case. No valid rate gives NULL.
+    until the next one of its currency. Currency codes match in either case.
+    No valid rate gives NULL.
     """
-    w = Window.partitionBy("currency").orderBy("valid_from")
-    ranges = rates.withColumn("valid_to", F.lead("valid_from").over(w))
-    o = orders.alias("o")
-    r = ranges.alias("r")
-    cond = (
-        (F.upper(F.col(f"o.{currency}")) == F.col("r.currency"))
-        & (F.col(f"o.{at}") >= F.col("r.valid_from"))
-        & (F.col("r.valid_to").isNull() | (F.col(f"o.{at}") < F.col("r.valid_to")))
-    )
-    joined = o.join(r, cond, "left")
-    return joined.select("o.*", (F.col(f"o.{amount}") * F.col("r.usd_per_unit")).alias("amount_usd"))
+    coded = orders.withColumn("__currency", F.upper(currency))
+    priced = join_valid(coded, rates.withColumnRenamed("currency", "__currency"), "__currency", F.col(at), "valid_from")
+    return priced.select(*orders.columns, (F.col(amount) * F.col("usd_per_unit")).alias("amount_usd"))
 
 
 def convert_order_currency(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ CASES = [
     (od.standardize_order_numbers, od.STANDARDIZE_ORDER_NUMBERS_SQL),
     (od.minmax_order_numbers, od.MINMAX_ORDER_NUMBERS_SQL),
     (od.label_encode_currency, od.LABEL_ENCODE_CURRENCY_SQL),
+    (od.sparse_order_features, od.SPARSE_ORDER_FEATURES_SQL),
     (od.correlated_order_columns, od.CORRELATED_ORDER_COLUMNS_SQL),
     (od.order_row_arithmetic, od.ORDER_ROW_ARITHMETIC_SQL),
     (od.order_table_totals, od.ORDER_TABLE_TOTALS_SQL),
