@@ -11,9 +11,11 @@ recomputes it from the change on, until it agrees with the old list again.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -28,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-#: Encoded pieces that one Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+#: Pieces that one Python worker remembers, besides as many older ones.
+REMEMBERED_PIECES = 150_000
 
 
 class PrefixEncoder:
@@ -39,14 +41,12 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
         self.longest = max(map(len, self.tokens))
-        # Tokens by their bytes: each byte leads to the token that ends there, if any, and to the bytes that may follow.
-        self.by_byte: dict[int, list] = {}
+        # Finds all tokens in a string of bytes, by the place where they end.
+        automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            follow = self.by_byte
-            for byte in token:
-                entry = follow.setdefault(byte, [None, {}])
-                follow = entry[1]
-            entry[0] = rank
+            automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+        automaton.make_automaton()
+        self.matches = automaton.iter
         self.apart = lru_cache(maxsize=1 << 17)(self.stay_apart)
         # The two tokens whose merge made each token; none for single bytes.
         self.left: list[int | None] = [None] * len(self.tokens)
@@ -84,16 +84,9 @@ class PrefixEncoder:
         """Fill in the last token of every prefix of ``data`` that ``last`` doesn't cover yet."""
         known, apart = len(last), self.apart
         last += [None] * (len(data) - known)
-        for start in range(max(0, known + 1 - self.longest), len(data)):
-            before, follow, end = last[start - 1] if start else None, self.by_byte, start
-            for byte in data[start : start + self.longest]:
-                entry = follow.get(byte)
-                if entry is None:
-                    break
-                token, follow = entry
-                if token is not None and last[end] is None and (before is None or apart(before, token)):
-                    last[end] = token
-                end += 1
+        for end, (token, size) in self.matches(data.decode("latin-1"), max(0, known + 1 - self.longest)):
+            if last[end] is None and (end + 1 == size or apart(last[end - size], token)):
+                last[end] = token
         return last
 
     def replace(self, last: list[int], data: bytes, start: int, stop: int, new: bytes) -> tuple[list[int], bytes]:
@@ -126,17 +119,20 @@ class PrefixEncoder:
 
 
 class _Pieces(dict):
-    """Encoded pieces as packed 32-bit ids, filled in when first asked for."""
+    """Packed 32-bit ids of pieces, filled in when first asked for; those not asked for lately are forgotten."""
 
     def __init__(self, encoder: PrefixEncoder):
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.older = encoder, {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = np.array(self.encoder.encode(piece.encode()), "<i4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.encoder.encode(piece.encode())).tobytes()
         if len(piece) <= 64:
+            if len(self) >= REMEMBERED_PIECES:
+                self.older = dict(self)
+                self.clear()
             self[piece] = ids
         return ids
 
@@ -171,8 +167,11 @@ def token_bytes(ids: Column, rank_lines: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        token = _loaded(rank_lines).encoder.tokens.__getitem__
-        return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else None for x in lists], pa.binary())
+        tokens, found = _loaded(rank_lines).encoder.tokens, lists.flatten().to_numpy()
+        ends = np.cumsum(np.r_[0, np.fromiter(map(len, tokens), "i8", len(tokens))[found]])
+        data = b"".join(map(tokens.__getitem__, found.tolist()))
+        cuts = ends[np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])].tolist()
+        return pa.array([data[a:b] if known else None for a, b, known in zip(cuts, cuts[1:], lists.is_valid().to_pylist())], pa.binary())
 
     return decode(ids)
 

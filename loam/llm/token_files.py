@@ -42,13 +42,19 @@ class _Words(dict):
         super().__init__()
         self.tokenizer, self.width = tokenizer, width
 
-    def __missing__(self, word: str) -> bytes:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Packed ids of texts. Their new words are encoded in one call; long ones are forgotten afterwards."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids, self.width).tobytes()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+        new = list(set().union(*split).difference(self))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[word] = np.array(found.ids, self.width).tobytes()
+        for words in split:
+            yield b"".join(map(self.__getitem__, words))
+        for word in new:
+            if len(word) > 64:
+                del self[word]
 
 
 @lru_cache(maxsize=2)
@@ -86,10 +92,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         attempt, lengths, doc_ids = f"{file}.{uuid.uuid4().hex}", [], []
         with store.open_output_stream(attempt) as out:
             for batch in batches:
-                for text in batch.column("text"):
-                    ids = b"".join(map(words.__getitem__, (text.as_py() or "").replace("\n", " ").split(" "))) + end
-                    out.write(ids)
-                    lengths.append(len(ids) // size)
+                for ids in words.encode([text or "" for text in batch.column("text").to_pylist()]):
+                    out.write(ids + end)
+                    lengths.append(len(ids) // size + 1)
                 doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
         if not lengths:
             store.delete_file(attempt)
@@ -102,7 +107,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         yield pa.RecordBatch.from_pydict(row, pa.schema([("part", pa.int32()), ("file", pa.string()), ("width", pa.string()), ("docs", pa.int64()), ("tokens", pa.int64())]))
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = rows.repartitionByRange(partitions_for(rows), "doc_id").sortWithinPartitions("doc_id", "text")
+    # The texts' beginnings spread rows that share an id, or have none, over several tasks.
+    ordered = rows.repartitionByRange(partitions_for(rows), "doc_id", F.substring("text", 1, 64)).sortWithinPartitions("doc_id", "text")
     files = written(ordered.mapInArrow(write, "part int, file string, width string, docs long, tokens long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
