@@ -167,11 +167,9 @@ def token_bytes(ids: Column, rank_lines: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens, found = _loaded(rank_lines).encoder.tokens, lists.flatten().to_numpy()
-        ends = np.cumsum(np.r_[0, np.fromiter(map(len, tokens), "i8", len(tokens))[found]])
-        data = b"".join(map(tokens.__getitem__, found.tolist()))
-        cuts = ends[np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])].tolist()
-        return pa.array([data[a:b] if known else None for a, b, known in zip(cuts, cuts[1:], lists.is_valid().to_pylist())], pa.binary())
+        token, ids = _loaded(rank_lines).encoder.tokens.__getitem__, lists.values.to_numpy()
+        cuts = zip(lists.offsets.to_pylist(), lists.offsets[1:].to_pylist(), lists.is_valid().to_pylist())
+        return pa.array([b"".join(map(token, ids[a:b].tolist())) if known else None for a, b, known in cuts], pa.binary())
 
     return decode(ids)
 

@@ -17,6 +17,8 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 ROLE_BREAK = "<|line|>"
 #: Tokens per unit of an attachment: an image tile, a second of audio, a page.
 TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 800}
+#: Types that can stand in a placeholder as they are.
+PLAIN_TYPE = r"^(?!(?:im_start|im_end|line)\z)[A-Za-z0-9_-]+\z"
 PART_TYPE = "array<struct<type:string,text:string,ref:string,units:bigint>>"
 
 
@@ -36,12 +38,22 @@ def text_parts(text: Column) -> Column:
 
 
 def flatten(parts: Column) -> Column:
-    """The text of a message, with a placeholder such as ``<|image|>`` for every other part."""
-    def visit(part: Column) -> Column:
-        kind = F.coalesce(part["type"], F.lit("text"))
-        return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), escape(kind), F.lit("|>")))
+    """The text of a message, with a placeholder such as ``<|image|>`` for every other part.
 
-    return F.coalesce(F.array_join(F.transform(parts, visit), ""), F.lit(""))
+    Neighbouring texts are joined before they are escaped, so that no control string
+    arises between them. A type that could be taken for a control string, such as ``line``,
+    is marked: ``<|other:line|>``.
+    """
+    def visit(done: Column, part: Column) -> Column:
+        kind = F.coalesce(part["type"], F.lit("text"))
+        name = F.when(kind.rlike(PLAIN_TYPE), kind).otherwise(F.concat(F.lit("other:"), escape(kind)))
+        text = F.concat(done["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(kind == "text", F.struct(done["before"].alias("before"), text.alias("text"))).otherwise(F.struct(
+            F.concat(done["before"], escape(done["text"]), F.lit("<|"), name, F.lit("|>")).alias("before"), F.lit("").alias("text")))
+
+    start = F.struct(F.lit("").alias("before"), F.lit("").alias("text"))
+    flat = F.aggregate(parts, start, visit, lambda done: F.concat(done["before"], escape(done["text"])))
+    return F.coalesce(flat, F.lit(""))
 
 
 def attachments(parts: Column) -> Column:

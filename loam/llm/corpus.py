@@ -55,6 +55,16 @@ def row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"id_key": F.xxhash64("doc_id"), "text_key": F.xxhash64("text")})
 
 
+def join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join documents with what was found for their rows, named by the keys of :func:`row_key`.
+
+    The keys get names of their own, so that all columns of the documents keep their values.
+    """
+    keys = {"id_key": "__id_key", "text_key": "__text_key"}
+    keyed = docs.withColumns({"__id_key": F.xxhash64("doc_id"), "__text_key": F.xxhash64("text")})
+    return keyed.join(found.withColumnsRenamed(keys), list(keys.values()), how)
+
+
 def held_out(doc_id: Column, parts: int) -> Column:
     """Whether a document belongs to the part (one in ``parts``) that models never learn from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts == 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm.corpus import lower_ascii, read_table, row_key, written
+from loam.llm.corpus import join_rows, lower_ascii, read_table, row_key, written
 
 #: Words of a shared passage that is always found.
 SPAN = 10
@@ -118,4 +118,4 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     hit = find_benchmark(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("id_key", "text_key")
-    return row_key(docs).join(written(hit.distinct(), "contaminated"), ["id_key", "text_key"], "left_anti").select(docs.columns)
+    return join_rows(docs, written(hit.distinct(), "contaminated"), "left_anti").select(docs.columns)

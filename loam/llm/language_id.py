@@ -164,7 +164,7 @@ class _Labeller:
             runs.clear()
 
         for i, text in enumerate(texts):
-            own = [w for w in split_words(text) if w.islower() or any(map(str.isalpha, w))]
+            own = [w for w in split_words(text) if w.isalpha() or any(map(str.isalpha, w))]
             for at in range(0, len(own), CHAIN):
                 run = own[at : at + CHAIN]
                 words += run
@@ -191,7 +191,8 @@ def learn_languages(docs: DataFrame, per_language: int = 1500) -> LanguageModel
     start = F.lit(1) + F.pmod(F.xxhash64("doc_id", F.lit("start")), F.greatest(F.lit(1), F.length("text") - 8 * CHAIN))
     passages = chosen.select("lang", F.substring("text", start.cast("int"), F.lit(8 * CHAIN)).alias("text")).collect()
     cut = [(r["lang"], split_words(r["text"])[1:][:CHAIN] or split_words(r["text"])) for r in passages]
-    return LanguageModel.learn(sorted((lang, words) for lang, words in cut if words))
+    examples = sorted((lang, words) for lang, words in cut if any(words))
+    return LanguageModel.learn(examples) if examples else None
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -232,4 +233,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a language: those without letters, or with no language in at least half of the text, go."""
     model = learn_languages(docs.where(~held_out(F.col("doc_id"), 5)))
-    return identify_language(docs, model).where(f"lang_pred != '{UNDETERMINED}' AND score >= 0.5").select(docs.columns)
+    own = {c: f"__own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    found = identify_language(docs.withColumnsRenamed(own), model).where(f"lang_pred != '{UNDETERMINED}' AND score >= 0.5")
+    return found.drop("lang_pred", "score").withColumnsRenamed({name: c for c, name in own.items()}).select(docs.columns)

@@ -8,10 +8,12 @@ share of the entity's own information content). Terms over a threshold are spans
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loam.llm.corpus import read_table, row_key, written
+from loam.llm.corpus import join_rows, read_table, row_key, written
 
 #: Form of each kind, in the order of results. A match starts where a run of its characters
 #: does or where the match before it ended, which finds the same spans without rescanning
@@ -35,6 +37,12 @@ STRETCH = rf"(?s).{{1,200}}[^{NO_TERM}]*+"
 #: Disclosing terms up to this number are sent to every executor, so that texts are searched where they are read.
 SENT_TERMS = 1_000_000
 
+#: Characters of a text that are searched for a place in it.
+PAGE = 1000
+
+#: Items that :func:`in_order` collects at a time.
+BLOCK = 128
+
 FOUND = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -64,18 +72,40 @@ def valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def in_order(items: Column, place: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Go through an array with a position that starts at 0; returns an array of type ``kind``.
+
+    ``place`` takes the position and an item and gives the next position and what becomes
+    of the item. Results are collected in blocks: a single growing array would be copied
+    once for each item, which takes very long for texts with very many matches.
+    """
+    cut = lambda whole: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(whole) - 1, F.lit(0)) / BLOCK).cast("int")), lambda i: F.slice(whole, i * BLOCK + 1, BLOCK))
+    blocks = F.element_at(F.transform(F.array(items), cut), 1)  # the outer array has the items worked out once
+
+    def step(done: Column, item: Column) -> Column:
+        at, found = place(done["at"], item)
+        return F.struct(at.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
+
+    def block(done: Column, some: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), F.array().cast(kind).alias("found"))
+        return F.aggregate(some, start, step, lambda part: F.struct(part["at"].alias("at"), F.concat(done["found"], F.array(part["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+    return F.aggregate(blocks, start, block, lambda done: F.flatten(done["found"]))
+
+
 def find_spans(text: Column, form: Column) -> Column:
     """All matches of a pattern: ``start``, ``end`` (exclusive, in code points) and ``value``."""
     values = F.regexp_extract_all(text, form, F.lit(0))
     between = F.slice(F.split(text, form), 1, F.size(values))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("spans"))
 
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+        return end, F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
 
-    return F.aggregate(F.arrays_zip(between.alias("gap"), values.alias("value")), empty, place, lambda done: done["spans"])
+    return in_order(F.arrays_zip(between.alias("gap"), values.alias("value")), place, FOUND)
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
@@ -167,14 +197,20 @@ def sanitise(text: Column, spans: Column) -> Column:
     of the others is removed.
     """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    end = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit(TERM).alias("kind"))
+
+    def rewrite(pages: Column) -> Column:
+        def put(at: Column, s: Column) -> tuple[Column, Column]:
+            first, length = F.floor(at / PAGE).cast("int"), F.greatest(F.lit(0), s["start"] - at)
+            near = F.array_join(F.slice(pages, first + 1, F.floor((at + length) / PAGE).cast("int") - first + 1), "")
+            name = F.when((s["start"] < at) | (s["kind"] == TERM), F.lit("")).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+            return F.greatest(at, s["end"]), F.concat(F.substring(near, at - first * PAGE + 1, length), name)
 
-    def put(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"]))
-        name = F.when((s["start"] < done["at"]) | (s["kind"] == TERM), F.lit("")).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["pieces"], F.array(gap, name)).alias("pieces"))
+        return F.array_join(in_order(F.concat(ordered, F.array(end)), put, "array<string>"), "")
 
-    return F.aggregate(ordered, empty, put, lambda done: F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    # Spark looks for a place in a text from its beginning: short pages keep that short.
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    return F.element_at(F.transform(F.array(pages), rewrite), 1)
 
 
 def _listed(spans: Column) -> Column:
@@ -193,7 +229,6 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def sanitise_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their texts generalised or removed."""
     keys = ["id_key", "text_key"]
-    found = find_personal_data(docs).where(F.size("spans") > 0).select(*keys, "spans").dropDuplicates(keys)
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(sanitise(F.col("text"), F.col("spans")))
-    joined = row_key(docs).join(written(found, "personal-data"), keys, "left")
-    return joined.withColumn("text", clean).select(docs.columns)
+    found = find_personal_data(docs).where(F.size("spans") > 0).select(*keys, F.col("spans").alias("__spans")).dropDuplicates(keys)
+    clean = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(sanitise(F.col("text"), F.col("__spans")))
+    return join_rows(docs, written(found, "personal-data"), "left").withColumn("text", clean).select(docs.columns)

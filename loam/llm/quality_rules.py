@@ -38,35 +38,35 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     word_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     first = docs.withColumns({
-        "words": words(F.col("text")),
-        "lines": word_lines,
+        "__words": words(F.col("text")),
+        "__lines": word_lines,
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
     }).drop("text")
-    count = F.size("words")
-    runs = F.when(count >= WINDOW, F.transform(F.sequence(F.lit(1), count - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW))))
+    count = F.size("__words")
+    runs = F.when(count >= WINDOW, F.transform(F.sequence(F.lit(1), count - WINDOW + 1), lambda i: F.xxhash64(F.slice("__words", i, WINDOW))))
     second = first.withColumns({
         "n_words": count.cast("long"),
-        "word_chars": F.length(F.array_join("words", "")).cast("long"),
-        "n_lines": F.size("lines").cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "runs": F.coalesce(runs, F.array().cast("array<bigint>")),
-    }).drop("words", "lines")
+        "word_chars": F.length(F.array_join("__words", "")).cast("long"),
+        "n_lines": F.size("__lines").cast("long"),
+        "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
+        "__runs": F.coalesce(runs, F.array().cast("array<bigint>")),
+    }).drop("__words", "__lines")
     # Equal runs stand side by side once sorted; most texts have none and skip the sort.
-    placed = F.sort_array(F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
-    third = second.withColumn("sorted", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), placed)).drop("runs")
+    placed = F.sort_array(F.transform("__runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+    third = second.withColumn("__sorted", F.when(F.size(F.array_distinct("__runs")) < F.size("__runs"), placed)).drop("__runs")
 
     def repeated(item: Column, i: Column) -> Column:
-        beside = (F.get("sorted", i - 1)["run"] == item["run"]) | (F.get("sorted", i + 1)["run"] == item["run"])
+        beside = (F.get("__sorted", i - 1)["run"] == item["run"]) | (F.get("__sorted", i + 1)["run"] == item["run"])
         return F.when(beside, item["at"])
 
-    fourth = third.withColumn("starts", F.sort_array(F.array_compact(F.transform("sorted", repeated)))).drop("sorted")
+    fourth = third.withColumn("__starts", F.sort_array(F.array_compact(F.transform("__sorted", repeated)))).drop("__sorted")
     covered = F.aggregate(
-        "starts",
+        "__starts",
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
         lambda done, at: F.struct((at + WINDOW).alias("end"), (done["n"] + at + WINDOW - F.greatest(at, done["end"])).alias("n")),
         lambda done: done["n"],
     )
-    return fourth.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("starts")
+    return fourth.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("__starts")
 
 
 def signals() -> dict[str, Column]:

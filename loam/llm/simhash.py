@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loam.llm.components import components
-from loam.llm.corpus import read_table, row_key, written
+from loam.llm.corpus import join_rows, read_table, row_key, written
 
 SEED = 42
 
@@ -155,4 +155,4 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without near-duplicates of a document with a smaller id. Identical rows count as one."""
     stays = near_duplicates(docs, shingle=3, max_bits=2).where("stays").select("id_key", "text_key")
-    return row_key(docs).join(stays, ["id_key", "text_key"], "left_semi").dropDuplicates(["id_key", "text_key"]).select(docs.columns)
+    return join_rows(docs, stays, "left_semi").dropDuplicates(["__id_key", "__text_key"]).select(docs.columns)

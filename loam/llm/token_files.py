@@ -31,6 +31,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+#: Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 200
+
+#: A control character that stands between words encoded together.
+MARK = "\x01"
+
 #: Stands for a missing document id in ``.docs`` files.
 NO_ID = np.iinfo(np.int64).min
 
@@ -41,6 +47,20 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer, width: str):
         super().__init__()
         self.tokenizer, self.width = tokenizer, width
+        mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words as one text, in which marks stand between them."""
+        together = [] if self.mark is None else [w for w in words if MARK not in w]
+        if together:
+            found = self.tokenizer.encode_batch_fast([f" {MARK} ".join(together)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, self.width)
+            ends, data, size = np.flatnonzero(ids == self.mark).tolist(), ids.tobytes(), ids.itemsize
+            for word, start, end in zip(together, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
+                self[word] = data[start * size : end * size]
+        for word in words if self.mark is None else [w for w in words if MARK in w]:
+            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.width).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of texts. Their new words are encoded in one call; long ones are forgotten afterwards."""
@@ -48,8 +68,7 @@ class _Words(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         new = list(set().union(*split).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.width).tobytes()
+        self.learn(new)
         for words in split:
             yield b"".join(map(self.__getitem__, words))
         for word in new:
@@ -92,9 +111,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         attempt, lengths, doc_ids = f"{file}.{uuid.uuid4().hex}", [], []
         with store.open_output_stream(attempt) as out:
             for batch in batches:
-                for ids in words.encode([text or "" for text in batch.column("text").to_pylist()]):
-                    out.write(ids + end)
-                    lengths.append(len(ids) // size + 1)
+                for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    for ids in words.encode([text or "" for text in batch.column("text").slice(at, TEXTS_AT_ONCE).to_pylist()]):
+                        out.write(ids + end)
+                        lengths.append(len(ids) // size + 1)
                 doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
         if not lengths:
             store.delete_file(attempt)

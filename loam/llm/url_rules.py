@@ -71,9 +71,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
         .select("host", "path", _digest(F.concat("suffix", "start")).alias("digest"))
     )
     short = lambda name: F.substring(name, 1, PREFIX_DIGITS)
-    hits = expressions.join(rules, (short("digest") == short("rule_digest")) & (F.col("digest") == F.col("rule_digest")))
+    near = expressions.join(rules, short("digest") == short("rule_digest"))
     longest = F.struct(F.length("rule").alias("length"), F.length("rule_host").alias("host_length"), "rule", "verdict")
-    best = hits.groupBy("host", "path").agg(F.max(longest).alias("best"))
+    # Rules that share only the prefix of the digest count for nothing.
+    best = near.groupBy("host", "path").agg(F.max(F.when(F.col("digest") == F.col("rule_digest"), longest)).alias("best"))
     return pages.join(best, ["host", "path"], "left").select(
         *pages.columns, F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"),
     )
