@@ -30,6 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+#: Texts whose ids are held together.
+TEXTS_AT_ONCE = 1000
+
 #: Pieces that one Python worker remembers, besides as many older ones.
 REMEMBERED_PIECES = 150_000
 
@@ -137,9 +140,18 @@ class _Pieces(dict):
         return ids
 
 
+def _ranks(rank_lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 @lru_cache(maxsize=2)
 def _loaded(rank_lines: bytes) -> _Pieces:
-    return _Pieces(PrefixEncoder({base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_lines.splitlines()) }))
+    return _Pieces(PrefixEncoder(_ranks(rank_lines)))
+
+
+@lru_cache(maxsize=2)
+def _tokens(rank_lines: bytes) -> list[bytes]:
+    return list(dict(sorted((rank, token) for token, rank in _ranks(rank_lines).items())).values())
 
 
 def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
@@ -153,7 +165,7 @@ def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, find = _loaded(rank_lines), regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             packed = [b"".join(map(pieces.__getitem__, find(t.as_py() or ""))) for t in batch.column("text")]
             offsets = pa.array(np.cumsum([0, *(len(p) // 4 for p in packed)], dtype="i4"))
             ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4")))
@@ -167,7 +179,7 @@ def token_bytes(ids: Column, rank_lines: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        token, ids = _loaded(rank_lines).encoder.tokens.__getitem__, lists.values.to_numpy()
+        token, ids = _tokens(rank_lines).__getitem__, lists.values.to_numpy()
         cuts = zip(lists.offsets.to_pylist(), lists.offsets[1:].to_pylist(), lists.is_valid().to_pylist())
         return pa.array([b"".join(map(token, ids[a:b].tolist())) if known else None for a, b, known in cuts], pa.binary())
 
