@@ -19,14 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return use_utc(spark).read.parquet(table_path(folder, name))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Compute a table once: write it to the shared folder and read it back.
 
     Later steps then neither repeat its work nor depend on the executors that
     did it, and Spark knows its true size when it plans a join.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,12 +8,12 @@ plain unigram model of words, as a base to compare with.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,10 +25,12 @@ ORDER = 5
 BORDER, BITS = 256, 9
 #: Words seen at least once in so many are at most this many and are held in memory; others are joined.
 RARITY = 1_000_000
-#: Distinct byte strings that are evaluated together, on average.
-STRINGS = 200_000
+#: Byte strings that are evaluated together, on average.
+STRINGS = 1_000_000
+#: Contexts of two symbols with over one in so many of all strings are split by a third symbol.
+HEAVY = 1_000
 #: Bytes of text that are scored together, with the values of just the strings in them.
-PART = 1 << 23
+PART = 1 << 24
 #: Positions of a text that are coded at a time.
 SLICE = 1 << 20
 
@@ -50,28 +52,64 @@ def _low(order: int) -> int:
     return (1 << BITS * (order + 1)) - 1
 
 
-def count_strings(texts: DataFrame) -> DataFrame:
-    """``code`` and ``n`` for the strings of ``ORDER`` + 1 symbols in the texts; one string can have several rows."""
+def context_of(code: np.ndarray, order: int = 2) -> np.ndarray:
+    """The last ``order`` symbols before the symbol of each string."""
+    return code >> BITS & _low(order - 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
 
-        def rows() -> pa.RecordBatch:
-            code, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], ["code", "n"])
+def add_up(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, each with the sum of its counts."""
+    order = np.argsort(code)
+    code = code[order]
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    return code[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+class StringCounts:
+    """Counts codes piece by piece, so that only the distinct ones stay in memory."""
+
+    def __init__(self):
+        self.held, self.size, self.counted = [], 0, []
+
+    def add(self, code: np.ndarray) -> None:
+        self.held.append(code)
+        self.size += len(code)
+        if self.size >= 4 * SLICE:
+            self._count()
+
+    def _count(self) -> None:
+        if self.held:
+            self.counted.append(np.unique(np.concatenate(self.held), return_counts=True))
+            self.held, self.size = [], 0
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        self._count()
+        return add_up(*map(np.concatenate, zip(*self.counted)))
+
+
+def group_of(code: np.ndarray, heavy: np.ndarray, groups: int) -> np.ndarray:
+    """The group that each string is evaluated in, by its last two symbols of context, or three after heavy contexts."""
+    context = np.where(np.isin(context_of(code), heavy), context_of(code, 3), context_of(code))
+    return ((context.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype("i8") % groups
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Values as consecutive lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype("i4")), pa.array(values))
+
+
+def steps(code: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Ascending codes as lists of the steps between them, which compress well."""
+    step = np.diff(code, prepend=0)
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+    step[starts] = code[starts]
+    return lists(step, sizes)
 
-        for batch in batches:
-            for text in batch.column("text"):
-                for part in codes((text.as_py() or "").encode()):
-                    held.append(part)
-                    size += len(part)
-                    if size >= 4 * SLICE:
-                        yield rows()
-                        held, size = [], 0
-        if held:
-            yield rows()
 
-    return texts.select("text").mapInArrow(count, "code long, n long")
+def joined(column: pa.ChunkedArray | pa.Array, summed: bool = False) -> np.ndarray:
+    """All lists of a column in one array; ``summed`` turns steps back into codes."""
+    parts = [x.values.to_numpy() for x in column]
+    return np.concatenate([np.cumsum(x) for x in parts] if summed else parts) if parts else np.zeros(0, "i8")
 
 
 class ByteModel:
@@ -81,11 +119,21 @@ class ByteModel:
     for each kind of symbol seen after it.
     """
 
-    def __init__(self, code: np.ndarray, n: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None):
-        """Strings with their counts. Where these are only the strings of some contexts, ``pairs`` has all pairs of symbols."""
+    def __init__(self, code: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, ...] | None = None):
+        """Strings with their counts.
+
+        Where these are only the strings of some contexts, ``short`` has what they lack: all
+        pairs of symbols with their counts, the heavy contexts, and all strings of three
+        symbols in those with their counts.
+        """
         self.levels = []
         for k in range(ORDER + 1):
-            own, own_n = pairs if pairs and k < 2 else (code, n)
+            own, own_n = code, n
+            if short and k < 2:
+                own, own_n = short[:2]
+            elif short and k == 2:
+                whole = ~np.isin(context_of(code), short[2])
+                own, own_n = np.r_[code[whole], short[3]], np.r_[n[whole], short[4]]
             nodes, place = np.unique(own & _low(k), return_inverse=True)
             count = np.bincount(place, own_n, len(nodes))
             context, first, kinds = np.unique(nodes >> BITS, return_index=True, return_counts=True)
@@ -132,58 +180,122 @@ class ByteModel:
 
 
 def in_parts(docs: DataFrame) -> DataFrame:
-    """Documents with the ``part`` they are scored in; one row of each part has its distinct strings as ``codes``."""
+    """Documents (``doc_id``, ``text``) with the ``part`` they are scored in.
+
+    Each part has one more row, where ``is_text`` is false, with its distinct strings:
+    ``steps`` between their codes, and ``n``, how often each occurs in the documents of
+    the part that are ``learned`` from.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, strings, size = None, None, 0
+        names = ["doc_id", "text", "part", "is_text", "steps", "n"]
+        number_lists = pa.list_(pa.int64())
+
+        def end(schema: pa.Schema) -> pa.RecordBatch:
+            # The lowest bit tells strings of learned texts from others.
+            code, n = strings.result()
+            code, n = add_up(code >> 1, n * (code & 1))
+            empty = [pa.nulls(1, schema.field(c).type) for c in names[:2]]
+            return pa.RecordBatch.from_arrays([*empty, pa.array([part]), pa.array([False]), steps(code, np.array([len(code)])), lists(n, np.array([len(n)]))], names)
+
         for batch in batches:
-            start, held, size = 0, [], 0
-            for i, text in enumerate(batch.column("text")):
+            parts = []
+            for text, learned, row in zip(batch.column("text"), batch.column("learned").to_pylist(), batch.column("part").to_pylist()):
+                if strings is None or size >= PART:
+                    if strings is not None:
+                        yield end(batch.schema)
+                    part, strings, size = row, StringCounts(), 0
                 for found in codes((text.as_py() or "").encode()):
-                    held.append(found)
+                    strings.add(found << 1 | bool(learned))
                     size += len(found)
-                if size >= PART or i + 1 == batch.num_rows:
-                    rows, own = batch.slice(start, i + 1 - start), np.unique(np.concatenate(held))
-                    part = pa.array(np.full(rows.num_rows, batch.column("part")[i].as_py()))
-                    ends = pa.array(np.r_[np.zeros(rows.num_rows, "i4"), len(own)].astype("i4"))
-                    yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text"), part, pa.ListArray.from_arrays(ends, pa.array(own))], ["doc_id", "text", "part", "codes"])
-                    start, held, size = i + 1, [], 0
+                parts.append(part)
+            rows = len(parts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text"), pa.array(parts, pa.int64()), pa.array([True] * rows, pa.bool_()), pa.nulls(rows, number_lists), pa.nulls(rows, number_lists)], names
+            )
+        if strings is not None:
+            yield end(batch.schema)
 
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("part"))
-    return rows.mapInArrow(split, T.StructType([*docs.select("doc_id", "text").schema, *T._parse_datatype_string("part long, codes array<long>")]))
+    rows = docs.select("doc_id", "text", "learned", F.monotonically_increasing_id().alias("part"))
+    added = T._parse_datatype_string("part long, is_text boolean, steps array<long>, n array<long>")
+    return rows.mapInArrow(split, T.StructType([*docs.select("doc_id", "text").schema, *added]))
 
 
-def string_values(counts: DataFrame) -> DataFrame:
-    """``code`` and ``value``, its log10 probability, of all strings; those with a count of 0 aren't learned from.
+def tally(strings: DataFrame, name: Callable[[np.ndarray], np.ndarray], within: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sums over all strings by a short name that their codes map to: the names, the counts ``n``, the numbers of strings.
 
-    Strings whose contexts end in the same two symbols are evaluated together, as all
-    longer contexts of a string are among them. Shorter ones need only the pairs of symbols.
+    ``within`` limits them to strings in some contexts. The names must be few.
     """
-    strings = written(counts.groupBy("code").agg(F.sum("n").alias("n")), "byte-strings")
-    pairs = strings.where("n > 0").groupBy(F.col("code").bitwiseAND(F.lit(_low(1))).alias("code")).agg(F.sum("n").alias("n")).toArrow()  # at most 257 * 257 rows
-    shared = counts.sparkSession.sparkContext.broadcast((pairs["code"].to_numpy(), pairs["n"].to_numpy()))
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(b.column("code").to_numpy(), b.column("n").to_numpy()) for b in batches]
-        if held:
-            code, n = map(np.concatenate, zip(*held))
-            model = ByteModel(code[n > 0], n[n > 0], shared.value)
-            for at in range(0, len(code), SLICE):
-                some = code[at : at + SLICE]
-                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(model.values(some))], ["code", "value"])
-
-    context = F.shiftright("code", BITS).bitwiseAND(F.lit(_low(1)))
-    return strings.repartition(strings.count() // STRINGS + 1, context).mapInArrow(evaluate, "code long, value double")
 
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of documents (``doc_id``, ``text``) under models of the training texts.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for steps_, n in zip(batch.column("steps"), batch.column("n")):
+                code, n = np.cumsum(steps_.values.to_numpy()), n.values.to_numpy()
+                if within is not None:
+                    inside = np.isin(context_of(code), within)
+                    code, n = code[inside], n[inside]
+                names, place = np.unique(name(code), return_inverse=True)
+                sums = [np.bincount(place, x, len(names)).astype("i8") for x in (n, np.ones(len(n)))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names, *sums)], ["name", "n", "strings"])
+
+    found = strings.select("steps", "n").mapInArrow(count, "name long, n long, strings long")
+    sums = found.groupBy("name").agg(F.sum("n").alias("n"), F.sum("strings").alias("strings")).toArrow()
+    return tuple(sums[c].to_numpy() for c in ("name", "n", "strings"))
+
+
+def string_values(strings: DataFrame) -> tuple[DataFrame, np.ndarray, int]:
+    """Log10 probabilities of the strings of each part, as ``in_part``, ``group`` and ``value``.
+
+    A row lists the values of the strings of one group, by ascending code; the heavy
+    contexts and the number of groups, which :func:`group_of` needs, are returned too.
+
+    Each string goes once to the task of its context, which sums its counts over all parts,
+    and comes back with its value. Strings whose contexts end in the same two symbols are
+    evaluated together, as all longer contexts of a string are among them; very frequent
+    contexts are split by a third symbol. Counts of shorter strings are sent to all tasks.
+    """
+    pairs, pairs_n, _ = tally(strings, lambda code: code & _low(1))  # at most 257 * 257
+    contexts, _, size = tally(strings, context_of)  # at most 257 * 257
+    heavy = contexts[size * HEAVY > size.sum()]  # under HEAVY
+    triples, triples_n, _ = tally(strings, lambda code: code & _low(2), heavy)  # under HEAVY * 257
+    groups = int(size.sum()) // STRINGS + 1
+    short = (pairs[pairs_n > 0], pairs_n[pairs_n > 0], heavy, triples[triples_n > 0], triples_n[triples_n > 0])
+    shared = strings.sparkSession.sparkContext.broadcast(short)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, steps_, n in zip(batch.column("part"), batch.column("steps"), batch.column("n")):
+                code = np.cumsum(steps_.values.to_numpy())
+                group = group_of(code, shared.value[2], groups)
+                order = np.argsort(group, kind="stable")
+                present, sizes = np.unique(group, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(present), pa.array(np.full(len(present), part.as_py())), steps(code[order], sizes), lists(n.values.to_numpy()[order], sizes)],
+                    ["group", "in_part", "steps", "n"],
+                )
+
+    def evaluate(rows: pa.Table) -> pa.Table:
+        code = joined(rows["steps"], summed=True)
+        own, n = add_up(code, joined(rows["n"]))
+        model = ByteModel(own[n > 0], n[n > 0], shared.value)
+        value = np.concatenate([model.values(own[at : at + SLICE]) for at in range(0, len(own), SLICE)])
+        sizes = np.array([len(x) for x in rows["steps"]])
+        return pa.Table.from_arrays([rows["in_part"], rows["group"], lists(value[np.searchsorted(own, code)], sizes)], ["in_part", "group", "value"])
+
+    sent = strings.select("part", "steps", "n").mapInArrow(send, "group long, in_part long, steps array<long>, n array<long>")
+    return sent.groupBy("group").applyInArrow(evaluate, "in_part long, group long, value array<double>"), heavy, groups
+
+
+def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
+    """Scores of documents (``doc_id``, ``text``) under models of the training texts, those where ``learned`` holds.
 
     Returns one row per document: ``doc_id``, ``n_tokens`` (lower-cased words and one end),
     ``n_known`` (those that occur in training), ``train_tokens``, ``base_score`` (unigram
     model, add 0.1) and ``score`` (byte model), both log10 probabilities. NULL counts as an
     empty text, which still has its end. Without training texts all symbols are equally likely.
     """
-    texts = training.select(F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.where(learned).select(F.coalesce("text", F.lit("")).alias("text"))
     vocabulary = written(texts.select(F.explode(words(lower_ascii(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "vocabulary")
     ends = texts.count()
     n_words, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -192,17 +304,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = vocabulary.where(common).toArrow()  # at most RARITY rows
     known = {w.encode(): float(x) for w, x in zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 0.1))}
     shared = docs.sparkSession.sparkContext.broadcast(known)
-    parts = written(in_parts(docs), "text-parts")
-    asked = parts.select(F.col("part").alias("in_part"), F.explode("codes").alias("code"))
-    values = asked.join(string_values(count_strings(texts).union(asked.select("code", F.lit(0).cast("long")))), "code")
+    parts = written(in_parts(docs.select("doc_id", "text", learned.alias("learned"))), "text-parts", compression="zstd")
+    values, heavy, groups = string_values(parts.where("NOT is_text"))
     end_score = float(np.log10(ends + 0.1))
 
     def score(rows: pa.Table, strings: pa.Table) -> pa.Table:
         common_words = shared.value
-        code, value = strings["code"].to_numpy(), strings["value"].to_numpy()
-        order = np.argsort(code)
-        code, value = code[order], value[order]
-        found_rows = []
+        found_rows, own = [], StringCounts()
+        for text in rows["text"]:
+            for some in codes((text.as_py() or "").encode()):
+                own.add(some)
+        code = own.result()[0]
+        value = np.empty(len(code))
+        value[np.argsort(group_of(code, heavy, groups), kind="stable")] = joined(strings.sort_by("group")["value"])
         for text in rows["text"]:
             data = (text.as_py() or "").encode()
             tokens = data.lower().split()
@@ -215,7 +329,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "base", "rare", "score"])
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("n_tokens long, base double, rare array<long>, score double")])
-    scored = parts.select("part", "doc_id", "text").groupBy("part").cogroup(values.groupBy("in_part")).applyInArrow(score, schema)
+    scored = parts.where("is_text").select("part", "doc_id", "text").groupBy("part").cogroup(values.groupBy("in_part")).applyInArrow(score, schema)
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = vocabulary.where(~common).select(F.xxhash64("word").alias("word"), F.log10(F.col("n") + 0.1).alias("value"))
     seen = scored.select("row", F.explode("rare").alias("word")).join(others, "word").groupBy("row").agg(F.count("*").alias("seen"), F.sum("value").alias("seen_base"))
@@ -234,4 +348,4 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents under models of nine tenths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     out = held_out(F.col("doc_id"), 10)
-    return score_texts(docs, docs.where(~out)).withColumn("held_out", out)
+    return score_texts(docs, ~out).withColumn("held_out", out)

@@ -200,8 +200,8 @@ def test_cutoffs_spare_good_documents(spark):
 
 def test_byte_model_is_a_distribution(spark):
     texts = ["the cat sat on the mat", "the dog sat on the cat", "", None, "thé"] * 3
-    counts = language_score.count_strings(frame(spark, texts)).toArrow()
-    model = language_score.ByteModel(counts["code"].to_numpy(), counts["n"].to_numpy())
+    found = np.concatenate([part for text in texts for part in language_score.codes((text or "").encode())])
+    model = language_score.ByteModel(*np.unique(found, return_counts=True))
     for before in (b"", b"the ", b"zzz", b"on the c", b"th\xc3"):
         *_, last = language_score.codes(before)
         context = last[-1] >> language_score.BITS << language_score.BITS
@@ -211,7 +211,15 @@ def test_byte_model_is_a_distribution(spark):
     assert score(b"the cat sat") > score(b"eht tac tas")
 
 
-def test_scores_use_every_string_of_the_training_texts(spark, monkeypatch):
+def scores(spark, texts, train):
+    """Scores of texts by their place, learned from other texts alone."""
+    docs = frame(spark, [*texts, *train])
+    return {r.doc_id: r for r in language_score.score_texts(docs, F.col("doc_id") >= len(texts)).collect() if r.doc_id < len(texts)}
+
+
+@pytest.mark.parametrize("heavy", [1, 10, 1000])  # no context, some or nearly all are split by a third symbol
+def test_scores_use_every_string_of_the_training_texts(spark, monkeypatch, heavy):
+    monkeypatch.setattr(language_score, "HEAVY", heavy)
     monkeypatch.setattr(language_score, "STRINGS", 20)
     monkeypatch.setattr(language_score, "PART", 50)
     train = ["ab cab " * 1000] * 200 + ["xylophone", "the xylem", "", None]  # rare words among 1.4 million bytes
@@ -234,7 +242,7 @@ def test_scores_use_every_string_of_the_training_texts(spark, monkeypatch):
             excluded |= left.keys()
         return p / (257 - len(excluded))
 
-    got = {r.doc_id: r.score for r in language_score.score_texts(frame(spark, texts), frame(spark, train)).collect()}
+    got = {i: r.score for i, r in scores(spark, texts, train).items()}
     for i, text in enumerate(texts):
         symbols = [256] * 5 + list((text or "").encode()) + [256]
         want = sum(math.log10(chance(tuple(symbols[j - 5 : j]), symbols[j])) for j in range(5, len(symbols)))
@@ -244,7 +252,7 @@ def test_scores_use_every_string_of_the_training_texts(spark, monkeypatch):
 def test_unigram_base(spark, monkeypatch):
     monkeypatch.setattr(language_score, "RARITY", 5)  # words under a fifth of all tokens are joined, not held in memory
     texts, train = ["a b new", None, "A a rare"], ["a a b", "a rare", None]
-    got = {r.doc_id: r for r in language_score.score_texts(frame(spark, texts), frame(spark, train)).collect()}
+    got = scores(spark, texts, train)
     counts, total = {"a": 3, "b": 1, "rare": 1, "end": 3}, 8
     for i, own in enumerate((["a", "b", "new", "end"], ["end"], ["a", "a", "rare", "end"])):
         want = sum(math.log10((counts.get(w, 0) + 0.1) / (total + 0.5)) for w in own)
