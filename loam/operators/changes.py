@@ -7,7 +7,7 @@ an aggregate, never as a per-key loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loam.functions.text import strip_blanks
@@ -131,3 +131,38 @@ def _flag(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     flagged = keyed.select(*table.columns, F.coalesce(F.col("__hit"), F.lit(False)).alias("deleted"))
     unkeyed = table.filter(F.col(key).isNull()).select(*table.columns, F.lit(False).alias("deleted"))
     return flagged.unionByName(unkeyed)
+
+
+def record_versions(changes: DataFrame, key: str = "id", value: str = "name", time: str = "ts", seq: str = "change_id") -> DataFrame:
+    """Every version of each record with the period in which it was valid, ``valid_to`` NULL for current ones.
+
+    Replays the log per key in (time, seq) order by the rules of :func:`replay_changes`:
+    inserts, and updates of live keys, start a version; the next version or a delete ends it.
+    Changes of one key stream through a single window order, and none is held in memory.
+    """
+    in_order = Window.partitionBy(key).orderBy(time, seq)
+    log = changes.dropDuplicates([seq]).withColumn("op", normalized_op("op"))
+    life = F.last(F.when(F.col("op").isin("insert", "delete"), F.col("op")), ignorenulls=True)
+    before = life.over(in_order.rowsBetween(Window.unboundedPreceding, -1)).eqNullSafe("insert")
+    starts = (F.col("op") == "insert") | ((F.col("op") == "update") & before)
+    events = log.withColumns({"__starts": starts, "__ends": (F.col("op") == "delete") & before}).where("__starts OR __ends")
+    versions = events.withColumns({"version": F.count_if("__starts").over(in_order), "valid_to": F.lead(time).over(in_order)})
+    return versions.where("__starts").select(key, "version", value, F.col(time).alias("valid_from"), "valid_to")
+
+
+def compare_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The inserts, updates and deletes that turn one snapshot of a keyed table into another.
+
+    Both snapshots have the same columns and one row per key. Returns the key, ``op``, the
+    new values (NULL for a delete), and ``changed``, the names of the columns that an update
+    changes. One aggregate by key pairs the rows, so that a NULL key is compared too.
+    """
+    columns = [c for c in new.columns if c != key]
+    row = F.struct(*columns)
+    sides = old.select(key, row.alias("old"), F.lit(None).cast(new.select(row).schema[0].dataType).alias("new")).unionByName(
+        new.select(key, F.lit(None).cast(old.select(row).schema[0].dataType).alias("old"), row.alias("new")))
+    pairs = sides.groupBy(key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in ["old", "new"]])
+    differ = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    op = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    found = pairs.select(key, op.alias("op"), *[F.col(f"new.{c}").alias(c) for c in columns], F.when(op == "update", differ).alias("changed"))
+    return found.where("op <> 'update' OR size(changed) > 0")

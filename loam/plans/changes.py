@@ -18,6 +18,7 @@ from loam.session import fresh_path
 from loam.sources.tables import read_table
 
 BATCH_CUTOFF = dt.datetime(2024, 2, 1)
+NEXT_CUTOFF = dt.datetime(2024, 3, 1)
 EXPIRY_AS_OF = dt.datetime(2024, 3, 31)
 RETENTION_DAYS = 30
 
@@ -157,3 +158,39 @@ SELECT id || ' | ' || coalesce(name, 'null') || ' | ' || CAST(epoch_us(ts) // 10
 def snapshot_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the log and write the state as a snapshot table at a fresh path."""
     return write_snapshot(apply_changes(spark, folder), fresh_path(spark, "keyed-store"))
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version each stored record has had, to read the store as of any past time."""
+    return ch.record_versions(_log(spark, folder))
+
+
+RECORD_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT change_id, id, lower(trim(op)) AS op, name, ts FROM row_changes),
+l AS (SELECT *, coalesce(last_value(CASE WHEN op IN ('insert', 'delete') THEN op END IGNORE NULLS)
+                OVER (PARTITION BY id ORDER BY ts, change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 'insert', false) AS live FROM c),
+e AS (SELECT *, op <> 'delete' AS starts FROM l WHERE op = 'insert' OR (live AND op IN ('update', 'delete'))),
+v AS (SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY id ORDER BY ts, change_id) AS version,
+             lead(ts) OVER (PARTITION BY id ORDER BY ts, change_id) AS valid_to FROM e)
+SELECT id, CAST(version AS BIGINT) AS version, name, ts AS valid_from, valid_to FROM v WHERE starts
+"""
+
+
+def snapshot_changes(spark: SparkSession, folder: str, old=BATCH_CUTOFF, new=NEXT_CUTOFF) -> DataFrame:
+    """The changes between the store's snapshots of two times, derived from the snapshots alone."""
+    snapshots = [write_snapshot(ch.replay_changes(_log(spark, folder).where(F.col("ts") < as_timestamp(t))), fresh_path(spark, "snapshot")) for t in (old, new)]
+    return ch.compare_snapshots(*snapshots, "id")
+
+
+def _snapshot_sql(before: str) -> str:
+    return APPLY_CHANGES_SQL.replace("FROM row_changes)", f"FROM row_changes WHERE ts < TIMESTAMPTZ '{before} 00:00:00+00')")
+
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH o AS ({_snapshot_sql('2024-02-01')}), n AS ({_snapshot_sql('2024-03-01')}),
+d AS (SELECT coalesce(n.id, o.id) AS id, CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS op, n.name, n.ts,
+             list_filter([CASE WHEN n.name IS DISTINCT FROM o.name THEN 'name' END, CASE WHEN n.ts IS DISTINCT FROM o.ts THEN 'ts' END],
+                         lambda x: x IS NOT NULL) AS changed
+      FROM n FULL JOIN o ON n.id = o.id)
+SELECT id, op, name, ts, CASE WHEN op = 'update' THEN changed END AS changed FROM d WHERE len(changed) > 0 OR op <> 'update'
+"""
