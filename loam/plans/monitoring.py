@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loam.functions.numeric import format_bytes, threshold_band
 from loam.functions.times import as_timestamp
 from loam.operators import metrics as mx
+from loam.operators.logs import parse_syslog
 from loam.session import fresh_path
 from loam.sources.tables import read_table
 
@@ -505,3 +506,47 @@ UNION ALL SELECT CASE metric WHEN '{_PLAIN_RATES[0]}' THEN 'disk_io' WHEN '{_PLA
 UNION ALL SELECT 'temperature', step, MAP {{}}, avg(value) FROM l WHERE metric = 'node_thermal_zone_temp' GROUP BY step
 UNION ALL SELECT 'request_latency', step, MAP {{}}, quantile FROM latency
 """
+
+
+def outages(up: DataFrame) -> DataFrame:
+    """Longest runs of samples with value 0 per series: ``labels``, ``skey``, ``started_at`` and ``ended_at``, NULL if still on."""
+    lowest = up.groupBy("skey", "ts").agg(F.first("labels").alias("labels"), F.min("value").alias("value"))
+    in_order = Window.partitionBy("skey").orderBy("ts")
+    down = F.col("value") == 0
+    turns = lowest.select("skey", "labels", "ts", down.alias("down"), F.coalesce(F.lag(down).over(in_order), F.lit(False)).alias("was_down")).where("down <> was_down")
+    return turns.withColumn("ended_at", F.lead("ts").over(in_order)).where("down").select("labels", "skey", F.col("ts").alias("started_at"), "ended_at")
+
+
+def outage_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outage of a monitored host, the last line that the host logged before it, and how many it logged meanwhile.
+
+    The starts and ends of outages are put among the log lines of their host. One pass in
+    order of time then knows, at each of them, the line before it and the number of lines
+    so far, so that no outage is compared with all lines.
+    """
+    found = outages(mx.samples(_samples(spark, folder), ["up"])).withColumn("host", F.substring_index(F.col("labels")["instance"], ":", 1))
+    syslog = read_table(spark, folder, "log_lines").where("tag = 'system.syslog'").select("ts", "log").distinct()
+    lines = parse_syslog(syslog.withColumnRenamed("ts", "at")).join(found.select("host").distinct(), "host", "left_semi")
+    # At equal times, a mark comes before the lines; the end of an outage that is still on comes after all.
+    marks = F.explode(F.array(F.struct(F.lit(True).alias("is_start"), F.col("started_at").alias("at")), F.struct(F.lit(False).alias("is_start"), F.col("ended_at").alias("at"))))
+    marked = found.select("host", "skey", "labels", "started_at", "ended_at", marks.alias("mark")).select("*", "mark.*").drop("mark")
+    both = marked.unionByName(lines.select("host", "at", "log"), allowMissingColumns=True)
+    in_order = Window.partitionBy("host").orderBy(F.asc_nulls_last("at"), F.asc_nulls_first("log")).rowsBetween(Window.unboundedPreceding, 0)
+    seen = both.withColumns({"last_line": F.last("log", ignorenulls=True).over(in_order), "lines": F.count("log").over(in_order)}).where("skey IS NOT NULL")
+    per_outage = seen.groupBy("skey", "started_at").agg(
+        F.first("labels").alias("labels"), F.first("ended_at").alias("ended_at"), F.max(F.when(F.col("is_start"), F.col("last_line"))).alias("last_line"),
+        (F.max("lines") - F.min("lines")).alias("lines_during"))
+    return per_outage.select("labels", "started_at", "ended_at", "last_line", "lines_during")
+
+
+OUTAGE_CONTEXT_SQL = r"""
+WITH u AS (SELECT labels, ts, min(value) AS v FROM metric_samples WHERE metric = 'up' AND lower(CAST(value AS VARCHAR)) <> 'nan' GROUP BY 1, 2),
+t AS (SELECT labels, ts, v = 0 AS down, coalesce(lag(v = 0) OVER (PARTITION BY labels ORDER BY ts), false) AS was_down FROM u),
+c AS (SELECT labels, ts, down, lead(ts) OVER (PARTITION BY labels ORDER BY ts) AS ended_at FROM t WHERE down <> was_down),
+o AS (SELECT labels, ts AS started_at, ended_at, split_part(labels['instance'], ':', 1) AS host FROM c WHERE down),
+l AS (SELECT DISTINCT ts, log, regexp_extract(log, '^[A-Z][a-z]{2} +[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2} (\S+) [^\s\[:]+(\[[0-9]+\])?: ', 1) AS host
+      FROM log_lines WHERE tag = 'system.syslog')
+SELECT o.labels, started_at, ended_at, arg_max(log, (l.ts, log)) FILTER (WHERE l.ts < started_at) AS last_line,
+       count(*) FILTER (WHERE l.ts >= started_at AND (ended_at IS NULL OR l.ts < ended_at)) AS lines_during
+FROM o LEFT JOIN l ON o.host = l.host GROUP BY 1, 2, 3
+"""

@@ -7,16 +7,18 @@ import random
 
 import pytest
 
+from loam.operators.chains import chain_lengths
 from loam.operators.changes import compare_snapshots, record_versions
 from loam.operators.percentiles import exact_percentiles
-from loam.plans import buyers, changes, logs
+from loam.plans import buyers, changes, logs, monitoring
 
 from tests.conftest import assert_same
 
 JOBS = [
     (buyers.buyer_cohorts, buyers.BUYER_COHORTS_SQL), (buyers.products_bought_together, buyers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (logs.endpoint_latency, logs.ENDPOINT_LATENCY_SQL), (changes.record_history, changes.RECORD_HISTORY_SQL),
-    (changes.snapshot_changes, changes.SNAPSHOT_CHANGES_SQL),
+    (changes.snapshot_changes, changes.SNAPSHOT_CHANGES_SQL), (logs.trace_overview, logs.TRACE_OVERVIEW_SQL),
+    (monitoring.outage_context, monitoring.OUTAGE_CONTEXT_SQL),
 ]
 
 
@@ -52,3 +54,11 @@ def test_equal_snapshots_have_no_changes(spark):
     new = spark.createDataFrame([("a", None, None), ("c", None, None), (None, 3, "z")], "id string, n int, t string")
     got = {r.id: (r.op, r.n, r.t, r.changed) for r in compare_snapshots(old, new, "id").collect()}
     assert got == {"a": ("update", None, None, ["n"]), "b": ("delete", None, None, None), "c": ("insert", None, None, None), None: ("update", 3, "z", ["t"])}
+
+
+def test_chain_lengths_of_long_chains_and_loops(spark):
+    chain = [("g", str(i), str(i - 1) if i else None) for i in range(40)]
+    others = [("g", "cut", "gone"), ("h", "0", "39"), ("h", "a", "b"), ("h", "b", "a"), ("h", "below", "b"), ("h", "self", "self")]
+    found = chain_lengths(spark.createDataFrame(chain + others, "g string, id string, up string"), "g", "id", "up")
+    got = {(r.g, r.id): r.length for r in found.collect()}
+    assert got == {("g", str(i)): i + 1 for i in range(40)} | {("g", "cut"): 1, ("h", "0"): 1, ("h", "a"): None, ("h", "b"): None, ("h", "below"): None, ("h", "self"): None}
