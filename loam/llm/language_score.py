@@ -87,6 +87,21 @@ class StringCounts:
         return add_up(*map(np.concatenate, zip(*self.counted)))
 
 
+def in_chunks(texts: pa.ChunkedArray) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """The codes of texts, some millions at a time, with the places and sizes of the texts (or pieces of long ones) that they come from."""
+    held, places, size = [], [], 0
+    for place, text in enumerate(texts):
+        for some in codes((text.as_py() or "").encode()):
+            held.append(some)
+            places.append(place)
+            size += len(some)
+            if size >= 4 * SLICE:
+                yield places, np.array([len(x) for x in held]), np.concatenate(held)
+                held, places, size = [], [], 0
+    if held:
+        yield places, np.array([len(x) for x in held]), np.concatenate(held)
+
+
 def group_of(code: np.ndarray, heavy: np.ndarray, groups: int) -> np.ndarray:
     """The group that each string is evaluated in, by its last two symbols of context, or three after heavy contexts."""
     context = np.where(np.isin(context_of(code), heavy), context_of(code, 3), context_of(code))
@@ -310,21 +325,25 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
 
     def score(rows: pa.Table, strings: pa.Table) -> pa.Table:
         common_words = shared.value
-        found_rows, own = [], StringCounts()
-        for text in rows["text"]:
-            for some in codes((text.as_py() or "").encode()):
-                own.add(some)
-        code = own.result()[0]
+        chunks = []
+        for places, sizes, some in in_chunks(rows["text"]):
+            own, at = np.unique(some, return_inverse=True)
+            chunks.append((places, sizes, own, at.astype("i4")))
+        code = np.unique(np.concatenate([own for _, _, own, _ in chunks]))
         value = np.empty(len(code))
         value[np.argsort(group_of(code, heavy, groups), kind="stable")] = joined(strings.sort_by("group")["value"])
+        likely = np.zeros(rows.num_rows)
+        for places, sizes, own, at in chunks:
+            each = value[np.searchsorted(code, own)][at]
+            np.add.at(likely, places, np.add.reduceat(each, np.cumsum(sizes) - sizes))
+        found_rows = []
         for text in rows["text"]:
             data = (text.as_py() or "").encode()
             tokens = data.lower().split()
             found = [common_words.get(t) for t in tokens]
             rare = [xxhash.xxh64_intdigest(t, 42) for t, x in zip(tokens, found) if x is None]
-            likely = float(sum(value[np.searchsorted(code, some)].sum() for some in codes(data)))
-            found_rows.append((len(tokens) + 1, sum(x for x in found if x is not None), np.array(rare, "u8").view("i8"), likely))
-        count, base, rare, likely = zip(*found_rows) if found_rows else ((), (), (), ())
+            found_rows.append((len(tokens) + 1, sum(x for x in found if x is not None), np.array(rare, "u8").view("i8")))
+        count, base, rare = zip(*found_rows)
         columns = [rows["doc_id"], pa.array(count, pa.int64()), pa.array(base, pa.float64()), pa.array(rare, pa.list_(pa.int64())), pa.array(likely, pa.float64())]
         return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "base", "rare", "score"])
 
