@@ -101,7 +101,9 @@ def links(prints: DataFrame, max_bits: int, crowd: int = 1000) -> DataFrame:
         dense = lookups.join(crowded, ["segment", "value"], "left_semi").select("fp").distinct()
     close = F.bit_count(fp.bitwiseXOR(F.col("other"))) <= max_bits
     same = (found["segment"] == lookups["segment"]) & (found["value"] == lookups["value"])
-    pairs = found.join(lookups, same & (F.col("other") < fp) & close).select(fp.alias("a"), F.col("other").alias("b"))
+    # Spark takes the lookups for as small as the fingerprints they come from, of which each makes
+    # dozens. The hint keeps them from being broadcast through the driver.
+    pairs = found.join(lookups.hint("merge"), same & (F.col("other") < fp) & close).select(fp.alias("a"), F.col("other").alias("b"))
     return pairs if dense is None else pairs.union(_neighbour_links(dense, max_bits))
 
 

@@ -112,6 +112,12 @@ def test_links_connect_all_close_fingerprints(spark, max_bits, crowd):
     assert {r.node: r.root for r in found.collect()} == {p: root(p) for p in signed if root(p) != p or sum(root(q) == p for q in signed) > 1}
 
 
+def test_lookups_around_fingerprints_are_never_broadcast(spark):
+    found = simhash.links(spark.range(4).withColumnRenamed("id", "fp"), max_bits=2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.b) for r in found.collect()} == {(1, 0), (2, 0), (2, 1), (3, 0), (3, 1), (3, 2)}
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(1000), 200)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (2000, 2001), (2001, 2000), (7000, 7000)], "a long, b long")
