@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loam.functions import crypto
 from loam.functions.text import strip_blanks
 from loam.functions.times import as_timestamp
+from loam.session import fresh_path
 from loam.sources.file_tables import Rewrite, delete_keys, delete_where
 from loam.sources.tables import read_table
 
@@ -245,7 +246,8 @@ def decrypt_frame(sealed: DataFrame, password: str) -> DataFrame:
     """Inverse of :func:`encrypt_frame`: adds ``data`` (NULL when decryption fails).
 
     One key is derived per distinct salt (one per encryption run), on the executors,
-    and joined to the rows that it opens.
+    and joined to the rows that it opens. The salts are written first, so that Spark
+    knows how few they are and leaves the sealed rows where they lie.
     """
     import base64
 
@@ -254,7 +256,9 @@ def decrypt_frame(sealed: DataFrame, password: str) -> DataFrame:
         return crypto.derive_key(password, base64.b64decode(salt))
 
     crypto.hide_keys(sealed.sparkSession)
-    keys = sealed.select("salt").where("salt IS NOT NULL").distinct().withColumn("__key", key_of("salt"))
+    salts = fresh_path(sealed.sparkSession, "salts")
+    sealed.select("salt").where("salt IS NOT NULL").distinct().write.parquet(salts)
+    keys = sealed.sparkSession.read.schema("salt string").parquet(salts).withColumn("__key", key_of("salt"))
     opened = crypto.aes_cbc_decrypt(crypto.from_b64("ciphertext"), F.col("__key"))
     return sealed.join(keys, "salt", "left").select(*sealed.columns, opened.alias("data_bytes")).withColumn("data", F.col("data_bytes").cast("string"))
 

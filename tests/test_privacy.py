@@ -91,6 +91,16 @@ def test_seal_detects_tampering(spark, odd):
     assert j.filter(~F.col("intact") | (F.col("data") != F.col("o"))).count() == 0
 
 
+def test_rows_sealed_with_one_salt_are_not_sent_to_one_task(spark, tmp_path):
+    rows = [(i, f"payload {i}") for i in range(40)]
+    path = str(tmp_path / "sealed")
+    pv.seal_frame(spark.createDataFrame(rows, "user_id long, data string"), "pw", pv.SIGNING_KEY).repartition(4).write.parquet(path)
+    out = pv.unseal_frame(spark.read.parquet(path), "pw", pv.SIGNING_KEY)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(salt" not in plan
+    assert sorted((r.user_id, r.data, r.intact) for r in out.collect()) == [(i, text, True) for i, text in rows]
+
+
 def test_retention_edges(spark):
     import datetime as dt
     cut = dt.datetime(2024, 1, 2)
