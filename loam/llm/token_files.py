@@ -11,6 +11,7 @@ partitions before it, plus the offset within the partition.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+#: Longer words are encoded anew in every batch.
+LONG_WORD = 64
+
 #: Texts whose new words are encoded together.
 TEXTS_AT_ONCE = 200
 
@@ -47,32 +51,67 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer, width: str):
         super().__init__()
         self.tokenizer, self.width = tokenizer, width
-        mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+        mark = self._ids(MARK)
         self.mark = mark[0] if len(mark) == 1 else None
+        self.closing, self.tails = self._word_ends()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
+
+    def _word_ends(self) -> tuple[np.ndarray | None, str]:
+        """Which ids end a word, if every byte has such an id, and the punctuation that is split from letters before it."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        last = {token: i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if suffix and token.endswith(suffix)}
+        if sum(len(token) == len(suffix) + 1 for token in last) < 256:
+            return None, ""
+        closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        closing[list(last.values())] = True
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        return closing, "".join(c for c in string.punctuation if c not in special and closing[self._ids(f"a{c}")].tolist() == [True, True])
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words as one text, in which marks stand between them."""
+        """Encode new words. Letters and the punctuation after them are encoded once each, then put together."""
+        stems = {}
+        if self.closing is not None:
+            stems = {w: stem for w in words if len(w) <= LONG_WORD and (stem := w.rstrip(self.tails)).lower().isalpha()}
+        tails = {w[len(stem) :] for w, stem in stems.items()}
+        self._learn_marked([w for w in {*words, *tails}.difference(stems) if w not in self])
+        self._learn_letters([stem for stem in set(stems.values()) if stem not in self])
+        for word, stem in stems.items():
+            self[word] = self[stem] + self[word[len(stem) :]]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters as one text, in which the ids that end a word part them."""
+        ids = self._ids(" ".join(words))
+        ends = (np.flatnonzero(self.closing[ids]) + 1).tolist() if words else []
+        if len(ends) != len(words):  # the tokenizer splits some of them
+            self._learn_marked(words)
+            return
+        data, size = ids.tobytes(), ids.itemsize
+        self.update((word, data[start * size : end * size]) for word, start, end in zip(words, [0, *ends], ends))
+
+    def _learn_marked(self, words: list[str]) -> None:
+        """Encode words as one text, in which marks stand between them."""
         together = [] if self.mark is None else [w for w in words if MARK not in w]
         if together:
-            found = self.tokenizer.encode_batch_fast([f" {MARK} ".join(together)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, self.width)
+            ids = self._ids(f" {MARK} ".join(together))
             ends, data, size = np.flatnonzero(ids == self.mark).tolist(), ids.tobytes(), ids.itemsize
             for word, start, end in zip(together, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
                 self[word] = data[start * size : end * size]
         for word in words if self.mark is None else [w for w in words if MARK in w]:
-            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.width).tobytes()
+            self[word] = self._ids(word).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of texts. Their new words are encoded in one call; long ones are forgotten afterwards."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        new = list(set().union(*split).difference(self))
+        new = [word for word in set().union(*split) if word not in self]
         self.learn(new)
         for words in split:
             yield b"".join(map(self.__getitem__, words))
         for word in new:
-            if len(word) > 64:
+            if len(word) > LONG_WORD:
                 del self[word]
 
 

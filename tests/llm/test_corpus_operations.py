@@ -82,6 +82,31 @@ def test_token_files_read_back(spark, tmp_path):
         start += len(ids)
 
 
+class _Listening:
+    """A tokenizer that keeps the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.heard = tokenizer, []
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.heard += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    tokenizer = _Listening(Tokenizer.from_file(tokenizer_file(token_files.TOKENIZER_FILE)))
+    words = token_files._Words(tokenizer, "<u2")
+    # Made up: words that the tokenizer splits in unusual places, or that hold one of its special tokens.
+    odd = "\u0130stanbul \u0130. e\u0301t\u00e9. U.S. it's. x'' rock'n'roll! 12. \u2167. <|endoftext|>. <|endoftext|> a<. \u00aa! \u4e2d\u6587. a\x01b. ... \ufb01n?"
+    texts = ["Haus Haus. Haus, (Haus) Haus!?", f"Haus; {odd}", odd, "\u0130", ""]
+    got = [np.frombuffer(ids, "<u2").tolist() for text in texts for ids in words.encode([text])]
+    assert got == [tokenizer.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sum(text.count("Haus") for text in tokenizer.heard) == 2  # alone, and within "(Haus)"
+
+
 # Near-duplicates
 
 
