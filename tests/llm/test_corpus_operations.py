@@ -143,6 +143,14 @@ def test_lookups_around_fingerprints_are_never_broadcast(spark):
     assert {(r.a, r.b) for r in found.collect()} == {(1, 0), (2, 0), (2, 1), (3, 0), (3, 1), (3, 2)}
 
 
+def test_lookups_are_joined_by_sorting_beside_crowded_segments(spark):
+    found = simhash.links(spark.range(4).withColumnRenamed("id", "fp"), max_bits=2, crowd=2)  # all share their upper half
+    steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    compared = [step for step in steps if "Join" in step and "bit_count" in step]
+    assert compared and all("SortMergeJoin" in step for step in compared)
+    assert {0, 1, 2, 3} == {node for r in found.collect() for node in (r.a, r.b)}
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(1000), 200)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (2000, 2001), (2001, 2000), (7000, 7000)], "a long, b long")
