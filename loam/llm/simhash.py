@@ -137,7 +137,9 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")
     firsts = written(prints.groupBy("fp").agg(F.min(order).alias("first")), "distinct-fingerprints")
     roots = written(components(links(firsts.select("fp"), max_bits)), "components")
-    members = roots.join(firsts, F.col("node") == F.col("fp"))
+    # Spark judges the roots by their file, but a lookup table of them by node can take over ten times
+    # that in memory. The hint keeps the driver from building it.
+    members = roots.hint("merge").join(firsts, F.col("node") == F.col("fp"))
     groups = members.groupBy("root").agg(F.min("first").alias("group_first"))
     linked = roots.join(groups, "root").select(F.col("node").alias("fp"), "group_first")
     labels = firsts.join(linked, "fp", "left").select("fp", F.coalesce("group_first", "first").alias("first"))

@@ -151,6 +151,14 @@ def test_lookups_are_joined_by_sorting_beside_crowded_segments(spark):
     assert {0, 1, 2, 3} == {node for r in found.collect() for node in (r.a, r.b)}
 
 
+def test_roots_are_joined_to_their_fingerprints_by_sorting(spark):
+    found = simhash.near_duplicates(frame(spark, ["a few words", "a few words", None]), shingle=3, max_bits=2)
+    steps = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    joined = [step for step in steps if "Join [node#" in step]
+    assert joined and all("SortMergeJoin" in step for step in joined)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(1000), 200)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (2000, 2001), (2001, 2000), (7000, 7000)], "a long, b long")
